@@ -26,7 +26,7 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
 
 def ts_lit(value: dt.datetime) -> Column:
     """A timestamp_ntz literal, free of any time zone."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_lit(value: dt.date) -> Column:

@@ -59,20 +59,25 @@ class StagedFeeds:
         return self.subscribers.where(F.col("accepted")).select("msisdn")
 
 
-def raw_feed(tables: TableSet, spec: FeedSpec, run_date: dt.date | None) -> DataFrame:
+def raw_feed(tables: TableSet, spec: FeedSpec, run_date: dt.date | None,
+             skip: frozenset[str] = frozenset()) -> DataFrame:
     raw = tables.table(spec.table)
+    if spec.feed in skip:
+        return raw.where(F.lit(False))
     return raw if run_date is None else select_daily_feed(raw, spec, run_date)
 
 
 def stage_feeds(tables: TableSet, run_date: dt.date | None = None,
                 known_msisdns: DataFrame | None = None,
-                staged_plan_ids: DataFrame | None = None) -> StagedFeeds:
+                staged_plan_ids: DataFrame | None = None,
+                skip: frozenset[str] = frozenset()) -> StagedFeeds:
     """The validation plan over the run date's files (``None``: every file).
 
     Child feeds are checked against the subscribers and tariffs staged by the
-    same plan unless other parents are passed in.
+    same plan unless other parents are passed in. Feeds named in ``skip`` are
+    treated as having no file.
     """
-    scans = {spec.feed: scan_feed(raw_feed(tables, spec, run_date), spec)
+    scans = {spec.feed: scan_feed(raw_feed(tables, spec, run_date, skip), spec)
              for spec in (SUBSCRIBER_FEED, TARIFF_FEED, SUBSCRIBER_PLAN_FEED, CDR_FEED)}
     survivors, losers = st.dedup_subscribers(scans["subscriber"].rows)
     subscribers = st.stage_subscribers(survivors)
@@ -136,7 +141,8 @@ def _write(df: DataFrame, path: str, mode: str = "append") -> DataFrame:
 
 
 def load_staging(spark: SparkSession, tables: TableSet, out_dir: str,
-                 settings: RunSettings = RunSettings(), truncate: bool = False) -> StagingRun:
+                 settings: RunSettings = RunSettings(), truncate: bool = False,
+                 skip: frozenset[str] = frozenset()) -> StagingRun:
     """Stage the run date's four feed files and log the outcome.
 
     Loaders run in dependency order. Each loader's tagged rows are written once
@@ -144,12 +150,12 @@ def load_staging(spark: SparkSession, tables: TableSet, out_dir: str,
     scanned once. An empty tariff file stops the load with -20002 after its
     error row is written, and no FULL_LOAD row is added.
     """
-    staged = stage_feeds(tables, settings.run_date)
+    staged = stage_feeds(tables, settings.run_date, skip=skip)
     stamp = settings.load_time
     written: dict[str, DataFrame] = {}
     summaries = []
     for feed in LOAD_ORDER:
-        if feed == "tariff_plan" and staged.scans[feed].rows.isEmpty():
+        if feed == "tariff_plan" and feed not in skip and staged.scans[feed].rows.isEmpty():
             error = spark.createDataFrame(
                 [("PKG_LOAD_STAGING.LOAD_TARIFF_DATA", "STAGING_TARIFF_PLAN", -20002,
                   "Tariff plan file is empty or missing", settings.feed_file(TARIFF_FEED.feed))],
