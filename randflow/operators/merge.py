@@ -50,16 +50,14 @@ class MergeOutcome:
 def settle(spark: SparkSession, merge: Merge, old: DataFrame, path: str) -> MergeOutcome:
     """Write the candidate to ``path`` and keep it only if nothing violates a rule.
 
-    Only a boolean reaches the driver. On failure ``path`` holds the old
-    snapshot with no changes.
+    Only a boolean reaches the driver. On failure the old snapshot, with no
+    changes, is written beside it (``path`` + "_kept") and returned instead.
     """
-    merge.candidate.write.mode("overwrite").parquet(path + "_candidate")
-    failed = not merge.violations.isEmpty()
-    if failed:
-        old.withColumn("change", F.lit(None).cast("string")).write.mode("overwrite").parquet(path)
-    else:
-        spark.read.parquet(path + "_candidate").write.mode("overwrite").parquet(path)
-    return MergeOutcome(spark.read.parquet(path), failed)
+    merge.candidate.write.mode("overwrite").parquet(path)
+    if merge.violations.isEmpty():
+        return MergeOutcome(spark.read.parquet(path), False)
+    old.withColumn("change", F.lit(None).cast("string")).write.mode("overwrite").parquet(path + "_kept")
+    return MergeOutcome(spark.read.parquet(path + "_kept"), True)
 
 
 def _stamp_update(run: dt.datetime, user: str):
