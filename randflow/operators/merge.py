@@ -48,16 +48,15 @@ class MergeOutcome:
 
 
 def settle(spark: SparkSession, merge: Merge, old: DataFrame, path: str) -> MergeOutcome:
-    """Write the candidate to ``path`` and keep it only if nothing violates a rule.
+    """Write the next snapshot to ``path``: the candidate, or the old one on a violation.
 
-    Only a boolean reaches the driver. On failure the old snapshot, with no
-    changes, is written beside it (``path`` + "_kept") and returned instead.
+    The violations are checked first, so ``path`` only ever holds a snapshot
+    that may be committed. Only a boolean reaches the driver.
     """
-    merge.candidate.write.mode("overwrite").parquet(path)
-    if merge.violations.isEmpty():
-        return MergeOutcome(spark.read.parquet(path), False)
-    old.withColumn("change", F.lit(None).cast("string")).write.mode("overwrite").parquet(path + "_kept")
-    return MergeOutcome(spark.read.parquet(path + "_kept"), True)
+    failed = not merge.violations.isEmpty()
+    snapshot = old.withColumn("change", F.lit(None).cast("string")) if failed else merge.candidate
+    snapshot.write.mode("overwrite").parquet(path)
+    return MergeOutcome(spark.read.parquet(path), failed)
 
 
 def _stamp_update(run: dt.datetime, user: str):
