@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from randflow.session import shared_dir
+
 # Fixed bucket count: enough parallel numbering tasks for a large cluster, and
 # the per-bucket offset table stays a bounded, broadcastable 4,096 rows.
 ID_BUCKETS = 4096
@@ -27,9 +29,12 @@ def assign_ids(df: DataFrame, id_col: str, order_cols: Sequence[str], start_afte
     """Add ``id_col`` = start_after + 1 ... start_after + n, dense and deterministic.
 
     Rows are ordered inside each hash bucket of ``order_cols``; give a unique
-    key there so that equal inputs always receive equal ids.
+    key there so that equal inputs always receive equal ids. The input is
+    checkpointed to the shared folder first, so its plan runs once although
+    the counts and the numbering both read it.
     """
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
+    shared_dir(df.sparkSession)
+    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets))).checkpoint()
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
