@@ -378,3 +378,393 @@ SELECT split_part(source_file_name, '_data_', 1) AS feed, source_file_name,
 FROM files
 WHERE source_file_name NOT IN (SELECT file_name FROM file_archive_log WHERE error_message IS NULL)
 """
+
+
+# ---------------------------------------------------------------------------
+# Feed scans and staging. A line is well formed when its required fields are
+# present, text fits its width in bytes, dates and times have their exact
+# form and exist, and numbers are plain decimals.
+
+_DATE_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]"
+_NUMBER_RE = " *[+-]?[0-9]+([.][0-9]+)? *"
+_WHOLE_RE = " *[+-]?[0-9]+ *"
+_MSISDN_RE = "[+]27[0-9]{9}"
+
+
+def _date(c):
+    return f"CASE WHEN regexp_full_match({c}, '{_DATE_RE}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"
+
+
+def _time(c):
+    return f"CASE WHEN regexp_full_match({c}, '{_TIME_RE}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+
+
+def _number(c, t):
+    return f"CASE WHEN regexp_full_match({c}, '{_NUMBER_RE}') THEN TRY_CAST(trim({c}) AS {t}) END"
+
+
+def _width(c, n):
+    return f"({c} IS NULL OR strlen({c}) <= {n})"
+
+
+def _typed(c, expr):
+    return f"({c} IS NULL OR ({expr}) IS NOT NULL)"
+
+
+def _raw(cols, sep=","):
+    return "concat_ws('" + sep + "', " + ", ".join(f"COALESCE({c}, '')" for c in cols) + ")"
+
+
+SCAN_CDR = f"""
+SELECT subscriber_msisdn, call_type, {_time('call_start_time')} AS call_start_time,
+       {_time('call_end_time')} AS call_end_time,
+       {_number('call_duration_sec', 'DECIMAL(38,10)')} AS call_duration_sec, destination_number,
+       {_number('call_cost', 'DECIMAL(38,10)')} AS call_cost, call_direction, source_file_name, line_no,
+       {_raw(['subscriber_msisdn', 'call_type', 'call_start_time', 'call_end_time', 'call_duration_sec',
+              'destination_number', 'call_cost', 'call_direction'])} AS raw_record,
+       subscriber_msisdn IS NOT NULL AND {_width('subscriber_msisdn', 20)} AND {_width('call_type', 20)}
+       AND {_typed('call_start_time', _time('call_start_time'))} AND {_typed('call_end_time', _time('call_end_time'))}
+       AND {_typed('call_duration_sec', _number('call_duration_sec', 'DECIMAL(38,10)'))}
+       AND {_width('destination_number', 20)} AND {_typed('call_cost', _number('call_cost', 'DECIMAL(38,10)'))}
+       AND {_width('call_direction', 10)} AND {_width('source_file_name', 255)} AS ok
+FROM cdr_feed"""
+
+SCAN_SUBSCRIBER = f"""
+SELECT msisdn, first_name, last_name, {_date('date_of_birth')} AS date_of_birth, email_address,
+       {_date('registration_date')} AS registration_date, status, source_file_name, line_no,
+       {_raw(['msisdn', 'first_name', 'last_name', 'date_of_birth', 'email_address', 'registration_date',
+              'status', 'source_file_name'])} AS raw_record,
+       msisdn IS NOT NULL AND {_width('msisdn', 20)} AND {_width('first_name', 100)} AND {_width('last_name', 100)}
+       AND {_typed('date_of_birth', _date('date_of_birth'))} AND {_width('email_address', 100)}
+       AND {_typed('registration_date', _date('registration_date'))} AND {_width('status', 20)}
+       AND {_width('source_file_name', 255)} AS ok
+FROM subscriber_feed"""
+
+_MONEY = ["monthly_fee", "call_rate_per_minute", "sms_rate_per_message", "data_rate_per_mb", "data_limit_mb",
+          "voice_limit_minutes", "sms_limit"]
+
+SCAN_TARIFF = f"""
+SELECT plan_id, plan_name, description,
+       {", ".join(_number(c, 'DECIMAL(10,2)') + ' AS ' + c for c in _MONEY)},
+       {_date('valid_from')} AS valid_from, {_date('valid_to')} AS valid_to, source_file_name, line_no,
+       {_raw(['plan_name', 'description', *_MONEY, 'valid_from', 'valid_to'])} AS raw_record,
+       plan_id IS NOT NULL AND {_width('plan_id', 20)} AND {_width('plan_name', 100)}
+       AND {_width('description', 255)}
+       AND {" AND ".join(_typed(c, _number(c, 'DECIMAL(10,2)')) for c in _MONEY)}
+       AND {_typed('valid_from', _date('valid_from'))} AND {_typed('valid_to', _date('valid_to'))}
+       AND {_width('source_file_name', 255)} AS ok
+FROM tariff_feed"""
+
+SCAN_SUBSCRIBER_PLAN = f"""
+SELECT subscriber_msisdn, plan_id, {_date('plan_start_date')} AS plan_start_date,
+       {_date('plan_end_date')} AS plan_end_date, source_file_name, line_no,
+       {_raw(['subscriber_msisdn', 'plan_id', 'plan_start_date', 'plan_end_date'], ', ')} AS raw_record,
+       subscriber_msisdn IS NOT NULL AND plan_id IS NOT NULL AND {_width('subscriber_msisdn', 20)}
+       AND {_width('plan_id', 20)} AND {_typed('plan_start_date', _date('plan_start_date'))}
+       AND {_typed('plan_end_date', _date('plan_end_date'))} AND {_width('source_file_name', 255)} AS ok
+FROM subscriber_plan_feed"""
+
+
+def _whole(c):
+    return (f"CASE WHEN regexp_full_match({c}, '{_WHOLE_RE}') "
+            f"THEN TRY_CAST(TRY_CAST(trim({c}) AS DECIMAL(38,0)) AS BIGINT) END")
+
+
+# All four loaders over every feed file, each row tagged with its first failing rule.
+_STAGED = f"""
+sub_scan AS (SELECT * FROM ({SCAN_SUBSCRIBER}) WHERE ok),
+sub_first AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY msisdn ORDER BY source_file_name, line_no) AS rn,
+         COUNT(*) OVER (PARTITION BY msisdn) - 1 AS dropped_lines
+  FROM sub_scan),
+sub_staged AS (
+  SELECT *, CASE
+      WHEN NOT COALESCE(regexp_full_match(msisdn, '{_MSISDN_RE}'), FALSE) THEN -20001
+      WHEN status NOT IN ('ACTIVE', 'SUSPENDED', 'INACTIVE') THEN -20002
+      WHEN NOT regexp_full_match(email_address, '(?i)[A-Z0-9._%+-]+@[A-Z0-9.-]+[.][A-Z]{{2,}}') THEN -20003
+      WHEN first_name IS NULL OR last_name IS NULL THEN -1400 END AS error_code
+  FROM sub_first WHERE rn = 1),
+known AS (SELECT msisdn FROM sub_staged WHERE error_code IS NULL),
+tar_scan AS (SELECT *, {_whole('plan_id')} AS pid FROM ({SCAN_TARIFF}) WHERE ok),
+tar_rules AS (
+  SELECT *, CASE
+      WHEN monthly_fee IS NULL OR monthly_fee <= 0 THEN -20001
+      WHEN plan_id IS NULL THEN -20002
+      WHEN valid_to < valid_from THEN -20003
+      WHEN pid IS NULL THEN -1722
+      WHEN plan_name IS NULL OR valid_from IS NULL THEN -1400 END AS rule_code
+  FROM tar_scan),
+tar_staged AS (
+  SELECT *, CASE WHEN rule_code IS NULL AND ROW_NUMBER() OVER (
+                     PARTITION BY pid, rule_code IS NULL ORDER BY source_file_name, line_no) > 1
+                 THEN -1 ELSE rule_code END AS error_code
+  FROM tar_rules),
+staged_ids AS (SELECT DISTINCT pid FROM tar_staged WHERE error_code IS NULL),
+plan_staged AS (
+  SELECT *, CASE
+      WHEN NOT COALESCE(regexp_full_match(subscriber_msisdn, '{_MSISDN_RE}'), FALSE) THEN -20001
+      WHEN plan_id IS NULL THEN -20002
+      WHEN plan_start_date IS NULL THEN -20003
+      WHEN plan_end_date <= plan_start_date THEN -20004
+      WHEN pid IS NULL THEN -1722
+      WHEN pid NOT IN (SELECT pid FROM staged_ids) THEN -2291 END AS error_code
+  FROM (SELECT *, {_whole('plan_id')} AS pid FROM ({SCAN_SUBSCRIBER_PLAN}) WHERE ok)
+  WHERE subscriber_msisdn IN (SELECT msisdn FROM known)),
+cdr_staged AS (
+  SELECT *, CASE
+      WHEN NOT COALESCE(regexp_full_match(subscriber_msisdn, '{_MSISDN_RE}'), FALSE) THEN -20001
+      WHEN call_start_time IS NULL THEN -20002
+      WHEN call_type NOT IN ('VOICE', 'SMS', 'DATA') THEN -20003
+      WHEN call_duration_sec < 0 THEN -20004
+      WHEN call_direction NOT IN ('INBOUND', 'OUTBOUND') THEN -20005
+      WHEN call_end_time <= call_start_time THEN -20006
+      WHEN ROUND(call_duration_sec, 0) > 99999 THEN -1438
+      WHEN call_cost IS NOT NULL AND TRY_CAST(ROUND(call_cost, 2) AS DECIMAL(10,2)) IS NULL THEN -1438 END
+      AS error_code
+  FROM ({SCAN_CDR}) WHERE ok AND subscriber_msisdn IN (SELECT msisdn FROM known)),
+sub_out AS (
+  SELECT msisdn, source_file_name, line_no, error_code IS NULL AS accepted, CAST(error_code AS INTEGER) AS error_code,
+         CASE error_code
+           WHEN -20001 THEN 'MSISDN is required or invalid: ' || COALESCE(msisdn, '')
+           WHEN -20002 THEN 'Invalid status: ' || COALESCE(status, '')
+           WHEN -20003 THEN 'Invalid email: ' || COALESCE(email_address, '')
+           WHEN -1400 THEN 'Cannot insert NULL into STAGING_SUBSCRIBER name columns' END AS error_message,
+         raw_record
+  FROM sub_staged),
+tar_out AS (
+  SELECT plan_id, CASE WHEN error_code IS NULL THEN pid END AS staged_plan_id, source_file_name, line_no,
+         error_code IS NULL AS accepted, CAST(error_code AS INTEGER) AS error_code,
+         CASE error_code
+           WHEN -20001 THEN 'Monthly fee is required or invalid for plan ID ' || COALESCE(plan_id, '')
+           WHEN -20002 THEN 'Missing plan ID at record: ' || CAST(line_no AS VARCHAR)
+           WHEN -20003 THEN 'Invalid date range for plan ID: ' || COALESCE(plan_id, '')
+           WHEN -1722 THEN 'Invalid number in plan_id'
+           WHEN -1400 THEN 'Cannot insert NULL into STAGING_TARIFF_PLAN required columns'
+           WHEN -1 THEN 'Unique constraint violated: plan ID ' || COALESCE(plan_id, '') || ' is already staged'
+         END AS error_message,
+         raw_record
+  FROM tar_staged),
+plan_out AS (
+  SELECT subscriber_msisdn, source_file_name, line_no, error_code IS NULL AS accepted,
+         CAST(error_code AS INTEGER) AS error_code,
+         CASE error_code
+           WHEN -20001 THEN 'Invalid MSISDN: ' || COALESCE(subscriber_msisdn, '')
+           WHEN -20002 THEN 'Missing plan ID for: ' || COALESCE(subscriber_msisdn, '')
+           WHEN -20003 THEN 'Missing plan start date for: ' || COALESCE(subscriber_msisdn, '')
+           WHEN -20004 THEN 'Plan start date must be before end date for: ' || COALESCE(subscriber_msisdn, '')
+           WHEN -1722 THEN 'Invalid number in plan_id'
+           WHEN -2291 THEN 'Parent key not found: plan ID ' || COALESCE(plan_id, '') || ' is not staged' END
+           AS error_message,
+         raw_record
+  FROM plan_staged),
+cdr_out AS (
+  SELECT source_file_name, line_no, error_code IS NULL AS accepted, CAST(error_code AS INTEGER) AS error_code,
+         CASE error_code
+           WHEN -20001 THEN 'Subscriber_msisdn missing or wrong format'
+           WHEN -20002 THEN 'Missing start time'
+           WHEN -20003 THEN 'Invalid call type'
+           WHEN -20004 THEN 'Negative duration'
+           WHEN -20005 THEN 'Invalid call direction'
+           WHEN -20006 THEN 'End time before start time'
+           WHEN -1438 THEN CASE WHEN ROUND(call_duration_sec, 0) > 99999
+                                THEN 'Value larger than specified precision allowed for call_duration_sec'
+                                ELSE 'Value larger than specified precision allowed for call_cost' END END
+           AS error_message,
+         CASE WHEN error_code IS NULL THEN CAST(ROUND(call_duration_sec, 0) AS INTEGER) END AS call_duration_sec,
+         CASE WHEN error_code IS NULL THEN CAST(ROUND(call_cost, 2) AS DECIMAL(10,2)) END AS call_cost,
+         raw_record
+  FROM cdr_staged)"""
+
+SCANNED_CDR_LINES = f"""
+SELECT subscriber_msisdn, call_type, call_start_time, call_end_time, call_duration_sec, destination_number,
+       call_cost, call_direction, source_file_name, line_no FROM ({SCAN_CDR}) WHERE ok
+"""
+
+SCANNED_SUBSCRIBER_LINES = f"""
+SELECT msisdn, first_name, last_name, date_of_birth, email_address, registration_date, status,
+       source_file_name, line_no FROM ({SCAN_SUBSCRIBER}) WHERE ok
+"""
+
+SCANNED_TARIFF_LINES = f"""
+SELECT plan_id, plan_name, description, {", ".join(_MONEY)}, valid_from, valid_to, source_file_name, line_no
+FROM ({SCAN_TARIFF}) WHERE ok
+"""
+
+SCANNED_ENROLMENT_LINES = f"""
+SELECT subscriber_msisdn, plan_id, plan_start_date, plan_end_date, source_file_name, line_no
+FROM ({SCAN_SUBSCRIBER_PLAN}) WHERE ok
+"""
+
+MALFORMED_FEED_LINES = f"""
+SELECT 'cdr' AS feed, source_file_name, line_no FROM ({SCAN_CDR}) WHERE NOT ok
+UNION ALL SELECT 'subscriber', source_file_name, line_no FROM ({SCAN_SUBSCRIBER}) WHERE NOT ok
+UNION ALL SELECT 'tariff_plan', source_file_name, line_no FROM ({SCAN_TARIFF}) WHERE NOT ok
+UNION ALL SELECT 'subscriber_plan', source_file_name, line_no FROM ({SCAN_SUBSCRIBER_PLAN}) WHERE NOT ok
+"""
+
+FIRST_LINE_PER_NUMBER = f"""
+WITH {_STAGED.strip()}
+SELECT msisdn, source_file_name, line_no, dropped_lines FROM sub_first WHERE rn = 1
+"""
+
+STAGED_SUBSCRIBER_LINES = f"""
+WITH {_STAGED.strip()}
+SELECT msisdn, source_file_name, line_no, accepted, error_code, error_message FROM sub_out
+"""
+
+STAGED_TARIFF_LINES = f"""
+WITH {_STAGED.strip()}
+SELECT plan_id, staged_plan_id, source_file_name, line_no, accepted, error_code, error_message FROM tar_out
+"""
+
+STAGED_ENROLMENT_LINES = f"""
+WITH {_STAGED.strip()}
+SELECT subscriber_msisdn, source_file_name, line_no, accepted, error_code, error_message FROM plan_out
+"""
+
+STAGED_CDR_LINES = f"""
+WITH {_STAGED.strip()}
+SELECT source_file_name, line_no, accepted, error_code, error_message, call_duration_sec, call_cost FROM cdr_out
+"""
+
+_REJECTS = f"""
+WITH {_STAGED.strip()},
+rejects AS (
+  SELECT 'PKG_LOAD_STAGING.LOAD_SUBSCRIBER_DATA' AS process, 'STAGING_SUBSCRIBER' AS affected_table,
+         error_code, error_message, raw_record, source_file_name AS source_file, line_no
+  FROM sub_out WHERE NOT accepted
+  UNION ALL
+  SELECT 'PKG_LOAD_STAGING.LOAD_TARIFF_DATA', 'STAGING_TARIFF_PLAN', error_code, error_message, raw_record,
+         source_file_name, line_no FROM tar_out WHERE NOT accepted
+  UNION ALL
+  SELECT 'PKG_LOAD_STAGING.LOAD_SUBSCRIBER_PLAN_DATA', 'STAGING_SUBSCRIBER_PLAN', error_code, error_message,
+         raw_record, source_file_name, line_no FROM plan_out WHERE NOT accepted
+  UNION ALL
+  SELECT 'PKG_LOAD_STAGING.LOAD_CDR_DATA', 'STAGING_CDR', error_code, error_message, raw_record,
+         source_file_name, line_no FROM cdr_out WHERE NOT accepted)"""
+
+QUARANTINED_REJECTS = f"""
+{_REJECTS.strip()}
+SELECT process, affected_table, TIMESTAMP '2025-07-01 06:00:00' AS error_time, error_message, raw_record,
+       source_file, line_no FROM rejects
+"""
+
+REJECTS_BY_TABLE_FILE_AND_CODE = f"""
+{_REJECTS.strip()}
+SELECT affected_table, source_file, error_code, CAST(COUNT(*) AS BIGINT) AS rejects,
+       MIN(line_no) AS first_line_no, arg_min(error_message, line_no) AS sample_message
+FROM rejects GROUP BY affected_table, source_file, error_code
+"""
+
+KNOWN_NUMBER_LINES = f"""
+WITH {_STAGED.strip()}
+SELECT 'cdr' AS feed, source_file_name, line_no FROM ({SCAN_CDR})
+WHERE ok AND subscriber_msisdn IN (SELECT msisdn FROM known)
+UNION ALL
+SELECT 'subscriber_plan', source_file_name, line_no FROM ({SCAN_SUBSCRIBER_PLAN})
+WHERE ok AND subscriber_msisdn IN (SELECT msisdn FROM known)
+"""
+
+UNKNOWN_NUMBER_LINES = f"""
+WITH {_STAGED.strip()},
+lines AS (
+  SELECT 'cdr' AS feed, source_file_name, line_no, subscriber_msisdn FROM ({SCAN_CDR}) WHERE ok
+  UNION ALL
+  SELECT 'subscriber_plan', source_file_name, line_no, subscriber_msisdn FROM ({SCAN_SUBSCRIBER_PLAN}) WHERE ok)
+SELECT feed, source_file_name, line_no, subscriber_msisdn,
+       subscriber_msisdn IN (SELECT msisdn FROM subscriber) AS in_core
+FROM lines WHERE subscriber_msisdn NOT IN (SELECT msisdn FROM known)
+"""
+
+RUN_DATE_LOADER_SUMMARIES = f"""
+WITH {_STAGED.strip().replace("FROM cdr_feed", "FROM cdr_feed WHERE source_file_name = 'cdr_data_20250701.csv'")
+                      .replace("FROM subscriber_feed", "FROM subscriber_feed WHERE source_file_name = 'subscriber_data_20250701.csv'")
+                      .replace("FROM tariff_feed", "FROM tariff_feed WHERE source_file_name = 'tariff_plan_data_20250701.csv'")
+                      .replace("FROM subscriber_plan_feed", "FROM subscriber_plan_feed WHERE source_file_name = 'subscriber_plan_data_20250701.csv'")},
+loaders AS (
+  SELECT 'SUBSCRIBER_FILE' AS source_file, accepted, error_message, line_no FROM sub_out
+  UNION ALL SELECT 'TARIFF_PLAN_FILE', accepted, error_message, line_no FROM tar_out
+  UNION ALL SELECT 'SUBSCRIBER_PLAN_FILE', accepted, error_message, line_no FROM plan_out
+  UNION ALL SELECT 'CDR_FILE', accepted, error_message, line_no FROM cdr_out),
+labels(source_file) AS (VALUES ('SUBSCRIBER_FILE'), ('TARIFF_PLAN_FILE'), ('SUBSCRIBER_PLAN_FILE'), ('CDR_FILE'))
+SELECT l.source_file, TIMESTAMP '2025-07-01 06:00:00' AS import_date,
+       CAST(COUNT(CASE WHEN x.accepted THEN 1 END) AS BIGINT) AS record_count,
+       CAST(COUNT(CASE WHEN NOT x.accepted THEN 1 END) AS BIGINT) AS error_count,
+       CASE WHEN COUNT(CASE WHEN NOT x.accepted THEN 1 END) = 0 THEN 'SUCCESS' ELSE 'COMPLETED_WITH_ERRORS' END
+         AS status,
+       arg_max(CASE WHEN NOT x.accepted THEN x.error_message END,
+               CASE WHEN NOT x.accepted THEN x.line_no END) AS error_message
+FROM labels l LEFT JOIN loaders x ON x.source_file = l.source_file
+GROUP BY l.source_file
+"""
+
+FEED_LINE_RECONCILIATION = f"""
+WITH {_STAGED.strip()},
+events AS (
+  SELECT source_file_name, 'lines' AS k FROM cdr_feed
+  UNION ALL SELECT source_file_name, 'lines' FROM subscriber_feed
+  UNION ALL SELECT source_file_name, 'lines' FROM tariff_feed
+  UNION ALL SELECT source_file_name, 'lines' FROM subscriber_plan_feed
+  UNION ALL SELECT source_file_name, 'malformed' FROM ({MALFORMED_FEED_LINES})
+  UNION ALL SELECT source_file_name, 'dedup_losers' FROM sub_first WHERE rn > 1
+  UNION ALL SELECT source_file_name, 'orphans' FROM ({SCAN_CDR})
+            WHERE ok AND subscriber_msisdn NOT IN (SELECT msisdn FROM known)
+  UNION ALL SELECT source_file_name, 'orphans' FROM ({SCAN_SUBSCRIBER_PLAN})
+            WHERE ok AND subscriber_msisdn NOT IN (SELECT msisdn FROM known)
+  UNION ALL SELECT source_file_name, CASE WHEN accepted THEN 'accepted' ELSE 'rejected' END FROM sub_out
+  UNION ALL SELECT source_file_name, CASE WHEN accepted THEN 'accepted' ELSE 'rejected' END FROM tar_out
+  UNION ALL SELECT source_file_name, CASE WHEN accepted THEN 'accepted' ELSE 'rejected' END FROM plan_out
+  UNION ALL SELECT source_file_name, CASE WHEN accepted THEN 'accepted' ELSE 'rejected' END FROM cdr_out),
+counts AS (
+  SELECT source_file_name,
+         CAST(COUNT(CASE WHEN k = 'lines' THEN 1 END) AS BIGINT) AS lines,
+         CAST(COUNT(CASE WHEN k = 'malformed' THEN 1 END) AS BIGINT) AS malformed,
+         CAST(COUNT(CASE WHEN k = 'dedup_losers' THEN 1 END) AS BIGINT) AS dedup_losers,
+         CAST(COUNT(CASE WHEN k = 'orphans' THEN 1 END) AS BIGINT) AS orphans,
+         CAST(COUNT(CASE WHEN k = 'rejected' THEN 1 END) AS BIGINT) AS rejected,
+         CAST(COUNT(CASE WHEN k = 'accepted' THEN 1 END) AS BIGINT) AS accepted
+  FROM events GROUP BY source_file_name)
+SELECT *, lines = malformed + dedup_losers + orphans + rejected + accepted AS balanced FROM counts
+"""
+
+BROKEN_STAGING_CONSTRAINTS = f"""
+SELECT table_name, source_file_name, line_no, rule FROM (
+  SELECT 'subscriber' AS table_name, source_file_name, line_no,
+         unnest([CASE WHEN msisdn IS NULL THEN 'msisdn_required' END,
+                 CASE WHEN strlen(msisdn) > 15 THEN 'msisdn_width' END,
+                 CASE WHEN first_name IS NULL THEN 'first_name_required' END,
+                 CASE WHEN last_name IS NULL THEN 'last_name_required' END]) AS rule
+  FROM ({SCAN_SUBSCRIBER}) WHERE ok
+  UNION ALL
+  SELECT 'tariff_plan', source_file_name, line_no,
+         unnest([CASE WHEN plan_id IS NOT NULL AND {_whole('plan_id')} IS NULL THEN 'plan_id_number' END,
+                 CASE WHEN plan_name IS NULL THEN 'plan_name_required' END,
+                 CASE WHEN monthly_fee IS NULL THEN 'monthly_fee_required' END,
+                 CASE WHEN valid_from IS NULL THEN 'valid_from_required' END])
+  FROM ({SCAN_TARIFF}) WHERE ok
+  UNION ALL
+  SELECT 'subscriber_plan', source_file_name, line_no,
+         unnest([CASE WHEN strlen(subscriber_msisdn) > 15 THEN 'msisdn_width' END,
+                 CASE WHEN plan_id IS NOT NULL AND {_whole('plan_id')} IS NULL THEN 'plan_id_number' END,
+                 CASE WHEN plan_start_date IS NULL THEN 'start_required' END])
+  FROM ({SCAN_SUBSCRIBER_PLAN}) WHERE ok
+  UNION ALL
+  SELECT 'cdr', source_file_name, line_no,
+         unnest([CASE WHEN strlen(subscriber_msisdn) > 15 THEN 'msisdn_width' END,
+                 CASE WHEN call_start_time IS NULL THEN 'start_required' END,
+                 CASE WHEN call_type NOT IN ('VOICE', 'SMS', 'DATA') THEN 'type_domain' END,
+                 CASE WHEN ROUND(call_duration_sec, 0) > 99999 THEN 'duration_precision' END])
+  FROM ({SCAN_CDR}) WHERE ok)
+WHERE rule IS NOT NULL
+"""
+
+RUN_DATE_CDR_COUNTS = f"""
+WITH {_STAGED.strip()}
+SELECT 'active_subscribers' AS metric, CAST(COUNT(*) AS BIGINT) AS value FROM subscriber WHERE status = 'ACTIVE'
+UNION ALL
+SELECT 'staged_cdrs', CAST(COUNT(*) AS BIGINT) FROM cdr_out
+WHERE accepted AND source_file_name = 'cdr_data_20250701.csv'
+UNION ALL
+SELECT 'core_cdrs', CAST(COUNT(*) AS BIGINT) FROM call_detail_record
+"""

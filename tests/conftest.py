@@ -32,3 +32,11 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def sf001(data_root) -> str:
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    path = f"{data_root}/odd"
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path

@@ -38,6 +38,24 @@ CASES = {
     "run-date file": (feed_jobs.select_daily_feed, sql.RUN_DATE_CDR_FILE),
     "msisdn screen": (feed_jobs.screen_msisdns, sql.MSISDN_SCREEN),
     "files not archived": (load_jobs.incremental_ingest, sql.FILES_NOT_ARCHIVED),
+    "scanned cdr lines": (feed_jobs.scan_cdr_feed, sql.SCANNED_CDR_LINES),
+    "scanned subscriber lines": (feed_jobs.scan_subscriber_feed, sql.SCANNED_SUBSCRIBER_LINES),
+    "scanned tariff lines": (feed_jobs.scan_tariff_feed, sql.SCANNED_TARIFF_LINES),
+    "scanned enrolment lines": (feed_jobs.scan_subscriber_plan_feed, sql.SCANNED_ENROLMENT_LINES),
+    "malformed lines": (feed_jobs.split_malformed_rows, sql.MALFORMED_FEED_LINES),
+    "first line per number": (feed_jobs.dedup_subscribers, sql.FIRST_LINE_PER_NUMBER),
+    "staged subscribers": (feed_jobs.stage_subscribers, sql.STAGED_SUBSCRIBER_LINES),
+    "staged tariffs": (feed_jobs.stage_tariffs, sql.STAGED_TARIFF_LINES),
+    "staged enrolments": (feed_jobs.stage_subscriber_plans, sql.STAGED_ENROLMENT_LINES),
+    "staged cdrs": (feed_jobs.stage_cdrs, sql.STAGED_CDR_LINES),
+    "quarantined rejects": (feed_jobs.quarantine_rejects, sql.QUARANTINED_REJECTS),
+    "rejects by code": (feed_jobs.error_report, sql.REJECTS_BY_TABLE_FILE_AND_CODE),
+    "known-number lines": (feed_jobs.filter_known_subscribers, sql.KNOWN_NUMBER_LINES),
+    "unknown-number lines": (feed_jobs.orphan_feed_rows, sql.UNKNOWN_NUMBER_LINES),
+    "loader summaries": (feed_jobs.import_summary, sql.RUN_DATE_LOADER_SUMMARIES),
+    "line reconciliation": (feed_jobs.load_reconciliation, sql.FEED_LINE_RECONCILIATION),
+    "broken constraints": (feed_jobs.check_row_constraints, sql.BROKEN_STAGING_CONSTRAINTS),
+    "load smoke counts": (load_jobs.subscriber_and_load_counts, sql.RUN_DATE_CDR_COUNTS),
 }
 
 
@@ -45,3 +63,10 @@ CASES = {
 def test_job_matches_sql(spark, sf001, case):
     job, statement = CASES[case]
     assert_same_rows(job(spark, sf001), sf001, statement)
+
+
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_job_matches_sql_on_odd_rows(spark, odd, case):
+    """The same statements on tables with NULLs, repeated rows and repeated keys."""
+    job, statement = CASES[case]
+    assert_same_rows(job(spark, odd), odd, statement)
