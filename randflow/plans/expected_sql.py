@@ -768,3 +768,175 @@ WHERE accepted AND source_file_name = 'cdr_data_20250701.csv'
 UNION ALL
 SELECT 'core_cdrs', CAST(COUNT(*) AS BIGINT) FROM call_detail_record
 """
+
+
+# ---------------------------------------------------------------------------
+# Merges into core at 06:00 on 2025-07-01 by LOADER. A merge commits all of
+# its rows or none: any violating changed row keeps the old table.
+
+_TARIFF_ATTRS = ["plan_name", "description", "monthly_fee", "call_rate_per_minute", "sms_rate_per_message",
+                 "data_rate_per_mb", "data_limit_mb", "voice_limit_minutes", "sms_limit", "valid_from", "valid_to"]
+_LIMITS = ["data_limit_mb", "voice_limit_minutes", "sms_limit"]
+
+
+def _tariff_attr(c):
+    src = f"CAST(ROUND(s.{c}, 0) AS BIGINT)" if c in _LIMITS else f"s.{c}"
+    return f"CASE WHEN s.pid IS NOT NULL THEN {src} ELSE c.{c} END AS {c}"
+
+
+def _tariff_merge(staged_filter: str = "") -> str:
+    return f"""
+tariff_src AS (SELECT * FROM tar_staged WHERE error_code IS NULL {staged_filter}),
+tariff_cand AS (
+  SELECT COALESCE(s.pid, c.plan_id) AS plan_id, {", ".join(_tariff_attr(c) for c in _TARIFF_ATTRS)},
+         CASE WHEN c.plan_id IS NULL THEN TIMESTAMP '2025-07-01 06:00:00' ELSE c.created_at END AS created_at,
+         CASE WHEN c.plan_id IS NULL THEN 'LOADER' ELSE c.created_by END AS created_by,
+         CASE WHEN s.pid IS NULL THEN c.updated_at WHEN c.plan_id IS NULL THEN NULL
+              ELSE TIMESTAMP '2025-07-01 06:00:00' END AS updated_at,
+         CASE WHEN s.pid IS NULL THEN c.updated_by WHEN c.plan_id IS NULL THEN NULL ELSE 'LOADER' END AS updated_by,
+         CASE WHEN s.pid IS NULL THEN NULL WHEN c.plan_id IS NULL THEN 'INSERT' ELSE 'UPDATE' END AS change
+  FROM tariff_plan c FULL OUTER JOIN tariff_src s ON s.pid = c.plan_id),
+tariff_bad AS (
+  SELECT plan_id FROM tariff_cand WHERE change IS NOT NULL AND (
+      plan_name IS NULL OR monthly_fee IS NULL OR valid_from IS NULL
+      OR monthly_fee < 0 OR call_rate_per_minute < 0 OR sms_rate_per_message < 0 OR data_rate_per_mb < 0
+      OR data_limit_mb < 0 OR voice_limit_minutes < 0 OR sms_limit < 0
+      OR strlen(plan_name) > 50 OR strlen(description) > 255 OR valid_to < valid_from)
+  UNION ALL
+  SELECT plan_id FROM tariff_cand WHERE change IS NOT NULL
+     AND plan_name IN (SELECT plan_name FROM tariff_cand GROUP BY plan_name HAVING COUNT(*) > 1)),
+tariff_next AS (
+  SELECT * FROM tariff_cand WHERE NOT EXISTS (SELECT 1 FROM tariff_bad)
+  UNION ALL
+  SELECT *, CAST(NULL AS VARCHAR) AS change FROM tariff_plan WHERE EXISTS (SELECT 1 FROM tariff_bad))"""
+
+
+MERGED_TARIFFS = f"""
+WITH {_STAGED.strip()},
+{_tariff_merge().strip()}
+SELECT * FROM tariff_next
+"""
+
+# Staged CDRs of every file that core does not hold under plain equality.
+_NEW_CDRS = """
+cdr_new AS (
+  SELECT s.*, CAST(ROUND(s.call_duration_sec, 0) AS INTEGER) AS duration_int,
+         CAST(ROUND(s.call_cost, 2) AS DECIMAL(10,2)) AS cost_cents
+  FROM cdr_staged s
+  WHERE s.error_code IS NULL AND NOT EXISTS (
+    SELECT 1 FROM call_detail_record c
+    WHERE c.subscriber_msisdn = s.subscriber_msisdn AND c.call_type = s.call_type
+      AND c.call_start_time = s.call_start_time AND c.call_end_time = s.call_end_time))"""
+
+NEW_CDRS_FROM_FEEDS = f"""
+WITH {_STAGED.strip()},
+{_NEW_CDRS.strip()}
+SELECT source_file_name, line_no, subscriber_msisdn, call_type, call_start_time, call_end_time,
+       duration_int AS call_duration_sec, cost_cents AS call_cost
+FROM cdr_new WHERE NOT EXISTS (SELECT 1 FROM cdr_new WHERE cost_cents < 0)
+"""
+
+MERGE_BLOCKERS = f"""
+WITH {_STAGED.strip()},
+{_tariff_merge().strip()},
+{_NEW_CDRS.strip()},
+plan_src AS (SELECT *, pid AS plan_num FROM plan_staged WHERE error_code IS NULL),
+plan_keys AS (
+  SELECT plan_num, subscriber_msisdn, plan_start_date FROM plan_src
+  GROUP BY ALL HAVING COUNT(*) > 1)
+SELECT 'tariff_plan' AS table_name, source_file_name, line_no, 'negative_value' AS rule FROM tariff_src
+WHERE monthly_fee < 0 OR call_rate_per_minute < 0 OR sms_rate_per_message < 0 OR data_rate_per_mb < 0
+   OR ROUND(data_limit_mb, 0) < 0 OR ROUND(voice_limit_minutes, 0) < 0 OR ROUND(sms_limit, 0) < 0
+UNION ALL
+SELECT 'tariff_plan', source_file_name, line_no, 'plan_name_length' FROM tariff_src WHERE strlen(plan_name) > 50
+UNION ALL
+SELECT DISTINCT 'tariff_plan', s.source_file_name, s.line_no, 'plan_name_taken'
+FROM tariff_src s JOIN tariff_cand c ON c.plan_name = s.plan_name AND c.plan_id <> s.pid
+UNION ALL
+SELECT 'subscriber_plan', p.source_file_name, p.line_no, 'multiple_match'
+FROM plan_src p JOIN plan_keys k ON k.plan_num = p.plan_num AND k.subscriber_msisdn = p.subscriber_msisdn
+                                 AND k.plan_start_date = p.plan_start_date
+WHERE EXISTS (SELECT 1 FROM subscriber_plan c WHERE c.plan_id = p.plan_num
+                AND c.subscriber_msisdn = p.subscriber_msisdn AND c.plan_start_date = p.plan_start_date)
+UNION ALL
+SELECT 'call_detail_record', source_file_name, line_no, 'negative_cost' FROM cdr_new WHERE cost_cents < 0
+"""
+
+
+def _run_date(sql: str) -> str:
+    """Restrict every feed read of ``sql`` to the files of 2025-07-01."""
+    for feed, prefix in (("cdr_feed", "cdr"), ("subscriber_feed", "subscriber"), ("tariff_feed", "tariff_plan"),
+                         ("subscriber_plan_feed", "subscriber_plan")):
+        sql = sql.replace(f"FROM {feed}\n", f"FROM {feed} WHERE source_file_name = '{prefix}_data_20250701.csv'\n")
+        sql = sql.replace(f"FROM {feed})", f"FROM {feed} WHERE source_file_name = '{prefix}_data_20250701.csv')")
+    return sql
+
+
+RUN_DATE_STAGING_SUMMARY = f"""
+WITH per_file AS ({RUN_DATE_LOADER_SUMMARIES})
+SELECT source_file, record_count, error_count, status FROM per_file
+UNION ALL
+SELECT 'FULL_LOAD', CAST(SUM(record_count) AS BIGINT), CAST(SUM(error_count) AS BIGINT),
+       CASE WHEN SUM(error_count) = 0 THEN 'SUCCESS' ELSE 'COMPLETED_WITH_ERRORS' END FROM per_file
+"""
+
+CORE_LOAD_SUMMARY = _run_date(f"""
+WITH {_STAGED.strip()},
+{_tariff_merge().strip()},
+{_NEW_CDRS.strip()},
+sub_src AS (SELECT * FROM sub_staged WHERE error_code IS NULL),
+sub_bad AS (
+  SELECT msisdn FROM sub_src WHERE strlen(msisdn) > 15 OR strlen(first_name) > 100 OR strlen(last_name) > 100
+      OR strlen(email_address) > 100 OR NOT (email_address LIKE '%@%.%')
+      OR status NOT IN ('ACTIVE', 'SUSPENDED', 'TERMINATED', 'INACTIVE')),
+sub_ok AS (SELECT NOT EXISTS (SELECT 1 FROM sub_bad) AS ok),
+numbers AS (
+  SELECT msisdn FROM subscriber
+  UNION SELECT msisdn FROM sub_src WHERE (SELECT ok FROM sub_ok)),
+plan_ids AS (SELECT plan_id FROM tariff_next),
+plan_src AS (SELECT *, pid AS plan_num FROM plan_staged WHERE error_code IS NULL),
+plan_matches AS (
+  SELECT c.subscriber_plan_id, COUNT(*) AS sources, arg_min(p.plan_end_date, (p.source_file_name, p.line_no)) AS new_end,
+         ANY_VALUE(c.plan_start_date) AS plan_start_date
+  FROM subscriber_plan c JOIN plan_src p ON p.plan_num = c.plan_id AND p.subscriber_msisdn = c.subscriber_msisdn
+                                        AND p.plan_start_date = c.plan_start_date
+  GROUP BY c.subscriber_plan_id),
+plan_inserts AS (
+  SELECT p.* FROM plan_src p WHERE NOT EXISTS (
+    SELECT 1 FROM subscriber_plan c WHERE c.plan_id = p.plan_num AND c.subscriber_msisdn = p.subscriber_msisdn
+      AND c.plan_start_date = p.plan_start_date)),
+plan_ok AS (
+  SELECT NOT EXISTS (SELECT 1 FROM plan_matches WHERE sources > 1 OR new_end < plan_start_date)
+     AND NOT EXISTS (SELECT 1 FROM plan_inserts WHERE plan_end_date < plan_start_date
+                       OR subscriber_msisdn NOT IN (SELECT msisdn FROM numbers)
+                       OR plan_num NOT IN (SELECT plan_id FROM plan_ids)) AS ok),
+cdr_ok AS (SELECT NOT EXISTS (SELECT 1 FROM cdr_new WHERE cost_cents < 0) AS ok),
+tables AS (
+  SELECT 'STAGING_SUBSCRIBER' AS source_file, (SELECT ok FROM sub_ok) AS ok,
+         (SELECT COUNT(*) FROM sub_src) AS n
+  UNION ALL
+  SELECT 'STAGING_TARIFF_PLAN', NOT EXISTS (SELECT 1 FROM tariff_bad), (SELECT COUNT(*) FROM tariff_src)
+  UNION ALL
+  SELECT 'STAGING_SUBSCRIBER_PLAN', (SELECT ok FROM plan_ok),
+         (SELECT COUNT(*) FROM plan_matches) + (SELECT COUNT(*) FROM plan_inserts)
+  UNION ALL
+  SELECT 'STAGING_CDR', (SELECT ok FROM cdr_ok), (SELECT COUNT(*) FROM cdr_new))
+SELECT source_file, CAST(n AS BIGINT) AS record_count, CAST(0 AS BIGINT) AS error_count, 'SUCCESS' AS status
+FROM tables WHERE ok
+UNION ALL
+SELECT 'ALL_STAGING_TABLES', CAST(COALESCE(SUM(CASE WHEN ok THEN n END), 0) AS BIGINT),
+       CAST(COUNT(CASE WHEN NOT ok THEN 1 END) AS BIGINT),
+       CASE WHEN COUNT(CASE WHEN NOT ok THEN 1 END) = 0 THEN 'SUCCESS' ELSE 'PARTIAL_SUCCESS' END
+FROM tables
+""")
+
+STORED_NOTIFICATIONS = f"""
+WITH RECURSIVE {_NEW_JUNE_INVOICES.strip().removeprefix('WITH ')},
+{_PAYMENT_FOLD.strip().removeprefix('RECURSIVE ')},
+alerts AS (
+  SELECT 'billing' AS source, subscriber_id AS source_key, subscriber_id FROM fresh
+  UNION ALL
+  SELECT 'payment', o.payment_seq, i.subscriber_id
+  FROM outcomes o JOIN invoice i ON i.invoice_id = o.invoice_id WHERE o.outcome = 'ACCEPTED')
+SELECT source, source_key, subscriber_id IN (SELECT subscriber_id FROM subscriber) AS stored FROM alerts
+"""

@@ -56,6 +56,12 @@ CASES = {
     "line reconciliation": (feed_jobs.load_reconciliation, sql.FEED_LINE_RECONCILIATION),
     "broken constraints": (feed_jobs.check_row_constraints, sql.BROKEN_STAGING_CONSTRAINTS),
     "load smoke counts": (load_jobs.subscriber_and_load_counts, sql.RUN_DATE_CDR_COUNTS),
+    "merged tariffs": (load_jobs.merge_tariffs, sql.MERGED_TARIFFS),
+    "new cdrs": (load_jobs.merge_cdrs, sql.NEW_CDRS_FROM_FEEDS),
+    "merge blockers": (load_jobs.merge_violations, sql.MERGE_BLOCKERS),
+    "staging summary": (load_jobs.load_staging, sql.RUN_DATE_STAGING_SUMMARY),
+    "core load summary": (load_jobs.load_core, sql.CORE_LOAD_SUMMARY),
+    "stored notifications": (payment_jobs.append_notifications, sql.STORED_NOTIFICATIONS),
 }
 
 
