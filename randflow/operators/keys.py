@@ -3,46 +3,52 @@
 New ids must be unique, above the stored maximum and the same on every run
 whatever the partitioning or cluster size. A global ``row_number`` would put
 every row in one task and ``monotonically_increasing_id`` depends on the
-partitioning, so rows are numbered inside a fixed number of hash buckets and
-each bucket is offset by the row counts of the buckets before it.
+partitioning. Instead rows are range-partitioned on their key, numbered in
+key order inside each partition, and offset by the row counts of the earlier
+partitions: the id is the row's rank in key order, however the ranges fall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from randflow.session import shared_dir
 
-# Fixed bucket count: enough parallel numbering tasks for a large cluster, and
-# the per-bucket offset table stays a bounded, broadcastable 4,096 rows.
-ID_BUCKETS = 4096
-
 # Largest row count broadcast after a size check.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def assign_ids(df: DataFrame, id_col: str, order_cols: Sequence[str], start_after: int = 0,
-               buckets: int = ID_BUCKETS) -> DataFrame:
-    """Add ``id_col`` = start_after + 1 ... start_after + n, dense and deterministic.
+               partitions: int | None = None) -> DataFrame:
+    """Add ``id_col`` = start_after + rank of the row in ``order_cols`` order.
 
-    Rows are ordered inside each hash bucket of ``order_cols``; give a unique
-    key there so that equal inputs always receive equal ids. The input is
-    checkpointed to the shared folder first, so its plan runs once although
-    the counts and the numbering both read it.
+    Give a unique key in ``order_cols`` so that equal inputs always receive
+    equal ids (NULLs sort first). The range-partitioned input is checkpointed
+    to the shared folder, so its plan runs once and the partition layout that
+    was counted is the one that is numbered. Only one count per partition
+    reaches the driver.
     """
-    shared_dir(df.sparkSession)
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets))).checkpoint()
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order_cols)
-    return (keyed.withColumn("_rn", F.row_number().over(within))
-                 .join(F.broadcast(offsets), "_bucket")
-                 .withColumn(id_col, (F.lit(int(start_after)) + F.col("_offset") + F.col("_rn")).cast("bigint"))
-                 .drop("_bucket", "_offset", "_rn"))
+    spark = df.sparkSession
+    shared_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols).withColumn(
+        "_pos", F.monotonically_increasing_id()).checkpoint()
+    part_of = F.shiftright(F.col("_pos"), 33)
+    counts = sorted((r[0], r[1]) for r in ranged.groupBy(part_of.alias("_part")).count().collect())
+    offsets, running = {}, int(start_after)
+    for pid, n in counts:
+        offsets[pid] = running
+        running += n
+    offset_map = F.create_map(*[F.lit(x) for pair in offsets.items() for x in pair]) if offsets else None
+    if offset_map is None:
+        return ranged.withColumn(id_col, F.lit(None).cast("bigint")).drop("_pos")
+    pid = F.shiftright(F.col("_pos"), 33)
+    index = F.col("_pos") - F.shiftleft(pid, 33)
+    return ranged.withColumn(id_col, (F.element_at(offset_map, pid.cast("int")) + index + 1).cast("bigint")
+                             ).drop("_pos")
 
 
 def max_id(df: DataFrame, id_col: str) -> int:

@@ -940,3 +940,153 @@ alerts AS (
   FROM outcomes o JOIN invoice i ON i.invoice_id = o.invoice_id WHERE o.outcome = 'ACCEPTED')
 SELECT source, source_key, subscriber_id IN (SELECT subscriber_id FROM subscriber) AS stored FROM alerts
 """
+
+
+# ---------------------------------------------------------------------------
+# Jobs that issue ids: new ids follow the stored maximum in key order.
+
+JUNE_INVOICES_ALL_STATUSES = f"""
+WITH {_INPUTS.strip()}
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY subscriber_id NULLS FIRST) AS BIGINT) AS invoice_id, subscriber_id,
+       DATE '2025-06-01' AS billing_period_start, DATE '2025-06-30' AS billing_period_end,
+       amount AS total_amount_due, TIMESTAMP '2025-07-01 02:00:00' AS generated_date,
+       DATE '2025-07-14' AS due_date, 'UNPAID' AS status, 'SYSTEM' AS created_by
+FROM rated
+"""
+
+_SUBSCRIBER_ATTRS = ["first_name", "last_name", "date_of_birth", "email_address", "registration_date", "status"]
+
+_SUBSCRIBER_MERGE = f"""
+sub_src AS (SELECT * FROM sub_staged WHERE error_code IS NULL),
+sub_cand AS (
+  SELECT CASE WHEN c.msisdn IS NOT NULL THEN c.subscriber_id
+              ELSE (SELECT COALESCE(MAX(subscriber_id), 0) FROM subscriber)
+                   + ROW_NUMBER() OVER (PARTITION BY c.msisdn IS NULL ORDER BY s.msisdn NULLS FIRST) END
+           AS subscriber_id,
+         COALESCE(c.msisdn, s.msisdn) AS msisdn,
+         {", ".join(f"CASE WHEN s.msisdn IS NOT NULL THEN s.{a} ELSE c.{a} END AS {a}" for a in _SUBSCRIBER_ATTRS)},
+         CASE WHEN c.msisdn IS NULL THEN TIMESTAMP '2025-07-01 06:00:00' ELSE c.created_at END AS created_at,
+         CASE WHEN c.msisdn IS NULL THEN 'LOADER' ELSE c.created_by END AS created_by,
+         CASE WHEN s.msisdn IS NULL THEN c.updated_at WHEN c.msisdn IS NULL THEN NULL
+              ELSE TIMESTAMP '2025-07-01 06:00:00' END AS updated_at,
+         CASE WHEN s.msisdn IS NULL THEN c.updated_by WHEN c.msisdn IS NULL THEN NULL ELSE 'LOADER' END AS updated_by,
+         CASE WHEN s.msisdn IS NULL THEN NULL WHEN c.msisdn IS NULL THEN 'INSERT' ELSE 'UPDATE' END AS change
+  FROM subscriber c FULL OUTER JOIN sub_src s ON s.msisdn = c.msisdn),
+sub_bad AS (
+  SELECT msisdn FROM sub_cand WHERE change IS NOT NULL AND (
+      msisdn IS NULL OR strlen(msisdn) > 15 OR first_name IS NULL OR strlen(first_name) > 100
+      OR last_name IS NULL OR strlen(last_name) > 100 OR strlen(email_address) > 100
+      OR NOT (email_address LIKE '%@%.%') OR status NOT IN ('ACTIVE', 'SUSPENDED', 'TERMINATED', 'INACTIVE'))
+  UNION ALL
+  SELECT msisdn FROM sub_src GROUP BY msisdn HAVING COUNT(*) > 1),
+sub_next AS (
+  SELECT * FROM sub_cand WHERE NOT EXISTS (SELECT 1 FROM sub_bad)
+  UNION ALL
+  SELECT *, CAST(NULL AS VARCHAR) AS change FROM subscriber WHERE EXISTS (SELECT 1 FROM sub_bad))"""
+
+MERGED_SUBSCRIBERS = f"""
+WITH {_STAGED.strip()},
+{_SUBSCRIBER_MERGE.strip()}
+SELECT * FROM sub_next
+"""
+
+SUBSCRIBER_CHANGES = f"""
+WITH {_STAGED.strip()},
+{_SUBSCRIBER_MERGE.strip()}
+SELECT subscriber_id, msisdn, first_name, last_name, date_of_birth, email_address, registration_date, status,
+       CAST(NULL AS VARCHAR) AS national_id, change AS change_type,
+       TIMESTAMP '2025-07-01 06:00:00' AS change_timestamp, 'LOADER' AS changed_by
+FROM sub_next WHERE change IS NOT NULL
+"""
+
+_ENROLMENT_MERGE = f"""
+{_SUBSCRIBER_MERGE.strip()},
+{_tariff_merge().strip()},
+plan_src AS (SELECT *, pid AS plan_num FROM plan_staged WHERE error_code IS NULL),
+plan_first AS (
+  SELECT plan_num, subscriber_msisdn, plan_start_date, COUNT(*) AS sources,
+         arg_min(plan_end_date, (source_file_name, line_no)) AS new_end
+  FROM plan_src GROUP BY plan_num, subscriber_msisdn, plan_start_date),
+plan_updated AS (
+  SELECT c.subscriber_plan_id, c.subscriber_msisdn, c.plan_id, c.plan_start_date, f.new_end AS plan_end_date,
+         c.created_at, c.created_by, c.updated_at, c.updated_by, 'UPDATE' AS change, f.sources
+  FROM subscriber_plan c JOIN plan_first f ON f.plan_num = c.plan_id AND f.subscriber_msisdn = c.subscriber_msisdn
+                                          AND f.plan_start_date = c.plan_start_date),
+plan_kept AS (
+  SELECT c.*, CAST(NULL AS VARCHAR) AS change FROM subscriber_plan c
+  WHERE NOT EXISTS (SELECT 1 FROM plan_first f WHERE f.plan_num = c.plan_id
+                      AND f.subscriber_msisdn = c.subscriber_msisdn AND f.plan_start_date = c.plan_start_date)),
+plan_inserted AS (
+  SELECT (SELECT COALESCE(MAX(subscriber_plan_id), 0) FROM subscriber_plan)
+           + ROW_NUMBER() OVER (ORDER BY source_file_name NULLS FIRST, line_no NULLS FIRST) AS subscriber_plan_id,
+         subscriber_msisdn, plan_num AS plan_id, plan_start_date, plan_end_date,
+         TIMESTAMP '2025-07-01 06:00:00' AS created_at, 'LOADER' AS created_by,
+         CAST(NULL AS TIMESTAMP) AS updated_at, CAST(NULL AS VARCHAR) AS updated_by, 'INSERT' AS change
+  FROM plan_src p WHERE NOT EXISTS (
+    SELECT 1 FROM subscriber_plan c WHERE c.plan_id = p.plan_num AND c.subscriber_msisdn = p.subscriber_msisdn
+      AND c.plan_start_date = p.plan_start_date)),
+plan_bad AS (
+  SELECT subscriber_plan_id FROM plan_updated WHERE sources > 1 OR plan_end_date < plan_start_date
+  UNION ALL
+  SELECT subscriber_plan_id FROM plan_inserted WHERE plan_end_date < plan_start_date
+     OR subscriber_msisdn NOT IN (SELECT msisdn FROM sub_next)
+     OR plan_id NOT IN (SELECT plan_id FROM tariff_next)),
+plan_next AS (
+  SELECT subscriber_plan_id, subscriber_msisdn, plan_id, plan_start_date, plan_end_date, created_at, created_by,
+         updated_at, updated_by, change FROM plan_updated WHERE NOT EXISTS (SELECT 1 FROM plan_bad)
+  UNION ALL
+  SELECT * FROM plan_kept WHERE NOT EXISTS (SELECT 1 FROM plan_bad)
+  UNION ALL
+  SELECT * FROM plan_inserted WHERE NOT EXISTS (SELECT 1 FROM plan_bad)
+  UNION ALL
+  SELECT *, CAST(NULL AS VARCHAR) FROM subscriber_plan WHERE EXISTS (SELECT 1 FROM plan_bad))"""
+
+MERGED_ENROLMENTS = f"""
+WITH {_STAGED.strip()},
+{_ENROLMENT_MERGE.strip()}
+SELECT subscriber_plan_id, subscriber_msisdn, plan_id, plan_start_date, plan_end_date, created_at, created_by,
+       updated_at, updated_by, change FROM plan_next
+"""
+
+ENROLMENT_CHANGES = f"""
+WITH {_STAGED.strip()},
+{_ENROLMENT_MERGE.strip()}
+SELECT subscriber_plan_id, subscriber_msisdn, plan_id, plan_start_date, plan_end_date, change AS change_type,
+       TIMESTAMP '2025-07-01 06:00:00' AS change_timestamp, 'LOADER' AS changed_by
+FROM plan_next WHERE change IS NOT NULL
+"""
+
+_CDR_IDS = f"""
+{_NEW_CDRS.strip()},
+cdr_ids AS (
+  SELECT *, (SELECT COALESCE(MAX(cdr_id), 0) FROM call_detail_record)
+              + ROW_NUMBER() OVER (ORDER BY source_file_name NULLS FIRST, line_no NULLS FIRST) AS cdr_id
+  FROM cdr_new WHERE NOT EXISTS (SELECT 1 FROM cdr_new WHERE cost_cents < 0))"""
+
+NEW_CDR_IDS = f"""
+WITH {_STAGED.strip()},
+{_CDR_IDS.strip()}
+SELECT source_file_name, line_no, CAST(cdr_id AS BIGINT) AS cdr_id FROM cdr_ids
+"""
+
+CDR_INSERT_HISTORY = f"""
+WITH {_STAGED.strip()},
+{_CDR_IDS.strip()}
+SELECT CAST(cdr_id AS BIGINT) AS cdr_id, subscriber_msisdn, call_type, call_start_time, call_end_time,
+       duration_int AS call_duration_sec, destination_number, cost_cents AS call_cost, call_direction,
+       'INSERT' AS change_type, TIMESTAMP '2025-07-01 06:00:00' AS change_timestamp, 'LOADER' AS changed_by
+FROM cdr_ids
+"""
+
+INVOICE_CHANGES = f"""
+WITH RECURSIVE {_NEW_JUNE_INVOICES.strip().removeprefix('WITH ')},
+{_PAYMENT_FOLD.strip().removeprefix('RECURSIVE ')}
+SELECT (SELECT MAX(invoice_id) FROM invoice) + ROW_NUMBER() OVER (ORDER BY subscriber_id NULLS FIRST) AS invoice_id,
+       subscriber_id, billing_period_start, billing_period_end, total_amount_due, due_date, status,
+       'INSERT' AS change_type, CAST(NULL AS BIGINT) AS payment_seq
+FROM fresh
+UNION ALL
+SELECT o.invoice_id, i.subscriber_id, i.billing_period_start, i.billing_period_end, o.balance_after, i.due_date,
+       o.status_after, 'UPDATE', o.payment_seq
+FROM outcomes o JOIN invoice i ON i.invoice_id = o.invoice_id WHERE o.outcome = 'ACCEPTED'
+"""

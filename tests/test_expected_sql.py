@@ -62,6 +62,14 @@ CASES = {
     "staging summary": (load_jobs.load_staging, sql.RUN_DATE_STAGING_SUMMARY),
     "core load summary": (load_jobs.load_core, sql.CORE_LOAD_SUMMARY),
     "stored notifications": (payment_jobs.append_notifications, sql.STORED_NOTIFICATIONS),
+    "invoices of any status": (billing_jobs.invoice_period, sql.JUNE_INVOICES_ALL_STATUSES),
+    "merged subscribers": (load_jobs.merge_subscribers, sql.MERGED_SUBSCRIBERS),
+    "subscriber changes": (load_jobs.subscriber_history, sql.SUBSCRIBER_CHANGES),
+    "merged enrolments": (load_jobs.merge_subscriber_plans, sql.MERGED_ENROLMENTS),
+    "enrolment changes": (load_jobs.subscriber_plan_history, sql.ENROLMENT_CHANGES),
+    "new cdr ids": (load_jobs.assign_surrogate_keys, sql.NEW_CDR_IDS),
+    "cdr insert history": (load_jobs.cdr_history, sql.CDR_INSERT_HISTORY),
+    "invoice changes": (payment_jobs.invoice_history, sql.INVOICE_CHANGES),
 }
 
 
