@@ -1090,3 +1090,59 @@ SELECT o.invoice_id, i.subscriber_id, i.billing_period_start, i.billing_period_e
        o.status_after, 'UPDATE', o.payment_seq
 FROM outcomes o JOIN invoice i ON i.invoice_id = o.invoice_id WHERE o.outcome = 'ACCEPTED'
 """
+
+
+KEY_CONFLICTS = f"""
+WITH sub AS (SELECT * FROM ({SCAN_SUBSCRIBER}) WHERE ok),
+sub_first AS (SELECT msisdn, arg_min(source_file_name, (source_file_name, line_no)) AS first_file,
+                      arg_min(line_no, (source_file_name, line_no)) AS first_line FROM sub GROUP BY msisdn),
+tar AS (SELECT *, {_whole('plan_id')} AS pid FROM ({SCAN_TARIFF}) WHERE ok),
+tar_first AS (SELECT pid, arg_min(source_file_name, (source_file_name, line_no)) AS first_file,
+                      arg_min(line_no, (source_file_name, line_no)) AS first_line
+              FROM tar WHERE pid IS NOT NULL GROUP BY pid)
+SELECT 'subscriber' AS table_name, 'msisdn' AS key_column, s.msisdn AS key_value, s.source_file_name, s.line_no,
+       'BATCH' AS conflict, f.first_line AS first_line_no
+FROM sub s JOIN sub_first f ON f.msisdn = s.msisdn
+WHERE NOT (s.source_file_name = f.first_file AND s.line_no = f.first_line)
+UNION ALL
+SELECT 'tariff_plan', 'plan_id', CAST(t.pid AS VARCHAR), t.source_file_name, t.line_no, 'BATCH', f.first_line
+FROM tar t JOIN tar_first f ON f.pid = t.pid
+WHERE NOT (t.source_file_name = f.first_file AND t.line_no = f.first_line)
+UNION ALL
+SELECT * FROM (
+  SELECT 'tariff_plan', 'plan_name', a.plan_name, a.source_file_name, a.line_no, 'BATCH',
+         (SELECT b.line_no FROM tar b
+          WHERE b.plan_name = a.plan_name AND b.pid IS DISTINCT FROM a.pid
+            AND (b.source_file_name < a.source_file_name
+                 OR (b.source_file_name = a.source_file_name AND b.line_no < a.line_no))
+          ORDER BY b.source_file_name, b.line_no LIMIT 1) AS first_line_no
+  FROM tar a WHERE a.plan_name IS NOT NULL)
+WHERE first_line_no IS NOT NULL
+UNION ALL
+SELECT 'tariff_plan', 'plan_name', t.plan_name, t.source_file_name, t.line_no, 'EXISTING', CAST(NULL AS BIGINT)
+FROM tar t JOIN tariff_plan p ON p.plan_name = t.plan_name WHERE t.pid IS DISTINCT FROM p.plan_id
+"""
+
+
+def _not_archived(sql: str) -> str:
+    """Leave out feed files the archive ledger records as archived cleanly."""
+    done = "(SELECT file_name FROM file_archive_log WHERE error_message IS NULL)"
+    return sql.replace(".csv'\n", f".csv' AND source_file_name NOT IN {done}\n").replace(
+        ".csv')", f".csv' AND source_file_name NOT IN {done})")
+
+
+DAILY_FILE_OUTCOMES = f"""
+WITH summaries AS ({_not_archived(RUN_DATE_LOADER_SUMMARIES)}),
+files(source_file_name, source_file) AS (VALUES
+  ('subscriber_data_20250701.csv', 'SUBSCRIBER_FILE'), ('tariff_plan_data_20250701.csv', 'TARIFF_PLAN_FILE'),
+  ('subscriber_plan_data_20250701.csv', 'SUBSCRIBER_PLAN_FILE'), ('cdr_data_20250701.csv', 'CDR_FILE')),
+marked AS (
+  SELECT f.source_file_name, f.source_file,
+         f.source_file_name NOT IN (SELECT file_name FROM file_archive_log WHERE error_message IS NULL) AS loaded
+  FROM files f)
+SELECT m.source_file_name, m.loaded,
+       CAST(CASE WHEN m.loaded THEN s.record_count ELSE 0 END AS BIGINT) AS accepted_rows,
+       CAST(CASE WHEN m.loaded THEN s.error_count ELSE 0 END AS BIGINT) AS rejected_rows,
+       m.loaded AND s.error_count = 0 AS archived
+FROM marked m LEFT JOIN summaries s ON s.source_file = m.source_file
+"""

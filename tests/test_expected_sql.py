@@ -70,6 +70,8 @@ CASES = {
     "new cdr ids": (load_jobs.assign_surrogate_keys, sql.NEW_CDR_IDS),
     "cdr insert history": (load_jobs.cdr_history, sql.CDR_INSERT_HISTORY),
     "invoice changes": (payment_jobs.invoice_history, sql.INVOICE_CHANGES),
+    "key conflicts": (feed_jobs.check_unique_keys, sql.KEY_CONFLICTS),
+    "daily file outcomes": (load_jobs.daily_load, sql.DAILY_FILE_OUTCOMES),
 }
 
 
