@@ -61,16 +61,16 @@ def split_billed_cdrs(cdrs: DataFrame, invoices: DataFrame, subscribers: DataFra
     return cdrs.join(covered, "cdr_id", "left_semi"), cdrs.join(covered, "cdr_id", "left_anti")
 
 
-def fraud_flags(cdrs: DataFrame, subscribers: DataFrame, quantile: float = 0.999,
+def fraud_flags(cdrs: DataFrame, subscribers: DataFrame, quantile: float = 0.99, multiple: int = 5,
                 min_contacts: int = 20) -> DataFrame:
     """Subscriber-days whose outbound activity is far above the population.
 
     Per number and day: outbound VOICE and SMS rows (``contacts``) and distinct
     destinations. A day is flagged HIGH_VOLUME when its contacts exceed both
-    ``min_contacts`` and the population's ``quantile`` of daily contacts, and
-    WIDE_SPREAD when its distinct destinations exceed both ``min_contacts`` and
-    the same quantile of daily distinct destinations. Thresholds come from
-    the data through one quantile sketch.
+    ``min_contacts`` and ``multiple`` times the population's ``quantile`` of
+    daily contacts, else WIDE_SPREAD when its distinct destinations exceed the
+    same bounds for destinations. The quantile comes from one mergeable sketch
+    and is robust to the outliers it is meant to expose.
     """
     outbound = cdrs.where((F.col("call_direction") == "OUTBOUND") & F.col("call_type").isin("VOICE", "SMS"))
     daily = outbound.groupBy("subscriber_msisdn", F.to_date("call_start_time").alias("call_date")).agg(
@@ -78,8 +78,8 @@ def fraud_flags(cdrs: DataFrame, subscribers: DataFrame, quantile: float = 0.999
         F.approx_count_distinct("destination_number").alias("destinations"))
     limits = daily.agg(F.percentile_approx("contacts", quantile).alias("c"),
                        F.percentile_approx("destinations", quantile).alias("d")).first()
-    contact_limit = max(int(limits["c"] or 0), min_contacts)
-    spread_limit = max(int(limits["d"] or 0), min_contacts)
+    contact_limit = max(int(limits["c"] or 0) * multiple, min_contacts)
+    spread_limit = max(int(limits["d"] or 0) * multiple, min_contacts)
     flagged = daily.select(
         "subscriber_msisdn", "call_date", "contacts", "destinations",
         F.when(F.col("contacts") > contact_limit, F.lit("HIGH_VOLUME"))
