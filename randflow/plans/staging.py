@@ -166,6 +166,12 @@ def load_staging(spark: SparkSession, tables: TableSet, out_dir: str,
                      "source_file", F.lit(None).cast("bigint").alias("line_no"))
             error.write.mode("append").parquet(f"{out_dir}/log_errors")
             raise StagingAborted(-20002, "tariff plan file is empty")
+        if feed == "subscriber_plan":
+            # Child feeds are checked against the parents as written, not recomputed.
+            staged = stage_feeds(
+                tables, settings.run_date, skip=skip,
+                known_msisdns=written["subscriber"].where(F.col("accepted")).select("msisdn"),
+                staged_plan_ids=written["tariff_plan"].where(F.col("accepted")).select("staged_plan_id"))
         tagged = _write(staged.tagged(feed), f"{out_dir}/tagged/{feed}", "overwrite")
         written[feed] = tagged
         accepted = tagged.where(F.col("accepted")).drop(
