@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from randflow.functions.columns import ts_lit
 from randflow.operators import merge as mg
 from randflow.operators.defaults import apply_defaults as fill
 from randflow.operators.history import history_rows
 from randflow.plans.core import merge_all
+from randflow.plans.daily import archived_cleanly, run_daily_load
 from randflow.plans.staging import (LOAD_ORDER, STAGING_TABLES, empty_staging, load_staging as stage_run,
                                     stage_feeds)
 from randflow.schemas import CDR_FEED, SUBSCRIBER_FEED, SUBSCRIBER_PLAN_FEED, TARIFF_FEED
@@ -172,40 +172,10 @@ def load_core(spark: SparkSession, tables_dir: str) -> DataFrame:
     return core.summaries.select("source_file", "record_count", "error_count", "status")
 
 
-def _done_files(tables: TableSet) -> DataFrame:
-    """File names the ledger records as archived cleanly (exact text)."""
-    return tables.file_archive_log.where(F.col("error_message").isNull()).select(
-        F.col("file_name").alias("source_file_name")).distinct()
-
-
 def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the run date's files that are not yet archived, then archive the clean ones."""
-    tables = TableSet(spark, tables_dir)
-    names = {feed: SETTINGS.feed_file(feed) for feed in LOAD_ORDER}
-    done = {r[0] for r in _done_files(tables).where(F.col("source_file_name").isin(*names.values())).collect()}
-    skip = frozenset(feed for feed, name in names.items() if name in done)
-    out_dir = new_work_dir(spark, "daily-load")
-    staged = stage_run(spark, tables, out_dir, SETTINGS, truncate=True, skip=skip)
-    core = merge_all(spark, tables, _staged_tables(staged), out_dir, SETTINGS)
-    if not core.failed:
-        empty_staging(spark, out_dir)
-    labels = {"subscriber": "SUBSCRIBER_FILE", "tariff_plan": "TARIFF_PLAN_FILE",
-              "subscriber_plan": "SUBSCRIBER_PLAN_FILE", "cdr": "CDR_FILE"}
-    files = spark.createDataFrame([(names[f], labels[f], f not in skip) for f in LOAD_ORDER],
-                                  "source_file_name string, source_file string, loaded boolean")
-    result = files.join(staged.summaries.select("source_file", "record_count", "error_count"), "source_file", "left").select(
-        "source_file_name", "loaded",
-        F.when(F.col("loaded"), F.col("record_count")).otherwise(F.lit(0)).cast("bigint").alias("accepted_rows"),
-        F.when(F.col("loaded"), F.col("error_count")).otherwise(F.lit(0)).cast("bigint").alias("rejected_rows"),
-    ).withColumn("archived", F.col("loaded") & (F.col("rejected_rows") == 0))
-    result.write.mode("overwrite").parquet(f"{out_dir}/daily_result")
-    result = spark.read.parquet(f"{out_dir}/daily_result")
-    ledger = result.where(F.col("archived")).select(
-        F.col("source_file_name").alias("file_name"), F.lit("DATA_IN").alias("source_dir"),
-        F.lit("DATA_ARCHIVE").alias("target_dir"), ts_lit(SETTINGS.load_time).alias("archive_timestamp"),
-        F.lit(None).cast("string").alias("error_message"))
-    tables.file_archive_log.unionByName(ledger).write.mode("overwrite").parquet(f"{out_dir}/file_archive_log")
-    return result
+    run = run_daily_load(spark, TableSet(spark, tables_dir), new_work_dir(spark, "daily-load"), SETTINGS)
+    return run.files
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,7 +185,7 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     for spec in (CDR_FEED, SUBSCRIBER_FEED, TARIFF_FEED, SUBSCRIBER_PLAN_FEED):
         counts = tables.table(spec.table).groupBy("source_file_name").agg(F.count(F.lit(1)).alias("line_count"))
         out = counts if out is None else out.unionByName(counts)
-    pending = out.join(_done_files(tables), "source_file_name", "left_anti")
+    pending = out.join(archived_cleanly(tables.file_archive_log), "source_file_name", "left_anti")
     return pending.select(F.substring_index("source_file_name", "_data_", 1).alias("feed"),
                           "source_file_name", "line_count")
 
