@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from randflow.functions.columns import (byte_length, joined_text, parse_date, parse_decimal,
                                         parse_time)
-from randflow.schemas import DATE, MONEY, NUMBER, TEXT, TIME, FeedSpec
+from randflow.schemas import DATE, FEEDS, MONEY, NUMBER, TEXT, TIME, FeedSpec
 
 
 @dataclass
@@ -103,3 +103,14 @@ def read_feed_files(spark: SparkSession, path: str, spec: FeedSpec,
         (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
     )
 
+
+
+def csv_feed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Raw feed tables read from the dated CSV files of a drop folder.
+
+    Keys are the feed table names, so the result plugs into a store:
+    ``TableSet(spark, core_dir).with_tables(**csv_feed_tables(spark, drop_dir))``.
+    Each feed reads only files named ``<feed>_data_*.csv``.
+    """
+    return {spec.table: read_feed_files(spark, folder, spec, glob=f"{spec.feed}_data_*.csv")
+            for spec in FEEDS.values()}
