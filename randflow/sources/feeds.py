@@ -73,26 +73,22 @@ def select_daily_feed(raw: DataFrame, spec: FeedSpec, run_date: dt.date) -> Data
     return raw.where(F.col("source_file_name") == F.lit(name))
 
 
-def read_feed_files(spark: SparkSession, path: str, spec: FeedSpec,
-                    glob: str | None = None) -> DataFrame:
-    """Read CSV feed files into the raw feed layout (all text plus ``line_no``).
+def with_file_position(rows: DataFrame) -> DataFrame:
+    """Add the file name and split offset of each row of a file scan."""
+    return rows.select("*", F.col("_metadata.file_name").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_block"))
 
-    Files have one header line and positional, optionally quoted fields; a
-    missing or empty field is NULL. ``line_no`` counts data lines from 1 in each
-    file. It is derived without a per-file sort: each file split numbers its own
-    rows, and the splits are offset by the row counts of the splits before them
-    in the same file.
+
+def number_lines(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Raw feed layout with ``line_no``, counting data lines from 1 in each file.
+
+    ``rows`` come straight from a file scan with :func:`with_file_position`.
+    Each file split numbers its own rows in read order, and the splits are
+    offset by the row counts of the splits before them in the same file, so
+    no file is ever sorted or gathered in one task. Only one row per split
+    is aggregated.
     """
-    schema = T.StructType([T.StructField(f.name, T.StringType()) for f in spec.fields])
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    rows = reader.schema(schema).csv(path).select(
-        "*",
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
     blocks = rows.groupBy("_file", "_block").agg(F.min("_row").alias("_first"),
                                                  F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,6 +100,22 @@ def read_feed_files(spark: SparkSession, path: str, spec: FeedSpec,
     )
 
 
+def feed_csv_schema(spec: FeedSpec) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in spec.fields])
+
+
+def read_feed_files(spark: SparkSession, path: str, spec: FeedSpec,
+                    glob: str | None = None) -> DataFrame:
+    """Read CSV feed files into the raw feed layout (all text plus ``line_no``).
+
+    Files have one header line and positional, optionally quoted fields; a
+    missing or empty field is NULL. See :func:`number_lines` for ``line_no``.
+    """
+    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return number_lines(with_file_position(reader.schema(feed_csv_schema(spec)).csv(path)), spec)
+
 
 def csv_feed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Raw feed tables read from the dated CSV files of a drop folder.
