@@ -42,6 +42,26 @@ def cascade_delete(subscribers: DataFrame, plans: DataFrame, cdrs: DataFrame, in
     return CascadeResult(deleted, survivors)
 
 
+def delete_tariffs(tariffs: DataFrame, plans: DataFrame, doomed_plan_ids: DataFrame) -> CascadeResult:
+    """Delete tariffs (column ``plan_id``) with the enrolments in them."""
+    ids = doomed_plan_ids.select("plan_id").distinct()
+    return CascadeResult(
+        deleted={"tariff_plan": tariffs.join(ids, "plan_id", "left_semi"),
+                 "subscriber_plan": plans.join(ids, "plan_id", "left_semi")},
+        survivors={"tariff_plan": tariffs.join(ids, "plan_id", "left_anti"),
+                   "subscriber_plan": plans.join(ids, "plan_id", "left_anti")})
+
+
+def delete_invoices(invoices: DataFrame, payments: DataFrame, doomed_invoice_ids: DataFrame) -> CascadeResult:
+    """Delete invoices (column ``invoice_id``) with their payments."""
+    ids = doomed_invoice_ids.select("invoice_id").distinct()
+    return CascadeResult(
+        deleted={"invoice": invoices.join(ids, "invoice_id", "left_semi"),
+                 "payment": payments.join(ids, "invoice_id", "left_semi")},
+        survivors={"invoice": invoices.join(ids, "invoice_id", "left_anti"),
+                   "payment": payments.join(ids, "invoice_id", "left_anti")})
+
+
 def mark_overdue(invoices: DataFrame, overdue: DataFrame, when: dt.datetime, user: str) -> DataFrame:
     """Invoice snapshot with the overdue invoices set to OVERDUE and stamped."""
     flagged = overdue.select("invoice_id", F.lit(True).alias("_overdue"))

@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from randflow.session import shared_dir
+
 ACCEPTED, NO_INVOICE, ALREADY_PAID = "ACCEPTED", "NO_INVOICE", "ALREADY_PAID"
 BAD_AMOUNT, BAD_METHOD, OVERPAYMENT = "BAD_AMOUNT", "BAD_METHOD", "OVERPAYMENT"
 MAX_METHOD_LENGTH = 20
@@ -217,6 +219,7 @@ def record_payments(requests: DataFrame, invoices: DataFrame, fold_limit: int =
     if large_requests.isEmpty():
         outcomes = small.unionByName(missing)
     else:
+        shared_dir(requests.sparkSession)
         large = _fold_large(large_requests, known.join(
             large_requests.select("invoice_id").distinct(), "invoice_id"), parts)
         outcomes = small.unionByName(large).unionByName(missing)

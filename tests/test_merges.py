@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from randflow.operators import lifecycle as lc
 from randflow.operators import merge as mg
 
 RUN = dt.datetime(2025, 7, 1, 6, 0, 0)
@@ -100,9 +101,21 @@ def test_cdr_merge_skips_stored_usage_and_fails_on_negative_cost(spark):
          ("+27600000001", None, start, end, 60, None, Decimal("1.00"), "OUTBOUND", "b.csv", 2),
          ("+27600000001", "SMS", start, None, 0, None, Decimal("0.40"), "OUTBOUND", "b.csv", 3)], schema)
     merge = mg.merge_cdrs(core, replay, RUN)
-    assert sorted((r.line_no, r.cdr_id) for r in merge.candidate.collect()) in (
-        [(2, 11), (3, 12)], [(2, 12), (3, 11)])
+    assert sorted((r.line_no, r.cdr_id) for r in merge.candidate.collect()) == [(2, 11), (3, 12)]
     assert merge.violations.isEmpty()
     poisoned = replay.union(spark.createDataFrame(
         [("+27600000001", "DATA", start, end, 5, None, Decimal("-1.00"), "OUTBOUND", "b.csv", 4)], schema))
     assert not mg.merge_cdrs(core, poisoned, RUN).violations.isEmpty()
+
+
+def test_cascades_leave_no_orphans(spark):
+    tariffs = spark.createDataFrame([(1001,), (1002,)], "plan_id long")
+    plans = spark.createDataFrame([(1, 1001), (2, 1002), (3, 1002)], "subscriber_plan_id long, plan_id long")
+    out = lc.delete_tariffs(tariffs, plans, spark.createDataFrame([(1002,)], "plan_id long"))
+    assert sorted(r.subscriber_plan_id for r in out.deleted["subscriber_plan"].collect()) == [2, 3]
+    assert out.survivors["subscriber_plan"].join(out.survivors["tariff_plan"], "plan_id", "left_anti").count() == 0
+    invoices = spark.createDataFrame([(10,), (11,)], "invoice_id long")
+    payments = spark.createDataFrame([(100, 10), (101, 11)], "payment_id long, invoice_id long")
+    gone = lc.delete_invoices(invoices, payments, spark.createDataFrame([(10,)], "invoice_id long"))
+    assert [r.payment_id for r in gone.deleted["payment"].collect()] == [100]
+    assert [r.invoice_id for r in gone.survivors["invoice"].collect()] == [11]
