@@ -1,9 +1,10 @@
 """Upserts of staged rows into core snapshots, all or nothing per table.
 
 Parquet has no MERGE, so each merge builds the candidate next snapshot with a
-``change`` column (INSERT, UPDATE or NULL) plus the rows that would violate a
-core constraint. :func:`settle` writes the candidate, checks the violations
-and returns either the candidate or the unchanged old snapshot. History is
+``change`` column (INSERT, UPDATE or NULL) and a check that lists the rows of
+a candidate that would violate a core constraint. :func:`settle` writes the
+candidate once, runs the check over the written rows and returns either the
+candidate or the unchanged old snapshot. History is
 taken from the change column, never from a snapshot diff, so a match with
 identical values still records an UPDATE.
 """
@@ -11,6 +12,7 @@ identical values still records an UPDATE.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +36,12 @@ CDR_MATCH = ["subscriber_msisdn", "call_type", "call_start_time", "call_end_time
 
 @dataclass
 class Merge:
-    candidate: DataFrame    # next snapshot if the merge succeeds, with ``change``
-    violations: DataFrame   # key columns plus ``rule``; empty when the merge may commit
+    candidate: DataFrame                      # next snapshot if the merge succeeds, with ``change``
+    check: Callable[[DataFrame], DataFrame]   # candidate -> violating rows (keys plus ``rule``)
+
+    @property
+    def violations(self) -> DataFrame:
+        return self.check(self.candidate)
 
 
 @dataclass
@@ -49,15 +55,20 @@ class MergeOutcome:
 
 
 def settle(spark: SparkSession, merge: Merge, old: DataFrame, path: str) -> MergeOutcome:
-    """Write the next snapshot to ``path``: the candidate, or the old one on a violation.
+    """Commit a merge all or nothing under the folder ``path``.
 
-    The violations are checked first, so ``path`` only ever holds a snapshot
-    that may be committed. Only a boolean reaches the driver.
+    The candidate is computed once and written to ``<path>/candidate``; the
+    check then runs over the written rows, so the merge's joins are not
+    evaluated twice. If any row violates a rule, the old snapshot (no
+    changes) is written to ``<path>/kept`` and returned instead. Only a
+    boolean reaches the driver.
     """
-    failed = not merge.violations.isEmpty()
-    snapshot = old.withColumn("change", F.lit(None).cast("string")) if failed else merge.candidate
-    snapshot.write.mode("overwrite").parquet(path)
-    return MergeOutcome(spark.read.parquet(path), failed)
+    merge.candidate.write.mode("overwrite").parquet(f"{path}/candidate")
+    written = spark.read.parquet(f"{path}/candidate")
+    if merge.check(written).isEmpty():
+        return MergeOutcome(written, False)
+    old.withColumn("change", F.lit(None).cast("string")).write.mode("overwrite").parquet(f"{path}/kept")
+    return MergeOutcome(spark.read.parquet(f"{path}/kept"), True)
 
 
 def _stamp_update(run: dt.datetime, user: str):
@@ -83,17 +94,21 @@ def merge_subscribers(target: DataFrame, staged: DataFrame, run: dt.datetime, us
         F.lit(user).alias("created_by"), F.lit(None).cast("timestamp_ntz").alias("updated_at"),
         F.lit(None).cast("string").alias("updated_by"), F.lit("INSERT").alias("change"))
     candidate = kept.unionByName(updated).unionByName(inserted)
-    changed = candidate.where(F.col("change").isNotNull())
-    rule = (F.when(F.col("msisdn").isNull() | (F.octet_length("msisdn") > 15), "msisdn")
-             .when(F.col("first_name").isNull() | (F.octet_length("first_name") > 100), "first_name")
-             .when(F.col("last_name").isNull() | (F.octet_length("last_name") > 100), "last_name")
-             .when(F.octet_length("email_address") > 100, "email_length")
-             .when(~F.col("email_address").like("%@%.%"), "email_format")
-             .when(~F.col("status").isin(*CORE_STATUSES), "status_domain"))
-    bad_rows = changed.select("msisdn", rule.alias("rule")).where(F.col("rule").isNotNull())
-    dup = staged.groupBy("msisdn").count().where(F.col("count") > 1).select(
-        "msisdn", F.lit("msisdn_unique").alias("rule"))
-    return Merge(candidate, bad_rows.unionByName(dup))
+
+    def check(cand: DataFrame) -> DataFrame:
+        rule = (F.when(F.col("msisdn").isNull() | (F.octet_length("msisdn") > 15), "msisdn")
+                 .when(F.col("first_name").isNull() | (F.octet_length("first_name") > 100), "first_name")
+                 .when(F.col("last_name").isNull() | (F.octet_length("last_name") > 100), "last_name")
+                 .when(F.octet_length("email_address") > 100, "email_length")
+                 .when(~F.col("email_address").like("%@%.%"), "email_format")
+                 .when(~F.col("status").isin(*CORE_STATUSES), "status_domain"))
+        bad_rows = cand.where(F.col("change").isNotNull()).select("msisdn", rule.alias("rule")).where(
+            F.col("rule").isNotNull())
+        dup = staged.groupBy("msisdn").count().where(F.col("count") > 1).select(
+            "msisdn", F.lit("msisdn_unique").alias("rule"))
+        return bad_rows.unionByName(dup)
+
+    return Merge(candidate, check)
 
 
 def merge_tariffs(target: DataFrame, staged: DataFrame, run: dt.datetime, user: str) -> Merge:
@@ -115,20 +130,25 @@ def merge_tariffs(target: DataFrame, staged: DataFrame, run: dt.datetime, user:
         F.lit(None).cast("timestamp_ntz").alias("updated_at"), F.lit(None).cast("string").alias("updated_by"),
         F.lit("INSERT").alias("change"))
     candidate = kept.unionByName(updated).unionByName(inserted)
-    negative = F.lit(False)
-    for c in ["monthly_fee", "call_rate_per_minute", "sms_rate_per_message", "data_rate_per_mb", *TARIFF_LIMITS]:
-        negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
-    changed = candidate.where(F.col("change").isNotNull())
-    rule = (F.when(F.col("plan_name").isNull() | F.col("monthly_fee").isNull() | F.col("valid_from").isNull(),
-                   "required")
-             .when(negative, "negative_value")
-             .when(F.octet_length("plan_name") > 50, "plan_name_length")
-             .when(F.octet_length("description") > 255, "description_length")
-             .when(F.col("valid_to") < F.col("valid_from"), "date_range"))
-    bad_rows = changed.select("plan_id", rule.alias("rule")).where(F.col("rule").isNotNull())
-    taken = candidate.groupBy("plan_name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    clashes = changed.join(taken, "plan_name", "left_semi").select("plan_id", F.lit("plan_name_taken").alias("rule"))
-    return Merge(candidate, bad_rows.unionByName(clashes))
+
+    def check(cand: DataFrame) -> DataFrame:
+        negative = F.lit(False)
+        for c in ["monthly_fee", "call_rate_per_minute", "sms_rate_per_message", "data_rate_per_mb", *TARIFF_LIMITS]:
+            negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
+        changed = cand.where(F.col("change").isNotNull())
+        rule = (F.when(F.col("plan_name").isNull() | F.col("monthly_fee").isNull() | F.col("valid_from").isNull(),
+                       "required")
+                 .when(negative, "negative_value")
+                 .when(F.octet_length("plan_name") > 50, "plan_name_length")
+                 .when(F.octet_length("description") > 255, "description_length")
+                 .when(F.col("valid_to") < F.col("valid_from"), "date_range"))
+        bad_rows = changed.select("plan_id", rule.alias("rule")).where(F.col("rule").isNotNull())
+        taken = cand.groupBy("plan_name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        clashes = changed.join(taken, "plan_name", "left_semi").select(
+            "plan_id", F.lit("plan_name_taken").alias("rule"))
+        return bad_rows.unionByName(clashes)
+
+    return Merge(candidate, check)
 
 
 def merge_subscriber_plans(target: DataFrame, staged: DataFrame, subscribers: DataFrame,
@@ -161,14 +181,20 @@ def merge_subscriber_plans(target: DataFrame, staged: DataFrame, subscribers: Da
         F.lit("INSERT").alias("change"))
     candidate = kept.unionByName(updated).unionByName(inserted)
     key_cols = ["subscriber_plan_id", *PLAN_KEY]
-    multiple = matched.where(F.col("_sources") > 1).select(*key_cols, F.lit("multiple_match").alias("rule"))
-    backwards = candidate.where(F.col("change").isNotNull() & (F.col("plan_end_date") < F.col("plan_start_date"))
-                                ).select(*key_cols, F.lit("end_before_start").alias("rule"))
-    no_number = inserted.join(subscribers.select(F.col("msisdn").alias("subscriber_msisdn")),
-                              "subscriber_msisdn", "left_anti").select(*key_cols, F.lit("unknown_msisdn").alias("rule"))
-    no_plan = inserted.join(tariffs.select("plan_id"), "plan_id", "left_anti").select(
-        *key_cols, F.lit("unknown_plan").alias("rule"))
-    return Merge(candidate, multiple.unionByName(backwards).unionByName(no_number).unionByName(no_plan))
+
+    def check(cand: DataFrame) -> DataFrame:
+        repeated = per_key.where(F.col("_sources") > 1).select(*PLAN_KEY)
+        multiple = tgt.join(repeated, PLAN_KEY, "inner").select(*key_cols, F.lit("multiple_match").alias("rule"))
+        backwards = cand.where(F.col("change").isNotNull() & (F.col("plan_end_date") < F.col("plan_start_date"))
+                               ).select(*key_cols, F.lit("end_before_start").alias("rule"))
+        added = cand.where(F.col("change") == "INSERT")
+        no_number = added.join(subscribers.select(F.col("msisdn").alias("subscriber_msisdn")),
+                               "subscriber_msisdn", "left_anti").select(*key_cols, F.lit("unknown_msisdn").alias("rule"))
+        no_plan = added.join(tariffs.select("plan_id"), "plan_id", "left_anti").select(
+            *key_cols, F.lit("unknown_plan").alias("rule"))
+        return multiple.unionByName(backwards).unionByName(no_number).unionByName(no_plan)
+
+    return Merge(candidate, check)
 
 
 def new_cdrs(core: DataFrame, staged: DataFrame) -> DataFrame:
@@ -201,6 +227,9 @@ def merge_cdrs(core: DataFrame, staged: DataFrame, run: dt.datetime,
     inserted = assign_ids(fresh, "cdr_id", ["source_file_name", "line_no"], max_id(core, "cdr_id")).select(
         *[c for c in CDR_COLUMNS if c not in ("created_at",)], ts_lit(run).alias("created_at"),
         "line_no", F.lit("INSERT").alias("change"))
-    violations = inserted.where(F.col("call_cost") < 0).select(
-        "source_file_name", "line_no", F.lit("negative_cost").alias("rule"))
-    return Merge(inserted, violations)
+
+    def check(cand: DataFrame) -> DataFrame:
+        return cand.where(F.col("call_cost") < 0).select(
+            "source_file_name", "line_no", F.lit("negative_cost").alias("rule"))
+
+    return Merge(inserted, check)

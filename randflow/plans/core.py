@@ -69,7 +69,7 @@ def merge_all(spark: SparkSession, core: TableSet, staging: dict[str, DataFrame]
     cdr_merge = mg.merge_cdrs(core.call_detail_record, staging["cdr"], run)
     cdr_merge.candidate.write.mode("overwrite").parquet(f"{out_dir}/cdr_candidate")
     inserts = spark.read.parquet(f"{out_dir}/cdr_candidate")
-    cdr_failed = not cdr_merge.violations.isEmpty()
+    cdr_failed = not cdr_merge.check(inserts).isEmpty()
     if cdr_failed:
         inserts = inserts.limit(0)
     else:

@@ -78,7 +78,7 @@ def _cdr_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'merge-cdr')}/inserted"
     merge.candidate.write.mode("overwrite").parquet(path)
     inserted = spark.read.parquet(path)
-    return inserted.limit(0) if not merge.violations.isEmpty() else inserted
+    return inserted.limit(0) if not merge.check(inserted).isEmpty() else inserted
 
 
 def merge_cdrs(spark: SparkSession, tables_dir: str) -> DataFrame:
