@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def sequential_outcomes(invoices, requests):
             out[seq] = ("NO_INVOICE", None)
             continue
         bal, st = state[inv]
-        amt = None if amount is None else amount.quantize(D("0.01"))
+        amt = None if amount is None else amount.quantize(D("0.01"), rounding=ROUND_HALF_UP)
         if st == "PAID":
             outcome = "ALREADY_PAID"
         elif amt is None or amt <= 0:
