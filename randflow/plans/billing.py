@@ -22,6 +22,7 @@ from randflow.operators.history import history_rows
 from randflow.operators.keys import assign_ids, max_id
 from randflow.operators.notifications import billing_alerts
 from randflow.schemas import INVOICE_COLUMNS, NOTIFICATION_COLUMNS
+from randflow.session import require_new_folder
 from randflow.settings import RunSettings
 from randflow.sources.tables import TableSet
 
@@ -98,11 +99,12 @@ def plan_bill_run(tables: TableSet, settings: RunSettings = RunSettings(),
 
 def run_monthly_bills(spark: SparkSession, tables: TableSet, out_dir: str,
                       settings: RunSettings = RunSettings()) -> BillRun:
-    """Issue the period's missing invoices and write every output under ``out_dir``.
+    """Issue the period's missing invoices and write every output under ``out_dir``, a new folder.
 
     Writes ``invoice`` (the next snapshot: stored rows unchanged plus the new
     ones), ``notification``, ``invoice_hist`` and ``log_errors``.
     """
+    require_new_folder(spark, out_dir)
     draft = plan_bill_run(tables, settings)
     draft.new_invoices.write.mode("overwrite").parquet(f"{out_dir}/new_invoices")
     written = spark.read.parquet(f"{out_dir}/new_invoices")

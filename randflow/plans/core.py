@@ -52,7 +52,7 @@ class CoreRun:
 
 def merge_all(spark: SparkSession, core: TableSet, staging: dict[str, DataFrame], out_dir: str,
               settings: RunSettings = RunSettings()) -> CoreRun:
-    """Merge staged rows into the core tables of ``core``; write under ``out_dir``.
+    """Merge staged rows into the core tables of ``core``; write under the run folder ``out_dir``.
 
     ``staging`` maps subscriber, tariff_plan, subscriber_plan and cdr to the
     accepted staged rows. Writes ``core/<table>`` snapshots, new CDRs by month,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from randflow.functions.columns import ts_lit
 from randflow.plans.core import CoreRun, merge_all
 from randflow.plans.staging import LOAD_ORDER, empty_staging, load_staging
+from randflow.session import require_new_folder
 from randflow.schemas import CDR_COLUMNS, SUBSCRIBER_COLUMNS, SUBSCRIBER_PLAN_COLUMNS, TARIFF_COLUMNS
 from randflow.settings import RunSettings
 from randflow.sources.tables import TableSet
@@ -41,6 +42,8 @@ def archived_cleanly(ledger: DataFrame) -> DataFrame:
 
 def run_daily_load(spark: SparkSession, tables: TableSet, out_dir: str,
                    settings: RunSettings = RunSettings()) -> DailyRun:
+    """Run the day's load, writing every output under the new folder ``out_dir``."""
+    require_new_folder(spark, out_dir)
     names = {feed: settings.feed_file(feed) for feed in LOAD_ORDER}
     done = {r[0] for r in archived_cleanly(tables.file_archive_log)
             .where(F.col("source_file_name").isin(*names.values())).collect()}

@@ -18,6 +18,7 @@ from randflow.operators.history import history_rows
 from randflow.operators.keys import assign_ids
 from randflow.operators.notifications import payment_alerts
 from randflow.schemas import INVOICE_COLUMNS, PAYMENT_COLUMNS
+from randflow.session import require_new_folder
 
 
 @dataclass
@@ -74,7 +75,9 @@ def plan_payments(requests: DataFrame, invoices: DataFrame, when: dt.datetime, u
 
 def apply_payments(spark: SparkSession, requests: DataFrame, invoices: DataFrame, out_dir: str,
                    when: dt.datetime, user: str) -> PaymentRun:
-    """Apply a payment batch and write payment, invoice, notification and history tables."""
+    """Apply a payment batch; write payment, invoice, notification and history tables under
+    ``out_dir``, a new folder."""
+    require_new_folder(spark, out_dir)
     pm.record_payments(requests, invoices).write.mode("overwrite").parquet(f"{out_dir}/payment_outcome")
     outcomes = spark.read.parquet(f"{out_dir}/payment_outcome")
     run = plan_payments(requests, invoices, when, user, outcomes=outcomes)

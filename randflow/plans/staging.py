@@ -143,7 +143,7 @@ def _write(df: DataFrame, path: str, mode: str = "append") -> DataFrame:
 def load_staging(spark: SparkSession, tables: TableSet, out_dir: str,
                  settings: RunSettings = RunSettings(), truncate: bool = False,
                  skip: frozenset[str] = frozenset()) -> StagingRun:
-    """Stage the run date's four feed files and log the outcome.
+    """Stage the run date's four feed files and log the outcome under the run folder ``out_dir``.
 
     Loaders run in dependency order. Each loader's tagged rows are written once
     and read back, so staging, error log and summary agree and the feed is

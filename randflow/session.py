@@ -7,7 +7,6 @@ session; only a local session without it gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,7 +69,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared folder for one run of a job."""
     root = shared_dir(spark)
-    path = f"{root}/randflow/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    return require_new_folder(spark, f"{root}/randflow/{label}-{uuid.uuid4().hex[:12]}")
+
+
+def require_new_folder(spark: SparkSession, path: str) -> str:
+    """Refuse a folder that already holds files; create it otherwise.
+
+    Jobs replace their own outputs inside a run folder, so the folder must be
+    new: nothing that another run or another writer made is ever replaced.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target) and len(fs.listStatus(target)) > 0:
+        raise FileExistsError(f"output folder is not new: {path}")
+    fs.mkdirs(target)
     return path

@@ -99,5 +99,7 @@ def test_empty_tariff_file_stops_the_load(spark, sf001, tmp_path):
         load_staging(spark, tables.with_tables(tariff_feed=empty), str(tmp_path))
     assert failure.value.code == -20002
     errors = spark.read.parquet(str(tmp_path / "log_errors"))
-    assert errors.where(F.col("error_code") == -20002).count() == 1
+    tariff_errors = errors.where(F.col("affected_table") == "STAGING_TARIFF_PLAN")
+    assert [(r.error_code, r.source_file) for r in tariff_errors.collect()] == [
+        (-20002, "tariff_plan_data_20250701.csv")]
     assert not (tmp_path / "import_log").exists()
