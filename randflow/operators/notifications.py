@@ -17,10 +17,10 @@ from randflow.schemas import NOTIFICATION_CHANNELS, NOTIFICATION_STATUSES, NOTIF
 MAX_MESSAGE_BYTES = 4000
 
 
-def billing_alerts(invoices: DataFrame, sent: dt.datetime) -> DataFrame:
+def billing_alerts(invoices: DataFrame, sent: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     """One e-mail Billing alert per invoice, in the fixed bill message format."""
     return invoices.select(
-        "subscriber_id",
+        *keep, "subscriber_id",
         F.lit("Billing alert").alias("notification_type"),
         F.lit("EMAIL").alias("channel"),
         F.lit("SENT").alias("status"),

@@ -105,13 +105,16 @@ def run_monthly_bills(spark: SparkSession, tables: TableSet, out_dir: str,
     ones), ``notification``, ``invoice_hist`` and ``log_errors``.
     """
     require_new_folder(spark, out_dir)
+    stored_max = max_id(tables.invoice, "invoice_id")
     draft = plan_bill_run(tables, settings)
     draft.new_invoices.write.mode("overwrite").parquet(f"{out_dir}/new_invoices")
     written = spark.read.parquet(f"{out_dir}/new_invoices")
     run = plan_bill_run(tables, settings, new_invoices=written)
     tables.invoice.select(*INVOICE_COLUMNS).unionByName(written).write.mode("overwrite").parquet(
         f"{out_dir}/invoice")
-    notes = assign_ids(run.notifications.drop("payment_seq"), "notification_id", ["subscriber_id", "message"])
+    # One alert per new invoice, so the new notification table numbers them like the invoices.
+    notes = billing_alerts(written, settings.bill_time, keep=("invoice_id",)).withColumn(
+        "notification_id", (F.col("invoice_id") - F.lit(stored_max)).cast("bigint"))
     notes.select(*NOTIFICATION_COLUMNS).write.mode("append").parquet(f"{out_dir}/notification")
     run.history.write.mode("append").parquet(f"{out_dir}/invoice_hist")
     run.errors.write.mode("append").parquet(f"{out_dir}/log_errors")
