@@ -26,6 +26,23 @@ SESSION_CONF = {
 }
 
 
+# Suggested settings for a large cluster (hundreds of executors, tens of TB of
+# CDRs): input splits and shuffle partitions of a few hundred MB, more initial
+# shuffle partitions than cores so adaptive execution can coalesce, skew
+# splitting from a few hundred MB, and broadcasts only below 64 MB measured.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "randflow",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with :data:`SESSION_CONF` applied."""
