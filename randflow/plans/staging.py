@@ -201,9 +201,8 @@ def load_staging(spark: SparkSession, tables: TableSet, out_dir: str,
 
 
 def empty_staging(spark: SparkSession, out_dir: str) -> None:
-    """Replace each staging table by an empty one with the same columns."""
+    """Replace each staging table of the run folder by an empty one with the same columns."""
     for table in STAGING_TABLES.values():
         path = f"{out_dir}/staging/{table}"
-        current = spark.read.parquet(path)
-        current.limit(0).write.mode("overwrite").parquet(path + "_empty")
-        spark.read.parquet(path + "_empty").write.mode("overwrite").parquet(path)
+        schema = spark.read.parquet(path).schema
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
