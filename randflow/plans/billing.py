@@ -66,32 +66,39 @@ def exception_errors(exceptions: DataFrame, when: dt.datetime) -> DataFrame:
 
 
 def plan_bill_run(tables: TableSet, settings: RunSettings = RunSettings(),
-                  new_invoices: DataFrame | None = None) -> BillRun:
+                  stored_max: int | None = None) -> BillRun:
     """Every output of the bill run for ACTIVE subscribers, built lazily.
 
-    Pass ``new_invoices`` (as written) to derive the other outputs from it.
+    ``stored_max`` is the largest stored invoice id, looked up when not given.
     """
     start, end = settings.period_start, settings.period_end
     stored = tables.invoice
-    in_period = stored.where((F.col("billing_period_start") == date_lit(start))
-                             & (F.col("billing_period_end") == date_lit(end)))
     inputs, rated = rated_subscribers(tables, settings)
-    if new_invoices is None:
-        missing = rated.join(in_period.select("subscriber_id"), "subscriber_id", "left_anti")
-        drafts = bl.invoices_for(missing, start, end, settings.bill_time, settings.bill_user)
-        new_invoices = assign_ids(drafts, "invoice_id", ["subscriber_id"], max_id(stored, "invoice_id")
-                                  ).select(*INVOICE_COLUMNS)
+    missing = rated.join(period_invoices_of(stored, settings).select("subscriber_id"), "subscriber_id", "left_anti")
+    drafts = bl.invoices_for(missing, start, end, settings.bill_time, settings.bill_user)
+    first = max_id(stored, "invoice_id") if stored_max is None else stored_max
+    new_invoices = assign_ids(drafts, "invoice_id", ["subscriber_id"], first).select(*INVOICE_COLUMNS)
+    return finish_bill_run(tables, settings, new_invoices, bl.exceptions(inputs))
+
+
+def period_invoices_of(invoices: DataFrame, settings: RunSettings) -> DataFrame:
+    return invoices.where((F.col("billing_period_start") == date_lit(settings.period_start))
+                          & (F.col("billing_period_end") == date_lit(settings.period_end)))
+
+
+def finish_bill_run(tables: TableSet, settings: RunSettings, new_invoices: DataFrame,
+                    exceptions: DataFrame) -> BillRun:
+    """All outputs of a run from its new invoices (e.g. as written) and its exceptions."""
+    in_period = period_invoices_of(tables.invoice, settings)
     out_cols = ["subscriber_id", "billing_period_start", "billing_period_end", "total_amount_due",
                 "due_date", "status"]
     period_invoices = in_period.select(*out_cols, F.lit(False).alias("is_new")).unionByName(
         new_invoices.select(*out_cols, F.lit(True).alias("is_new")))
-    exceptions = bl.exceptions(inputs)
-    alerts = billing_alerts(new_invoices, settings.bill_time)
     return BillRun(
         period_invoices=period_invoices,
         new_invoices=new_invoices,
         exceptions=exceptions,
-        notifications=alerts,
+        notifications=billing_alerts(new_invoices, settings.bill_time),
         history=history_rows(new_invoices, "invoice", "INSERT", settings.bill_time, settings.bill_user),
         errors=exception_errors(exceptions, settings.bill_time),
     )
@@ -106,10 +113,10 @@ def run_monthly_bills(spark: SparkSession, tables: TableSet, out_dir: str,
     """
     require_new_folder(spark, out_dir)
     stored_max = max_id(tables.invoice, "invoice_id")
-    draft = plan_bill_run(tables, settings)
+    draft = plan_bill_run(tables, settings, stored_max)
     draft.new_invoices.write.mode("overwrite").parquet(f"{out_dir}/new_invoices")
     written = spark.read.parquet(f"{out_dir}/new_invoices")
-    run = plan_bill_run(tables, settings, new_invoices=written)
+    run = finish_bill_run(tables, settings, written, draft.exceptions)
     tables.invoice.select(*INVOICE_COLUMNS).unionByName(written).write.mode("overwrite").parquet(
         f"{out_dir}/invoice")
     # One alert per new invoice, so the new notification table numbers them like the invoices.
