@@ -91,9 +91,9 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[TextChun
         first = last
 
 
-def find_words(chunk: TextChunk) -> Words:
+def find_words(chunk: TextChunk, separator: np.ndarray = _IS_SEPARATOR) -> Words:
     """Byte spans of all words; no word crosses from one document into the next."""
-    inside = ~_IS_SEPARATOR[chunk.data]
+    inside = ~separator[chunk.data]
     if not len(inside):
         none = np.zeros(0, np.int64)
         return Words(none, none, np.zeros(len(chunk.bounds), np.int64))
@@ -107,13 +107,21 @@ def find_words(chunk: TextChunk) -> Words:
     return Words(starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, chunk.bounds))
 
 
-def word_hashes(chunk: TextChunk, words: Words) -> np.ndarray:
-    """A 64-bit hash of each lower-cased word, equal wherever the word stands."""
+def word_hashes(chunk: TextChunk, words: Words, lengths: tuple[int, ...] = ()) -> np.ndarray | list[np.ndarray]:
+    """A 64-bit hash of each lower-cased word, equal wherever the word stands.
+
+    With ``lengths``, a list: the whole words' hashes, then those of their first
+    bytes, as many as each length says.
+    """
     size = len(chunk.data)
     sums = np.zeros(size + 1, np.uint64)
     np.multiply(_BYTE_CODES[_LOWER[chunk.data]], _power_table(_MULTIPLIER, size)[:size], out=sums[1:])
     np.cumsum(sums, out=sums)
-    return mix((sums[words.ends] - sums[words.starts]) * _power_table(_INVERSE, size + 1)[words.starts])
+    before, scale = sums[words.starts], _power_table(_INVERSE, size + 1)[words.starts]
+    whole = mix((sums[words.ends] - before) * scale)
+    if not lengths:
+        return whole
+    return [whole, *(mix((sums[np.minimum(words.starts + n, words.ends)] - before) * scale + np.uint64(n)) for n in lengths)]
 
 
 def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[np.ndarray]:

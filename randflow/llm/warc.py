@@ -22,7 +22,7 @@ CRLF = "\r\n"
 # Payloads shorter than this are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 100
 RECORD_SCHEMA = ("record_id string, record_type string, concurrent_to string, target_uri string, page_id string, "
-                 "payload_digest string, payload binary")
+                 "payload_digest string, payload_bytes long, payload binary")
 
 
 def _lines(fields: dict[str, Column | str]) -> Column:
@@ -98,7 +98,11 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[dict]:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
-    kinds = {"payload": pa.binary()}
+    kinds = {"payload": pa.binary(), "payload_bytes": pa.int64()}
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, kinds.get(n, pa.string())) for n, c in zip(names, zip(*rows), strict=True)], names)
+
     for batch in batches:
         for content in batch.column("content"):
             raw = io.BytesIO(content.as_py())
@@ -107,20 +111,26 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for record in parse_records(io.BufferedReader(gzip.GzipFile(fileobj=raw)) if packed else raw):
                 fields, block = record["fields"], record["block"]
                 payload = block.partition(b"\r\n\r\n")[2] if "application/http" in fields.get("content-type", "") else block
-                page = re.match(rb"page-id: (.+?)\r\n", block) if fields.get("warc-type") == "metadata" else None
-                rows.append((fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-concurrent-to"),
-                             fields.get("warc-target-uri"), page[1].decode() if page else None,
-                             fields.get("warc-payload-digest", "").removeprefix("sha256:") or None, payload))
+                kind = fields.get("warc-type")
+                page, stated = None, len(payload) if kind == "response" else None
+                if kind == "metadata" and (own := re.match(rb"page-id: (.*)\r\npayload-bytes: (\d+)\r\n", block)):
+                    page, stated = own[1].decode() or None, int(own[2])
+                rows.append((fields.get("warc-record-id"), kind, fields.get("warc-concurrent-to"), fields.get("warc-target-uri"),
+                             page, fields.get("warc-payload-digest", "").removeprefix("sha256:") or None, stated, payload))
                 size += len(payload)
                 if size > 1 << 23:
-                    yield pa.record_batch([pa.array(c, kinds.get(n, pa.string())) for n, c in zip(names, zip(*rows))], names)
+                    yield table(rows)
                     rows, size = [], 0
             if rows:
-                yield pa.record_batch([pa.array(c, kinds.get(n, pa.string())) for n, c in zip(names, zip(*rows))], names)
+                yield table(rows)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archives in a folder, plain or gzip, with their payloads."""
+    """All records of the archives in a folder, plain or gzip, with their payloads.
+
+    ``payload_bytes`` is a response's length, and in metadata the stated length
+    of the capture's payload, which a revisit does not hold.
+    """
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(_read, RECORD_SCHEMA)
 
 
