@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from randflow.llm.components import connected_components
+from randflow.llm.components import connected_components, first_joined
 from randflow.llm.vectors import as_matrix, is_finite
 from randflow.session import shared_dir
 
@@ -75,19 +75,6 @@ def _index(batches: Iterator[pa.RecordBatch], tables) -> Iterator[pa.RecordBatch
         yield kept
 
 
-def _roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` rows the first row it is joined to by the links (a, b)."""
-    root = np.arange(size)
-    while True:
-        low = np.minimum(root[a], root[b])
-        before = root.copy()
-        np.minimum.at(root, a, low)
-        np.minimum.at(root, b, low)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def _compare(key: tuple, rows: pa.Table, cosine: float) -> pa.Table:
     """Link the vectors of one part of a table entry: counts per row, and one link to its group."""
     table, _, first, second = (int(k.as_py()) for k in key)
@@ -103,7 +90,7 @@ def _compare(key: tuple, rows: pa.Table, cosine: float) -> pa.Table:
     # Each pair counts in the first table that holds it.
     fresh = ~(keys[a, :table] == keys[b, :table]).any(axis=1)
     links = np.bincount(a[fresh], copies[b[fresh]], len(ids)) + np.bincount(b[fresh], copies[a[fresh]], len(ids))
-    root = _roots(a[fresh], b[fresh], len(ids))
+    root = first_joined(a[fresh], b[fresh], len(ids))
     some = np.flatnonzero(links)
     return pa.table({"class_key": ids[some], "links": links[some].astype(np.int64), "root": ids[root[some]]})
 
