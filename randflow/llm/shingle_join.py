@@ -40,6 +40,7 @@ FILTER_BITS = 1 << 23
 # A slot counts as frequent from so many repeats on.
 LEAST_REPEATS = 8
 _SLOT_SHIFT = np.uint64(64 - 22)
+PLACES = (1 << 28) - 1    # sizes and positions of a row's columns take 28 bits each
 
 
 def _class_key(grams: np.ndarray) -> int:
@@ -110,14 +111,15 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int, percent: int, table
             keys.append(key)
             sizes.append(size)
             lengths.append(length)
-            central.append(int(rank.mean()))
+            central.append(int(rank.mean()) // 2)
         if not keys:
             continue
         repeat = np.array(lengths)
         positions = np.arange(repeat.sum()) - np.repeat(np.cumsum(repeat) - repeat, repeat)
+        # One number, in the order in which rows suit as a column's central row.
         whole = {"gram": np.concatenate(columns).view(np.int64), "class_key": np.repeat(np.array(keys, np.int64), repeat),
-                 "place": (np.repeat(np.array(central, np.int64) << 56 | np.array(sizes, np.int64) << 28, repeat)
-                           | positions)}
+                 "place": (np.repeat(np.array(central, np.int64) << 56 | np.array(sizes, np.int64), repeat)
+                           | (PLACES - positions) << 28)}
         for start in range(0, len(positions), 1 << 17):
             yield pa.record_batch({k: pa.array(v[start:start + (1 << 17)]) for k, v in whole.items()})
 
@@ -203,11 +205,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("*", F.min("class_key").over(column).alias("low"), F.max("class_key").over(column).alias("high"),
                 F.max(F.struct("place", "class_key")).over(column).alias("hub"))
         .where("low < high").selectExpr(
-            "gram", "class_key", "(place >> 28) & 268435455 as size", "place & 268435455 as at",
-            "hub.class_key as hub", "(hub.place >> 28) & 268435455 as hub_size", "hub.place & 268435455 as hub_at")
+            "gram", "class_key", f"place & {PLACES} as size", f"{PLACES} - (place >> 28 & {PLACES}) as at",
+            "hub.class_key as hub", f"hub.place & {PLACES} as hub_size")
         .checkpoint())
 
-    tested = postings.where("class_key <> hub and " + _may_reach(percent, "size", "at", "hub_size", "hub_at")).select(
+    tested = postings.where("class_key <> hub and " + _may_reach(percent, "size", "0", "hub_size", "0")).select(
         F.least("class_key", "hub").alias("a"), F.greatest("class_key", "hub").alias("b")).distinct().checkpoint()
     first = _links(texts, tested, width, percent)
     joined = connected_components(first)
