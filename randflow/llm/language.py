@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from randflow.llm.examples import collect_examples, only_chunk
 from randflow.llm.ngrams import NgramSpace, inverse_frequencies, tf_idf
 
 UNDETERMINED = "und"
-EXAMPLES = 4000           # labelled documents used for training, the same in every run
+EXAMPLES = 4000           # labelled documents used for training, about so many and the same in every run
 SPACE = NgramSpace(bits=13, longest=3, lower=True)
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -107,11 +108,11 @@ def identify_languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     """
     spark = docs.sparkSession
     idf = inverse_frequencies(docs.select(F.col(text_col).alias("text")), SPACE)
-    examples = (docs.where(learn & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-                .select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("place"))
-                .orderBy("place", "text").limit(EXAMPLES).toArrow())
+    examples = collect_examples(
+        docs.where(learn & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+            F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("place")), EXAMPLES)
     model = spark.sparkContext.broadcast(fit_language_model(
-        examples.column("text").combine_chunks(), examples.column("lang").to_pylist(), idf))
+        only_chunk(examples.column("text")), examples.column("lang").to_pylist(), idf))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from randflow.llm.examples import labelled_examples, only_chunk
 from randflow.llm.ngrams import NgramSpace, inverse_frequencies, tf_idf
+from randflow.session import shared_dir
 
 EXAMPLES = 4000           # labelled documents, the same in every run; their vectors are broadcast
 DIMENSIONS = 64
@@ -76,16 +78,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
     get their own rows; an empty table gives none.
     """
     spark = docs.sparkSession
+    shared_dir(spark)
     idf = inverse_frequencies(docs.select(F.col(text_col).alias("text")), SPACE)
-    known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")).where("_id is not null and _label is not null")
-    # Which examples count is settled before any text moves.
-    chosen = known.withColumn("place", F.xxhash64("_id")).join(
-        docs.where(learn).select(F.col(id_col).alias("_id")).distinct(), "_id", "left_semi").dropDuplicates(["_id"]).orderBy(
-        "place", "_id").limit(EXAMPLES)
-    examples = docs.where(learn).select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(
-        F.broadcast(chosen), "_id").select("text", "_label", "place").orderBy("place", "text").limit(EXAMPLES).toArrow()
-    model = spark.sparkContext.broadcast(fit_votes(
-        examples.column("text").combine_chunks(), examples.column("_label").to_numpy(), idf))
+    examples = labelled_examples(docs, labels, learn, id_col, text_col, label_col, EXAMPLES, each=False)
+    model = spark.sparkContext.broadcast(fit_votes(only_chunk(examples.column("text")), examples.column("label").to_numpy(), idf))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

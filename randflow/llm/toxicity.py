@@ -17,14 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from randflow.llm.examples import labelled_examples, only_chunk
 from randflow.llm.text_arrays import find_words, text_chunks, word_hashes
+from randflow.session import shared_dir
 
 WINDOW, STRIDE = 32, 16
 HIDDEN = 8
 PREFIXES = (3, 4, 5, 6, 8)       # bytes of the character inputs
 INPUTS = 1 + len(PREFIXES)
 SLOTS = 1 << 18
-EXAMPLES = 6000                  # labelled documents of each class, the same in every run
+EXAMPLES = 2500                  # labelled documents of each class, the same in every run
 FOLDS = 4
 SHRINK = 3.0
 THRESHOLD = 0.7                  # score from which a document counts as toxic
@@ -259,18 +261,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_col: st
     Repeated rows and null ids get their own rows; an empty table gives none.
     """
     spark = docs.sparkSession
-    known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")).where(
-        "_id is not null and _label in (0, 1)")
-    own = docs.where(learn & F.col(text_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-    # Which examples count is settled before any text moves.
-    candidates = known.join(own.select("_id").distinct(), "_id", "left_semi").dropDuplicates(["_id"]).withColumn(
-        "place", F.xxhash64("_id"))
-    chosen = candidates.where("_label = 1").orderBy("place", "_id").limit(EXAMPLES).union(
-        candidates.where("_label = 0").orderBy("place", "_id").limit(EXAMPLES))
-    examples = own.join(F.broadcast(chosen), "_id").select("text", "_label", "place").orderBy("place", "text").limit(
-        2 * EXAMPLES).toArrow()
-    model = spark.sparkContext.broadcast(fit_toxicity(examples.column("text").combine_chunks(),
-                                                      examples.column("_label").to_numpy().astype(np.int64)))
+    shared_dir(spark)
+    examples = labelled_examples(docs, labels, learn, id_col, text_col, label_col, EXAMPLES, each=True)
+    model = spark.sparkContext.broadcast(fit_toxicity(only_chunk(examples.column("text")),
+                                                      examples.column("label").to_numpy().astype(np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
