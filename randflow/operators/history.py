@@ -15,6 +15,11 @@ from randflow.functions.columns import ts_lit
 from randflow.schemas import HISTORY_COLUMNS
 
 
+def store_history(rows: DataFrame, path: str) -> None:
+    """Append history rows to a history table, each under a new unique ``audit_id``."""
+    rows.select(F.uuid().alias("audit_id"), "*").write.mode("append").parquet(path)
+
+
 def history_rows(changes: DataFrame, table: str, change_type, when: dt.datetime, user: str,
                  extra: tuple[str, ...] = ()) -> DataFrame:
     """History rows of ``table`` for a change set.

@@ -38,17 +38,14 @@ def assign_ids(df: DataFrame, id_col: str, order_cols: Sequence[str], start_afte
         "_pos", F.monotonically_increasing_id()).checkpoint()
     part_of = F.shiftright(F.col("_pos"), 33)
     counts = sorted((r[0], r[1]) for r in ranged.groupBy(part_of.alias("_part")).count().collect())
-    offsets, running = {}, int(start_after)
-    for pid, n in counts:
-        offsets[pid] = running
+    offsets, running = [], int(start_after)
+    for part, n in counts:
+        offsets.append((part, running))
         running += n
-    offset_map = F.create_map(*[F.lit(x) for pair in offsets.items() for x in pair]) if offsets else None
-    if offset_map is None:
-        return ranged.withColumn(id_col, F.lit(None).cast("bigint")).drop("_pos")
-    pid = F.shiftright(F.col("_pos"), 33)
-    index = F.col("_pos") - F.shiftleft(pid, 33)
-    return ranged.withColumn(id_col, (F.element_at(offset_map, pid.cast("int")) + index + 1).cast("bigint")
-                             ).drop("_pos")
+    table = spark.createDataFrame(offsets, "_part long, _offset long")
+    index = F.col("_pos") - F.shiftleft(F.col("_part"), 33)
+    return ranged.withColumn("_part", part_of).join(F.broadcast(table), "_part").withColumn(
+        id_col, F.col("_offset") + index + 1).drop("_pos", "_part", "_offset")
 
 
 def max_id(df: DataFrame, id_col: str) -> int:

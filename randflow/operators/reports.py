@@ -101,7 +101,7 @@ def overdue_invoices(invoices: DataFrame, as_of: dt.date) -> DataFrame:
 
 def debt_ageing(invoices: DataFrame, as_of: dt.date) -> DataFrame:
     """Outstanding balances by days past due; all five buckets always present."""
-    outstanding = invoices.where((F.col("status") != "PAID") & (F.col("total_amount_due") > 0))
+    outstanding = invoices.where(~F.col("status").eqNullSafe("PAID") & (F.col("total_amount_due") > 0))
     days = F.datediff(date_lit(as_of), F.col("due_date"))
     bucket = None
     for name, low, high in AGEING_BUCKETS:

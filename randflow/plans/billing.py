@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from randflow.functions.columns import date_lit, ts_lit
 from randflow.operators import billing as bl
-from randflow.operators.history import history_rows
+from randflow.operators.history import history_rows, store_history
 from randflow.operators.keys import assign_ids, max_id
 from randflow.operators.notifications import billing_alerts
 from randflow.schemas import INVOICE_COLUMNS, NOTIFICATION_COLUMNS
@@ -123,6 +123,6 @@ def run_monthly_bills(spark: SparkSession, tables: TableSet, out_dir: str,
     notes = billing_alerts(written, settings.bill_time, keep=("invoice_id",)).withColumn(
         "notification_id", (F.col("invoice_id") - F.lit(stored_max)).cast("bigint"))
     notes.select(*NOTIFICATION_COLUMNS).write.mode("append").parquet(f"{out_dir}/notification")
-    run.history.write.mode("append").parquet(f"{out_dir}/invoice_hist")
+    store_history(run.history, f"{out_dir}/invoice_hist")
     run.errors.write.mode("append").parquet(f"{out_dir}/log_errors")
     return run

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from randflow.operators import billing as bl
-from randflow.operators.keys import assign_ids
-from randflow.plans.billing import plan_bill_run, rated_subscribers, run_monthly_bills
+from randflow.operators.keys import assign_ids, max_id
+from randflow.plans.billing import exception_errors, plan_bill_run, rated_subscribers, run_monthly_bills
 from randflow.session import new_work_dir
 from randflow.settings import RunSettings
 from randflow.sources.tables import TableSet
@@ -48,12 +48,12 @@ def rate_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invoice_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """June 2025 invoices for every billable subscriber of any status, ids from 1."""
+    """June 2025 invoices for every billable subscriber of any status, with new ids."""
     tables = TableSet(spark, tables_dir)
     _, rated = rated_subscribers(tables, SETTINGS, active_only=False)
     drafts = bl.invoices_for(rated, SETTINGS.period_start, SETTINGS.period_end,
                              SETTINGS.bill_time, SETTINGS.bill_user)
-    return assign_ids(drafts, "invoice_id", ["subscriber_id"]).select(
+    return assign_ids(drafts, "invoice_id", ["subscriber_id"], max_id(tables.invoice, "invoice_id")).select(
         "invoice_id", "subscriber_id", "billing_period_start", "billing_period_end",
         "total_amount_due", "generated_date", "due_date", "status", "created_by")
 
@@ -61,7 +61,9 @@ def invoice_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 def billing_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ACTIVE subscribers the June 2025 run cannot bill, with the reason."""
     inputs, _ = rated_subscribers(TableSet(spark, tables_dir), SETTINGS)
-    return bl.exceptions(inputs)
+    found = bl.exceptions(inputs)
+    exception_errors(found, SETTINGS.bill_time).write.parquet(f"{new_work_dir(spark, 'billing-exceptions')}/log_errors")
+    return found
 
 
 def monthly_bill_run(spark: SparkSession, tables_dir: str) -> DataFrame:

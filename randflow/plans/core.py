@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from randflow.functions.columns import ts_lit
 from randflow.operators import merge as mg
-from randflow.operators.history import history_rows
+from randflow.operators.history import history_rows, store_history
 from randflow.settings import RunSettings
 from randflow.sources.storage import append_cdrs_by_month
 from randflow.sources.tables import TableSet
@@ -81,7 +81,7 @@ def merge_all(spark: SparkSession, core: TableSet, staging: dict[str, DataFrame]
         "call_detail_record": history_rows(inserts, "call_detail_record", "INSERT", run, user),
     }
     for table, rows in history.items():
-        rows.write.mode("append").parquet(f"{out_dir}/{table}_hist")
+        store_history(rows, f"{out_dir}/{table}_hist")
 
     outcomes = {"subscriber": (subs.failed, subs.changes), "tariff_plan": (tariffs.failed, tariffs.changes),
                 "subscriber_plan": (plans.failed, plans.changes), "cdr": (cdr_failed, inserts)}

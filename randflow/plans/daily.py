@@ -5,7 +5,8 @@ and no error. Files loaded with no rejects get a ledger row, so a rerun skips
 them; files with rejects stay eligible. Rerunning from the state a run wrote
 (its core snapshots and ledger) reaches the same core: upserts rewrite the
 same values and stored CDRs are not inserted again, except rows with a NULL
-type or end, which never match stored usage.
+type or end, which never match stored usage. The staged rows of a table whose
+merge failed are carried into the next load, even if their file is archived.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from randflow.functions.columns import ts_lit
 from randflow.plans.core import CoreRun, merge_all
-from randflow.plans.staging import LOAD_ORDER, empty_staging, load_staging
+from randflow.plans.staging import LOAD_ORDER, STAGING_TABLES, empty_staging, load_staging
 from randflow.session import require_new_folder
 from randflow.schemas import CDR_COLUMNS, SUBSCRIBER_COLUMNS, SUBSCRIBER_PLAN_COLUMNS, TARIFF_COLUMNS
 from randflow.settings import RunSettings
@@ -49,7 +50,14 @@ def run_daily_load(spark: SparkSession, tables: TableSet, out_dir: str,
             .where(F.col("source_file_name").isin(*names.values())).collect()}
     skip = frozenset(feed for feed, name in names.items() if name in done)
     staged = load_staging(spark, tables, out_dir, settings, truncate=True, skip=skip)
-    core = merge_all(spark, tables, {feed: staged.staging[feed] for feed in LOAD_ORDER}, out_dir, settings)
+    staging = {}
+    for feed in LOAD_ORDER:
+        rows, waiting = staged.staging[feed], STAGING_TABLES[feed]
+        staging[feed] = rows.unionByName(tables.table(waiting).select(*rows.columns)) if tables.holds(waiting) else rows
+    core = merge_all(spark, tables, staging, out_dir, settings)
+    for feed in LOAD_ORDER:
+        left = staging[feed] if feed in core.failed else staging[feed].where(F.lit(False))
+        left.write.parquet(f"{out_dir}/waiting/{STAGING_TABLES[feed]}")
     if not core.failed:
         empty_staging(spark, out_dir)
     files = spark.createDataFrame([(names[f], LOADER_LABELS[f], f not in skip) for f in LOAD_ORDER],
@@ -75,5 +83,6 @@ def run_daily_load(spark: SparkSession, tables: TableSet, out_dir: str,
         call_detail_record=tables.call_detail_record.select(*CDR_COLUMNS).unionByName(
             added.withColumn("call_duration_sec", F.col("call_duration_sec").cast("decimal(5,0)"))),
         file_archive_log=spark.read.parquet(f"{out_dir}/file_archive_log"),
+        **{table: spark.read.parquet(f"{out_dir}/waiting/{table}") for table in STAGING_TABLES.values()},
     )
     return DailyRun(result, core, next_tables)

@@ -284,7 +284,7 @@ o AS (
   SELECT CASE WHEN d <= 0 THEN 'not_due' WHEN d <= 30 THEN '1_30' WHEN d <= 60 THEN '31_60'
               WHEN d <= 90 THEN '61_90' ELSE 'over_90' END AS bucket, total_amount_due
   FROM (SELECT DATE '2025-07-01' - due_date AS d, total_amount_due FROM invoice
-        WHERE status <> 'PAID' AND total_amount_due > 0))
+        WHERE status IS DISTINCT FROM 'PAID' AND total_amount_due > 0))
 SELECT b.bucket, CAST(COUNT(o.bucket) AS BIGINT) AS invoices,
        CAST(COALESCE(SUM(o.total_amount_due), 0) AS DECIMAL(22,2)) AS amount
 FROM b LEFT JOIN o ON o.bucket = b.bucket GROUP BY b.bucket, b.ord
@@ -947,7 +947,8 @@ SELECT source, source_key, subscriber_id IN (SELECT subscriber_id FROM subscribe
 
 JUNE_INVOICES_ALL_STATUSES = f"""
 WITH {_INPUTS.strip()}
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY subscriber_id NULLS FIRST) AS BIGINT) AS invoice_id, subscriber_id,
+SELECT CAST((SELECT COALESCE(MAX(invoice_id), 0) FROM invoice) + ROW_NUMBER() OVER (ORDER BY subscriber_id NULLS FIRST)
+            AS BIGINT) AS invoice_id, subscriber_id,
        DATE '2025-06-01' AS billing_period_start, DATE '2025-06-30' AS billing_period_end,
        amount AS total_amount_due, TIMESTAMP '2025-07-01 02:00:00' AS generated_date,
        DATE '2025-07-14' AS due_date, 'UNPAID' AS status, 'SYSTEM' AS created_by

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from randflow.functions.columns import is_valid_msisdn, whole_number
 from randflow.operators.quality import plan_name_clashes, repeated_keys
-from randflow.plans.staging import LOAD_ORDER, import_summaries, quarantine, stage_feeds
+from randflow.plans.staging import LOAD_ORDER, StagingAborted, import_summaries, quarantine, stage_feeds
 from randflow.schemas import (CALL_TYPES, CDR_FEED, MAX_DURATION_SEC, SUBSCRIBER_FEED,
                               SUBSCRIBER_PLAN_FEED, TARIFF_FEED, FeedSpec)
 from randflow.settings import RunSettings
@@ -83,7 +83,10 @@ def stage_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_tariffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated tariff lines; a feed without any stops the job with -20002."""
     staged = stage_feeds(TableSet(spark, tables_dir))
+    if staged.scans["tariff_plan"].rows.isEmpty():
+        raise StagingAborted(-20002, "tariff plan file is empty")
     return staged.tariffs.select("plan_id", "staged_plan_id", "source_file_name", "line_no",
                                  "accepted", "error_code", "error_message")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from randflow.operators import merge as mg
 from randflow.operators.defaults import apply_defaults as fill
-from randflow.operators.history import history_rows
+from randflow.operators.history import history_rows, store_history
 from randflow.plans.core import merge_all
 from randflow.plans.daily import archived_cleanly, run_daily_load
 from randflow.plans.staging import (LOAD_ORDER, STAGING_TABLES, empty_staging, load_staging as stage_run,
@@ -20,6 +20,7 @@ from randflow.plans.staging import (LOAD_ORDER, STAGING_TABLES, empty_staging, l
 from randflow.schemas import CDR_FEED, SUBSCRIBER_FEED, SUBSCRIBER_PLAN_FEED, TARIFF_FEED
 from randflow.session import new_work_dir
 from randflow.settings import RunSettings
+from randflow.sources.storage import append_cdrs_by_month
 from randflow.sources.tables import TableSet
 
 SETTINGS = RunSettings()
@@ -43,7 +44,8 @@ def merge_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = TableSet(spark, tables_dir)
     staged = stage_feeds(tables)
     out = mg.settle(spark, mg.merge_subscribers(tables.subscriber, _accepted(staged, "subscriber"), RUN, USER),
-                    tables.subscriber, f"{new_work_dir(spark, 'merge-subscriber')}/subscriber")
+                    tables.subscriber, f"{(out_dir := new_work_dir(spark, 'merge-subscriber'))}/subscriber")
+    store_history(history_rows(out.changes, "subscriber", "change", RUN, USER), f"{out_dir}/subscriber_hist")
     return out.snapshot
 
 
@@ -63,7 +65,9 @@ def _plan_merge(spark: SparkSession, tables_dir: str) -> mg.MergeOutcome:
     subs, tariffs = _merged_parents(spark, tables, staged, out_dir)
     merge = mg.merge_subscriber_plans(tables.subscriber_plan, _accepted(staged, "subscriber_plan"),
                                       subs.snapshot, tariffs.snapshot, RUN, USER)
-    return mg.settle(spark, merge, tables.subscriber_plan, f"{out_dir}/subscriber_plan")
+    out = mg.settle(spark, merge, tables.subscriber_plan, f"{out_dir}/subscriber_plan")
+    store_history(history_rows(out.changes, "subscriber_plan", "change", RUN, USER), f"{out_dir}/subscriber_plan_hist")
+    return out
 
 
 def merge_subscriber_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,10 +79,14 @@ def _cdr_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = TableSet(spark, tables_dir)
     staged = stage_feeds(tables)
     merge = mg.merge_cdrs(tables.call_detail_record, _accepted(staged, "cdr"), RUN)
-    path = f"{new_work_dir(spark, 'merge-cdr')}/inserted"
-    merge.candidate.write.mode("overwrite").parquet(path)
-    inserted = spark.read.parquet(path)
-    return inserted.limit(0) if not merge.check(inserted).isEmpty() else inserted
+    out_dir = new_work_dir(spark, "merge-cdr")
+    merge.candidate.write.mode("overwrite").parquet(f"{out_dir}/inserted")
+    inserted = spark.read.parquet(f"{out_dir}/inserted")
+    if not merge.check(inserted).isEmpty():
+        return inserted.limit(0)
+    append_cdrs_by_month(inserted, f"{out_dir}/call_detail_record")
+    store_history(history_rows(inserted, "call_detail_record", "INSERT", RUN, USER), f"{out_dir}/call_detail_record_hist")
+    return inserted
 
 
 def merge_cdrs(spark: SparkSession, tables_dir: str) -> DataFrame:

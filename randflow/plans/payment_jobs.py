@@ -14,7 +14,7 @@ from randflow.operators.keys import assign_ids
 from randflow.operators.notifications import notification_errors, validate_notifications
 from randflow.plans.billing import plan_bill_run
 from randflow.plans.payments import accepted_payments, apply_payments, invoice_updates, plan_payments
-from randflow.schemas import NOTIFICATION_COLUMNS
+from randflow.schemas import INVOICE_COLUMNS, NOTIFICATION_COLUMNS
 from randflow.session import new_work_dir
 from randflow.settings import RunSettings
 from randflow.sources.tables import TableSet
@@ -37,8 +37,10 @@ def record_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def settle_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored invoice after the batch: balance, status, accepted payments."""
     tables = TableSet(spark, tables_dir)
-    settled = pm.settle_invoices(tables.invoice, _outcomes(tables))
-    return settled.select("invoice_id", "total_amount_due", "status", "accepted_payments")
+    run = plan_payments(tables.payment_request, tables.invoice, SETTINGS.load_time, SETTINGS.load_user)
+    path = f"{new_work_dir(spark, 'settle-invoices')}/invoice"
+    run.invoices.select(*INVOICE_COLUMNS, "accepted_payments").write.parquet(path)
+    return spark.read.parquet(path).select("invoice_id", "total_amount_due", "status", "accepted_payments")
 
 
 def payment_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:

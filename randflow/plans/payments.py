@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from randflow.functions.columns import ts_lit
 from randflow.operators import payments as pm
-from randflow.operators.history import history_rows
+from randflow.operators.history import history_rows, store_history
 from randflow.operators.keys import assign_ids
 from randflow.operators.notifications import payment_alerts
-from randflow.schemas import INVOICE_COLUMNS, PAYMENT_COLUMNS
+from randflow.schemas import INVOICE_COLUMNS, NOTIFICATION_COLUMNS, PAYMENT_COLUMNS
 from randflow.session import require_new_folder
 
 
@@ -83,7 +83,10 @@ def apply_payments(spark: SparkSession, requests: DataFrame, invoices: DataFrame
     run = plan_payments(requests, invoices, when, user, outcomes=outcomes)
     run.payments.select(*PAYMENT_COLUMNS).write.mode("append").parquet(f"{out_dir}/payment")
     run.invoices.select(*INVOICE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/invoice")
-    run.notifications.write.mode("append").parquet(f"{out_dir}/notification")
-    run.invoice_history.write.mode("append").parquet(f"{out_dir}/invoice_hist")
-    run.payment_history.write.mode("append").parquet(f"{out_dir}/payment_hist")
+    # One alert per payment, so alerts are numbered like the payments.
+    numbers = run.payments.select("payment_seq", F.col("payment_id").alias("notification_id"))
+    run.notifications.join(numbers, "payment_seq").select(*NOTIFICATION_COLUMNS).write.mode("append").parquet(
+        f"{out_dir}/notification")
+    store_history(run.invoice_history, f"{out_dir}/invoice_hist")
+    store_history(run.payment_history, f"{out_dir}/payment_hist")
     return run

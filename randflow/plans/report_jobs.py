@@ -165,9 +165,11 @@ def archive_billed_cdrs(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = new_work_dir(spark, "cdr-archive")
     append_cdrs_by_month(billed.select(*CDR_COLUMNS), f"{out_dir}/cdr_archive")
     append_cdrs_by_month(unbilled.select(*CDR_COLUMNS), f"{out_dir}/call_detail_record")
-    archived = spark.read.parquet(f"{out_dir}/cdr_archive").groupBy("call_month").agg(
+    # With a schema, a folder without usage reads as an empty table.
+    read = spark.read.schema("cdr_id long, call_month string")
+    archived = read.parquet(f"{out_dir}/cdr_archive").groupBy("call_month").agg(
         F.count(F.lit(1)).alias("archived_rows"))
-    kept = spark.read.parquet(f"{out_dir}/call_detail_record").groupBy("call_month").agg(
+    kept = read.parquet(f"{out_dir}/call_detail_record").groupBy("call_month").agg(
         F.count(F.lit(1)).alias("kept_rows"))
     return archived.join(kept, "call_month", "full_outer").select(
         "call_month", F.coalesce("archived_rows", F.lit(0)).alias("archived_rows"),

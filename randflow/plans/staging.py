@@ -149,8 +149,12 @@ def load_staging(spark: SparkSession, tables: TableSet, out_dir: str,
     and read back, so staging, error log and summary agree and the feed is
     scanned once. An empty tariff file stops the load with -20002 after its
     error row is written, and no FULL_LOAD row is added.
+
+    Feeds in ``skip`` were loaded before: their lines are not staged, counted
+    or quarantined again, but enrolments and CDRs are still checked against the
+    subscribers and tariffs among them.
     """
-    staged = stage_feeds(tables, settings.run_date, skip=skip)
+    staged = stage_feeds(tables, settings.run_date)
     stamp = settings.load_time
     written: dict[str, DataFrame] = {}
     summaries = []
@@ -169,11 +173,13 @@ def load_staging(spark: SparkSession, tables: TableSet, out_dir: str,
         if feed == "subscriber_plan":
             # Child feeds are checked against the parents as written, not recomputed.
             staged = stage_feeds(
-                tables, settings.run_date, skip=skip,
+                tables, settings.run_date,
                 known_msisdns=written["subscriber"].where(F.col("accepted")).select("msisdn"),
                 staged_plan_ids=written["tariff_plan"].where(F.col("accepted")).select("staged_plan_id"))
         tagged = _write(staged.tagged(feed), f"{out_dir}/tagged/{feed}", "overwrite")
         written[feed] = tagged
+        if feed in skip:
+            tagged = tagged.where(F.lit(False))
         accepted = tagged.where(F.col("accepted")).drop(
             "accepted", "error_code", "error_message", "raw_record").withColumn(
             "load_timestamp", ts_lit(stamp))
@@ -188,8 +194,10 @@ def load_staging(spark: SparkSession, tables: TableSet, out_dir: str,
     all_rows = per_file.unionByName(full_load_row(per_file, stamp))
     all_rows.write.mode("append").parquet(f"{out_dir}/import_log")
     malformed = None
-    for scan in staged.scans.values():
+    for scan in (staged.scans[feed] for feed in LOAD_ORDER if feed not in skip):
         malformed = scan.malformed if malformed is None else malformed.unionByName(scan.malformed)
+    if malformed is None:
+        malformed = staged.scans["cdr"].malformed.where(F.lit(False))
     return StagingRun(
         summaries=spark.read.parquet(f"{out_dir}/tmp_summary").unionByName(
             full_load_row(spark.read.parquet(f"{out_dir}/tmp_summary"), stamp)),

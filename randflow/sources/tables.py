@@ -31,6 +31,13 @@ class TableSet:
             return self._overrides[name]
         return self.spark.read.parquet(self.path(name))
 
+    def holds(self, name: str) -> bool:
+        """Whether the store has the table at all."""
+        if name in self._overrides:
+            return True
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def with_tables(self, **tables: DataFrame) -> "TableSet":
         """A copy in which the given names read from DataFrames instead."""
         return TableSet(self.spark, self.root, {**self._overrides, **tables})

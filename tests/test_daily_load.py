@@ -40,3 +40,36 @@ def test_cleanly_archived_files_are_skipped(spark, sf001, tmp_path):
     assert not files["cdr_data_20250701.csv"].loaded and files["cdr_data_20250701.csv"].accepted_rows == 0
     assert files["subscriber_data_20250701.csv"].loaded
     assert run.core.cdr_inserts.count() == 0
+
+
+def with_archived(tables: TableSet, name: str) -> TableSet:
+    ledger = tables.file_archive_log
+    return tables.with_tables(file_archive_log=ledger.unionByName(tables.spark.createDataFrame(
+        [(name, "DATA_IN", "DATA_ARCHIVE", None, None)], ledger.schema)))
+
+
+def test_usage_still_loads_when_the_subscriber_file_is_archived(spark, sf001, tmp_path):
+    tables = TableSet(spark, sf001)
+    whole = {r.source_file_name: r for r in run_daily_load(spark, tables, str(tmp_path / "whole")).files.collect()}
+    skipped = with_archived(tables, "subscriber_data_20250701.csv")
+    files = {r.source_file_name: r for r in run_daily_load(spark, skipped, str(tmp_path / "skipped")).files.collect()}
+    assert files["subscriber_data_20250701.csv"].accepted_rows == 0
+    for name in ("cdr_data_20250701.csv", "subscriber_plan_data_20250701.csv"):
+        assert files[name] == whole[name] and files[name].accepted_rows > 0
+
+
+def test_usage_of_a_failed_merge_waits_for_the_next_load(spark, sf001, tmp_path):
+    """A negative cost, made up for the test, fails the merge; once it is gone the usage arrives."""
+    tables = TableSet(spark, sf001)
+    good = tables.table("cdr_feed")
+    broken = good.where("source_file_name = 'cdr_data_20250701.csv'").withColumn(
+        "call_cost", F.lit("-1.00"))
+    failed = run_daily_load(spark, tables.with_tables(cdr_feed=broken), str(tmp_path / "failed"))
+    assert failed.core.failed == ["cdr"]
+    waiting = failed.next_tables.table("staging_cdr")
+    assert waiting.count() > 0
+    mended = with_archived(failed.next_tables, "cdr_data_20250701.csv").with_tables(
+        staging_cdr=waiting.withColumn("call_cost", F.abs("call_cost").cast(waiting.schema["call_cost"].dataType)))
+    following = run_daily_load(spark, mended, str(tmp_path / "following"))
+    assert not following.core.failed and following.core.cdr_inserts.count() > 0
+    assert following.next_tables.table("staging_cdr").count() == 0
