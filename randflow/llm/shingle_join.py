@@ -141,6 +141,18 @@ def _filter_bits(keys: DataFrame) -> np.ndarray:
     return bits
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """Sorted shingle hashes in 6 bytes each: enough to tell the shingles of two documents apart."""
+    return (grams >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(raw: pa.Buffer) -> np.ndarray:
+    packed = np.frombuffer(raw, np.uint8).reshape(-1, 6)
+    wide = np.zeros((len(packed), 8), np.uint8)
+    wide[:, :6] = packed
+    return wide.view(np.uint64).ravel()
+
+
 def _rows_of(batches: Iterator[pa.RecordBatch], width: int, wanted) -> Iterator[pa.RecordBatch]:
     """Whole matrix rows of the wanted classes, once a task."""
     seen: set[int] = set()
@@ -150,7 +162,7 @@ def _rows_of(batches: Iterator[pa.RecordBatch], width: int, wanted) -> Iterator[
             if len(grams) and bits[(key := _class_key(grams)) & (FILTER_BITS - 1)] and key not in seen:
                 seen.add(key)
                 yield pa.record_batch({"class_key": pa.array([key], pa.int64()),
-                                       "grams": pa.array([grams.tobytes()], pa.binary())})
+                                       "grams": pa.array([_packed(grams)], pa.binary())})
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -158,8 +170,7 @@ def _overlaps(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
     for batch in batches:
         keep = []
         for left, right in zip(batch.column("grams_a"), batch.column("grams_b"), strict=True):
-            one = np.frombuffer(left.as_buffer(), np.uint64)
-            two = np.frombuffer(right.as_buffer(), np.uint64)
+            one, two = _unpacked(left.as_buffer()), _unpacked(right.as_buffer())
             place = np.minimum(np.searchsorted(two, one), len(two) - 1)
             shared = int((two[place] == one).sum())
             keep.append(100 * shared >= percent * (len(one) + len(two) - shared))

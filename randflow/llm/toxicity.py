@@ -212,6 +212,7 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel | None:
     first = np.cumsum([0] + [len(t.slots) for t in parts])
     tokens = Tokens(np.concatenate([t.slots for t in parts]),
                     np.concatenate([[0], *[t.bounds[1:] + n for t, n in zip(parts, first, strict=False)]]))
+    del parts
     share, owner = float(labels.mean()), np.repeat(np.arange(len(labels)), np.diff(tokens.bounds))
     fold = np.arange(len(labels)) % FOLDS
     seen = np.zeros((2, FOLDS, INPUTS, SLOTS), np.float32)
@@ -226,7 +227,7 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel | None:
         rest = whole - seen[:, k]
         mine = np.flatnonzero(fold[owner] == k)
         inputs[mine] = gather(evidence(rest[1], rest[0], share), tokens.slots[mine])[:len(mine)]
-    strength = np.maximum(inputs, 0).sum(axis=1) ** 2
+    strength = sum(np.maximum(inputs[:, i], 0) for i in range(INPUTS)) ** 2
     sums = np.concatenate([[0], np.cumsum(strength, dtype=np.float64)])
     total = sums[starts + lengths] - sums[starts]
     order = np.lexsort((-total, own))
