@@ -183,7 +183,8 @@ def _links(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Data
     keys = pairs.select(F.explode(F.array("a", "b")).alias("class_key")).distinct()
     wanted = spark.sparkContext.broadcast(_filter_bits(keys))
     rows = texts.select("text").mapInArrow(lambda x: _rows_of(x, width, wanted), "class_key long, grams binary")
-    rows = rows.join(keys, "class_key", "left_semi").dropDuplicates(["class_key"]).checkpoint()
+    # Both sides of the join below read this one shuffle, already parted by class.
+    rows = rows.join(keys, "class_key", "left_semi").dropDuplicates(["class_key"])
     both = pairs.join(rows.toDF("a", "grams_a"), "a").join(rows.toDF("b", "grams_b"), "b")
     return both.mapInArrow(lambda x: _overlaps(x, percent), "a long, b long").checkpoint()
 
