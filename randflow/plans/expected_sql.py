@@ -1147,3 +1147,66 @@ SELECT m.source_file_name, m.loaded,
        m.loaded AND s.error_count = 0 AS archived
 FROM marked m LEFT JOIN summaries s ON s.source_file = m.source_file
 """
+
+USAGE_BY_BILLING_OUTCOME = """
+WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS r FROM call_detail_record),
+covering AS (
+  SELECT c.r,
+         bool_or(i.invoice_id IS NOT NULL AND c.call_start_time BETWEEN i.billing_period_start AND i.billing_period_end) AS covered,
+         bool_or(i.invoice_id IS NOT NULL AND c.call_start_time BETWEEN i.billing_period_start AND i.billing_period_end
+                 AND (c.created_at IS NULL OR i.generated_date IS NULL OR c.created_at <= i.generated_date)) AS billed,
+         bool_or(CAST(c.call_start_time AS DATE) = i.billing_period_end) AS last_day,
+         bool_or(s.msisdn IS NOT NULL) AS known
+  FROM numbered c
+  LEFT JOIN subscriber s ON s.msisdn = c.subscriber_msisdn
+  LEFT JOIN invoice i ON i.subscriber_id = s.subscriber_id
+  GROUP BY c.r)
+SELECT strftime(c.call_start_time, '%Y-%m') AS call_month,
+       CASE WHEN c.call_type IS NULL OR c.call_type NOT IN ('VOICE', 'SMS', 'DATA')
+              OR (c.call_type <> 'SMS' AND c.call_duration_sec IS NULL) THEN 'UNPRICED'
+            WHEN NOT v.known THEN 'NO_SUBSCRIBER' WHEN v.billed THEN 'BILLED' WHEN v.covered THEN 'LATE'
+            WHEN v.last_day THEN 'PERIOD_END' ELSE 'NO_INVOICE' END AS outcome,
+       CAST(COUNT(*) AS BIGINT) AS cdrs,
+       CAST(COALESCE(SUM(c.call_duration_sec) FILTER (c.call_type = 'VOICE'), 0) AS BIGINT) AS voice_secs,
+       CAST(COALESCE(SUM(c.call_duration_sec) FILTER (c.call_type = 'DATA'), 0) AS BIGINT) AS data_mb,
+       CAST(COUNT(*) FILTER (c.call_type = 'SMS') AS BIGINT) AS sms_count
+FROM numbered c JOIN covering v ON v.r = c.r GROUP BY 1, 2
+"""
+
+STATEMENT_LINES = f"""
+WITH {_PAYMENT_FOLD.strip()},
+lines AS (
+  SELECT subscriber_id, 'INVOICE' AS line_type, invoice_id AS source_id, generated_date AS line_time,
+         CAST(total_amount_due AS DECIMAL(12,2)) AS amount FROM invoice
+  UNION ALL
+  SELECT i.subscriber_id, 'PAYMENT', o.payment_seq, o.payment_date, CAST(-o.payment_amount AS DECIMAL(12,2))
+  FROM outcomes o JOIN invoice i ON i.invoice_id = o.invoice_id WHERE o.outcome = 'ACCEPTED')
+SELECT *, CAST(SUM(amount) OVER (PARTITION BY subscriber_id ORDER BY line_time NULLS FIRST, line_type, source_id, amount
+                                 ROWS UNBOUNDED PRECEDING) AS DECIMAL(22,2)) AS running_balance
+FROM lines
+"""
+
+STREAM_FILE_LAG = """
+WITH files AS (
+  SELECT file_name, MIN(event_time) FILTER (event = 'ARRIVED') AS arrived_at,
+         MIN(event_time) FILTER (event = 'COMMITTED') AS committed_at,
+         COUNT(DISTINCT batch_id) FILTER (event = 'FAILED') AS failed_batches
+  FROM cdr_stream_log GROUP BY 1)
+SELECT *, GREATEST(0, CAST(FLOOR((epoch_us(COALESCE(committed_at, (SELECT MAX(event_time) FROM cdr_stream_log)))
+                                  - epoch_us(arrived_at)) / 1000000) AS BIGINT)) AS lag_seconds
+FROM files WHERE arrived_at IS NOT NULL
+"""
+
+FILE_USAGE_SEEN_BEFORE = f"""
+WITH lines AS ({SCANNED_CDR_LINES.strip()})
+SELECT l.source_file_name, COUNT(*) AS usage_lines,
+       COUNT(*) FILTER (
+         EXISTS (SELECT 1 FROM call_detail_record c WHERE c.subscriber_msisdn IS NOT DISTINCT FROM l.subscriber_msisdn
+                 AND c.call_type IS NOT DISTINCT FROM l.call_type AND c.call_start_time IS NOT DISTINCT FROM l.call_start_time
+                 AND c.call_end_time IS NOT DISTINCT FROM l.call_end_time)
+         OR EXISTS (SELECT 1 FROM lines e WHERE e.source_file_name < l.source_file_name
+                    AND e.subscriber_msisdn IS NOT DISTINCT FROM l.subscriber_msisdn
+                    AND e.call_type IS NOT DISTINCT FROM l.call_type AND e.call_start_time IS NOT DISTINCT FROM l.call_start_time
+                    AND e.call_end_time IS NOT DISTINCT FROM l.call_end_time)) AS repeated_lines
+FROM lines l GROUP BY 1
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from randflow.operators import accounts
 from randflow.operators import payments as pm
 from randflow.operators.keys import assign_ids
 from randflow.operators.notifications import notification_errors, validate_notifications
@@ -101,6 +102,12 @@ def invoice_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("original_balance") == F.col("total_amount_due") + F.col("accepted_total")).alias("holds"))
 
 
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subscriber's invoices and accepted payments in time order, with the running balance."""
+    tables = TableSet(spark, tables_dir)
+    return accounts.account_statements(tables.invoice, accepted_payments(_outcomes(tables), tables.invoice))
+
+
 def append_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the run's billing and payment alerts, routing invalid ones to the error log."""
     tables = TableSet(spark, tables_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from randflow.operators import accounts
 from randflow.operators import lifecycle as lc
 from randflow.operators import reports as rp
 from randflow.operators.history import history_rows
@@ -54,6 +55,12 @@ def debt_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.debt_ageing(TableSet(spark, tables_dir).invoice, SETTINGS.as_of)
 
 
+def billing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored usage by month: charged by an invoice, or the reason why none charged it."""
+    tables = TableSet(spark, tables_dir)
+    return accounts.billing_coverage(tables.call_detail_record, tables.subscriber, tables.invoice)
+
+
 def late_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored usage that arrived after the invoice covering it was issued."""
     tables = TableSet(spark, tables_dir)

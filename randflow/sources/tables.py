@@ -31,6 +31,11 @@ class TableSet:
             return self._overrides[name]
         return self.spark.read.parquet(self.path(name))
 
+    def stream(self, name: str, schema: str) -> DataFrame:
+        """The table's files as a stream, each read once."""
+        # Written as a pattern: the file source takes any plain path for a folder.
+        return self.spark.readStream.schema(schema).parquet(f"{self.root}/{{{name}}}.parquet")
+
     def holds(self, name: str) -> bool:
         """Whether the store has the table at all."""
         if name in self._overrides:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["tariff_plan", "tariff_feed", "file_archive_log", "subscriber", "subscriber_feed",
           "subscriber_plan", "subscriber_plan_feed", "call_detail_record", "cdr_feed", "invoice",
-          "payment_request"]
+          "payment_request", "cdr_stream_log"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from randflow.plans import billing_jobs, feed_jobs, load_jobs, payment_jobs, report_jobs
+from randflow.plans import billing_jobs, feed_jobs, load_jobs, payment_jobs, report_jobs, stream_jobs
 from randflow.plans import expected_sql as sql
 from tests.helpers import assert_same_rows
 
@@ -71,6 +71,10 @@ CASES = {
     "cdr insert history": (load_jobs.cdr_history, sql.CDR_INSERT_HISTORY),
     "invoice changes": (payment_jobs.invoice_history, sql.INVOICE_CHANGES),
     "key conflicts": (feed_jobs.check_unique_keys, sql.KEY_CONFLICTS),
+    "billing coverage": (report_jobs.billing_coverage, sql.USAGE_BY_BILLING_OUTCOME),
+    "account statements": (payment_jobs.account_statements, sql.STATEMENT_LINES),
+    "stream lag": (stream_jobs.cdr_stream_lag, sql.STREAM_FILE_LAG),
+    "usage seen before": (stream_jobs.streaming_duplicate_usage, sql.FILE_USAGE_SEEN_BEFORE),
     "daily file outcomes": (load_jobs.daily_load, sql.DAILY_FILE_OUTCOMES),
 }
 
