@@ -64,7 +64,8 @@ def main(argv: list[str] | None = None) -> int:
         run.period_invoices.groupBy("is_new", "status").count().show()
     else:
         run = apply_payments(spark, tables.payment_request, tables.invoice, args.out, settings.load_time,
-                             settings.load_user)
+                             settings.load_user, tables.last_id("payment", "payment_id"),
+                             tables.last_id("notification", "notification_id"))
         run.outcomes.groupBy("outcome").count().show()
     return 0
 

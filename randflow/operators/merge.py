@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from randflow.functions.columns import ts_lit
 from randflow.operators.keys import assign_ids, max_id
-from randflow.sources.tables import month_span
 from randflow.schemas import (CDR_COLUMNS, CORE_STATUSES, SUBSCRIBER_COLUMNS,
                               SUBSCRIBER_PLAN_COLUMNS, TARIFF_COLUMNS)
 
@@ -202,14 +201,18 @@ def new_cdrs(core: DataFrame, staged: DataFrame) -> DataFrame:
 
     A NULL type or end never matches, so such rows are new on every replay.
     Only core rows inside the batch's start-time range are read; a store
-    partitioned by ``call_month`` is pruned to the months of that range.
+    partitioned by ``call_month`` is pruned to the months the batch holds, so
+    one very late CDR adds one month.
     """
-    bounds = staged.agg(F.min("call_start_time"), F.max("call_start_time")).first()
-    if bounds[0] is None:
+    months = staged.where("call_start_time is not null").groupBy(
+        F.date_format("call_start_time", "yyyy-MM").alias("month")).agg(
+        F.min("call_start_time").alias("first"), F.max("call_start_time").alias("last")).collect()
+    if not months:
         return staged.limit(0)
-    window = core.where(F.col("call_start_time").between(ts_lit(bounds[0]), ts_lit(bounds[1])))
+    window = core.where(F.col("call_start_time").between(
+        ts_lit(min(m["first"] for m in months)), ts_lit(max(m["last"] for m in months))))
     if "call_month" in core.columns:
-        window = window.where(F.col("call_month").isin(month_span(bounds[0].date(), bounds[1].date())))
+        window = window.where(F.col("call_month").isin([m["month"] for m in months]))
     stored = window.select(*[F.col(c).alias(f"_c_{c}") for c in CDR_MATCH])
     cond = [F.col(c) == F.col(f"_c_{c}") for c in CDR_MATCH]
     return staged.join(stored, cond, "left_anti")

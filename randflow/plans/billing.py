@@ -119,9 +119,10 @@ def run_monthly_bills(spark: SparkSession, tables: TableSet, out_dir: str,
     run = finish_bill_run(tables, settings, written, draft.exceptions)
     tables.invoice.select(*INVOICE_COLUMNS).unionByName(written).write.mode("overwrite").parquet(
         f"{out_dir}/invoice")
-    # One alert per new invoice, so the new notification table numbers them like the invoices.
+    # One alert per new invoice, so alerts are numbered like the invoices, after the stored ones.
+    shift = tables.last_id("notification", "notification_id") - stored_max
     notes = billing_alerts(written, settings.bill_time, keep=("invoice_id",)).withColumn(
-        "notification_id", (F.col("invoice_id") - F.lit(stored_max)).cast("bigint"))
+        "notification_id", (F.col("invoice_id") + F.lit(shift)).cast("bigint"))
     notes.select(*NOTIFICATION_COLUMNS).write.mode("append").parquet(f"{out_dir}/notification")
     store_history(run.history, f"{out_dir}/invoice_hist")
     run.errors.write.mode("append").parquet(f"{out_dir}/log_errors")

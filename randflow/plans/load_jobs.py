@@ -213,7 +213,11 @@ def subscriber_and_load_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging row counts after a replacing load, an appending load and a clean core load."""
+    """Staging row counts after a replacing load, an appending load, and a core load.
+
+    The core load starts from staging replaced once more. It empties staging
+    only if every merge succeeded; else the rows stay for the next load.
+    """
     tables = TableSet(spark, tables_dir)
     out_dir = new_work_dir(spark, "refresh-staging")
 
@@ -229,21 +233,28 @@ def refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts("replace")
     stage_run(spark, tables, out_dir, SETTINGS, truncate=False)
     counts("append")
-    empty_staging(spark, out_dir)
-    counts("after_clean_core_load")
+    staged = stage_run(spark, tables, out_dir, SETTINGS, truncate=True)
+    if not merge_all(spark, tables, _staged_tables(staged), out_dir, SETTINGS).failed:
+        empty_staging(spark, out_dir)
+    counts("after_core_load")
     return spark.read.parquet(f"{out_dir}/staging_counts")
 
 
 def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted subscriber and CDR lines with the columns their writer omits filled in."""
-    tables = TableSet(spark, tables_dir)
-    staged = stage_feeds(tables, SETTINGS.run_date)
-    subs = fill(_accepted(staged, "subscriber").select("msisdn", "status", "source_file_name", "line_no"),
-                "subscriber", SETTINGS.load_time, USER)
-    cdrs = fill(_accepted(staged, "cdr").select(F.col("subscriber_msisdn").alias("msisdn"),
-                                                 "source_file_name", "line_no"),
-                "call_detail_record", SETTINGS.load_time, USER)
-    return subs.select("msisdn", "status", "created_at", "created_by", "source_file_name", "line_no").unionByName(
-        cdrs.select("msisdn", F.lit(None).cast("string").alias("status"), "created_at",
-                    F.lit(None).cast("string").alias("created_by"), "source_file_name", "line_no"))
-
+    """Rows of every accepted subscriber and CDR line, with the columns that their writer omits filled in.
+
+    A subscriber line gives a subscriber without a status and a notification
+    without status and time; a CDR line gives usage without a creation time.
+    """
+    staged = stage_feeds(TableSet(spark, tables_dir))
+    line = ["source_file_name", "line_no"]
+    subscribers = _accepted(staged, "subscriber").select("msisdn", *line)
+    usage = _accepted(staged, "cdr").select(F.col("subscriber_msisdn").alias("msisdn"), *line)
+
+    def filled(rows: DataFrame, table: str, written: str) -> DataFrame:
+        out = fill(rows, table, SETTINGS.load_time, USER)
+        return out.select(F.lit(table).alias("table_name"), "msisdn", *line, F.col(written).alias("written_at"), *[
+            F.col(c) if c in out.columns else F.lit(None).cast("string").alias(c) for c in ("status", "created_by")])
+
+    return filled(subscribers, "subscriber", "created_at").unionByName(
+        filled(subscribers, "notification", "sent_date")).unionByName(filled(usage, "call_detail_record", "created_at"))

@@ -31,7 +31,8 @@ def record_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the payment batch in order and store its outputs; one row per request."""
     tables = TableSet(spark, tables_dir)
     run = apply_payments(spark, tables.payment_request, tables.invoice, new_work_dir(spark, "payments"),
-                         SETTINGS.load_time, SETTINGS.load_user)
+                         SETTINGS.load_time, SETTINGS.load_user, tables.last_id("payment", "payment_id"),
+                         tables.last_id("notification", "notification_id"))
     return run.outcomes.select("payment_seq", "invoice_id", "outcome", "balance_after", "reference_number")
 
 

@@ -52,12 +52,15 @@ def payment_inserts(payments: DataFrame, when: dt.datetime, user: str) -> DataFr
 
 
 def plan_payments(requests: DataFrame, invoices: DataFrame, when: dt.datetime, user: str,
-                  outcomes: DataFrame | None = None) -> PaymentRun:
-    """All outputs of a payment batch, lazily; ``outcomes`` may be precomputed."""
+                  outcomes: DataFrame | None = None, last_payment_id: int = 0) -> PaymentRun:
+    """All outputs of a payment batch, lazily; ``outcomes`` may be precomputed.
+
+    New payments are numbered after ``last_payment_id``.
+    """
     if outcomes is None:
         outcomes = pm.record_payments(requests, invoices)
     accepted = accepted_payments(outcomes, invoices)
-    payments = assign_ids(accepted, "payment_id", ["payment_seq", "payment_date"]).select(
+    payments = assign_ids(accepted, "payment_id", ["payment_seq", "payment_date"], last_payment_id).select(
         *PAYMENT_COLUMNS[:-2], "payment_seq", "subscriber_id",
         ts_lit(when).alias("created_at"), F.lit(user).alias("created_by"))
     settled = pm.settle_invoices(invoices, outcomes)
@@ -74,17 +77,17 @@ def plan_payments(requests: DataFrame, invoices: DataFrame, when: dt.datetime, u
 
 
 def apply_payments(spark: SparkSession, requests: DataFrame, invoices: DataFrame, out_dir: str,
-                   when: dt.datetime, user: str) -> PaymentRun:
+                   when: dt.datetime, user: str, last_payment_id: int = 0, last_notification_id: int = 0) -> PaymentRun:
     """Apply a payment batch; write payment, invoice, notification and history tables under
-    ``out_dir``, a new folder."""
+    ``out_dir``, a new folder. New ids start after the last ones given."""
     require_new_folder(spark, out_dir)
     pm.record_payments(requests, invoices).write.mode("overwrite").parquet(f"{out_dir}/payment_outcome")
     outcomes = spark.read.parquet(f"{out_dir}/payment_outcome")
-    run = plan_payments(requests, invoices, when, user, outcomes=outcomes)
+    run = plan_payments(requests, invoices, when, user, outcomes=outcomes, last_payment_id=last_payment_id)
     run.payments.select(*PAYMENT_COLUMNS).write.mode("append").parquet(f"{out_dir}/payment")
     run.invoices.select(*INVOICE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/invoice")
     # One alert per payment, so alerts are numbered like the payments.
-    numbers = run.payments.select("payment_seq", F.col("payment_id").alias("notification_id"))
+    numbers = run.payments.select("payment_seq", (F.col("payment_id") + F.lit(last_notification_id - last_payment_id)).cast("bigint").alias("notification_id"))
     run.notifications.join(numbers, "payment_seq").select(*NOTIFICATION_COLUMNS).write.mode("append").parquet(
         f"{out_dir}/notification")
     store_history(run.invoice_history, f"{out_dir}/invoice_hist")

@@ -43,6 +43,10 @@ class TableSet:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
+    def last_id(self, name: str, id_col: str) -> int:
+        """The highest id of a table, 0 where the store has none."""
+        return int(self.table(name).agg(F.max(id_col)).first()[0] or 0) if self.holds(name) else 0
+
     def with_tables(self, **tables: DataFrame) -> "TableSet":
         """A copy in which the given names read from DataFrames instead."""
         return TableSet(self.spark, self.root, {**self._overrides, **tables})

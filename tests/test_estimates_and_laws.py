@@ -69,7 +69,16 @@ def test_staging_refresh_replaces_appends_and_empties(spark, sf001):
     counts = {(r.step, r.staging_table): r.rows for r in load_jobs.refresh_staging(spark, sf001).collect()}
     for table in ("staging_subscriber", "staging_tariff_plan", "staging_subscriber_plan", "staging_cdr"):
         assert counts[("append", table)] == 2 * counts[("replace", table)]
-        assert counts[("after_clean_core_load", table)] == 0
+    after = {counts[("after_core_load", t)] for t in ("staging_subscriber", "staging_tariff_plan", "staging_cdr")}
+    failed = load_jobs.load_core(spark, sf001).where("status <> 'SUCCESS'").count()
+    assert (after == {0}) == (failed == 0)
+
+
+def test_defaults_cover_each_writer(spark, sf001):
+    got = {(r.table_name, r.status, r.created_by) for r in load_jobs.apply_defaults(spark, sf001).select(
+        "table_name", "status", "created_by").distinct().collect()}
+    assert got == {("subscriber", "ACTIVE", load_jobs.USER), ("notification", "SENT", None),
+                   ("call_detail_record", None, None)}
 
 
 def test_defaults_fill_only_missing_columns(spark):

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from randflow.operators import lifecycle as lc
 from randflow.operators import merge as mg
+from randflow.sources.storage import with_call_month
 
 RUN = dt.datetime(2025, 7, 1, 6, 0, 0)
 SUBSCRIBER_SCHEMA = ("subscriber_id long, msisdn string, first_name string, last_name string, date_of_birth date, "
@@ -119,3 +120,18 @@ def test_cascades_leave_no_orphans(spark):
     gone = lc.delete_invoices(invoices, payments, spark.createDataFrame([(10,)], "invoice_id long"))
     assert [r.payment_id for r in gone.deleted["payment"].collect()] == [100]
     assert [r.invoice_id for r in gone.survivors["invoice"].collect()] == [11]
+
+
+def test_one_late_cdr_reads_one_more_month(spark, tmp_path):
+    # Made-up usage: one call a month for four years; the batch repeats this month's and one from three years ago.
+    times = [dt.datetime(2022 + m // 12, m % 12 + 1, 5) for m in range(48)]
+    schema = "subscriber_msisdn string, call_type string, call_start_time timestamp_ntz, call_end_time timestamp_ntz"
+    calls = spark.createDataFrame([("+27600000001", "VOICE", t, t) for t in times], schema)
+    with_call_month(calls).write.partitionBy("call_month").parquet(str(tmp_path / "store"))
+    store = spark.read.parquet(str(tmp_path / "store"))
+    late = [("+27600000001", "VOICE", times[-1], times[-1]), ("+27600000001", "SMS", times[11], times[11])]
+    fresh = mg.new_cdrs(store, spark.createDataFrame(late, schema))
+    assert [r.call_type for r in fresh.collect()] == ["SMS"]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters"):]
+    assert "2022-12" in filters and "2025-12" in filters and "2024-06" not in filters
