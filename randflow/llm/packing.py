@@ -10,6 +10,7 @@ only when whole sequences are asked for.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from randflow.session import shared_dir
 
@@ -26,31 +28,47 @@ WINDOW = 1024
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_level_encoder(definition: str) -> tiktoken.Encoding:
-    """An encoder from the JSON definition of a byte-level tokenizer.
+# A whitespace run from this length on goes to the definition's own library:
+# tiktoken steps back through such runs and fails near a million characters.
+# The check before the run starts a search only once a run.
+LONG_SPACE = re.compile(r"(?<!\s)\s{200000}")
 
-    It gives the same ids as the definition's own library, several times as
-    fast. Special tokens' strings in a text are ordinary text.
+
+class ByteLevelEncoder:
+    """Token ids by the JSON definition of a byte-level tokenizer, as its own library gives them.
+
+    Most texts are encoded by tiktoken, several times as fast. Texts that hold
+    a special token's string or a very long run of whitespace are not.
     """
-    # The definition writes each byte as a printable character: printable
-    # bytes as themselves, the others from U+0100 on.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    model = json.loads(definition)
-    special = {t["content"] for t in model["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def __init__(self, definition: str):
+        # The definition writes each byte as a printable character: printable
+        # bytes as themselves, the others from U+0100 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        model = json.loads(definition)
+        self.special = [t["content"] for t in model["added_tokens"]]
+        ranks = {bytes(byte_of[c] for c in token): rank for token, rank in model["model"]["vocab"].items()
+                 if token not in self.special}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.own = Tokenizer.from_str(definition)
+        self.highest_id = max([*ranks.values(), *(t["id"] for t in model["added_tokens"])])
+
+    def encode(self, text: str) -> list[int]:
+        if any(token in text for token in self.special) or LONG_SPACE.search(text):
+            return self.own.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = byte_level_encoder(definition.value)
-    kind = np.uint16 if max(encoder.n_vocab, end_id) <= 1 << 16 else np.uint32
+    encoder = ByteLevelEncoder(definition.value)
+    kind = np.uint16 if max(encoder.highest_id, end_id) < 1 << 16 else np.uint32
     part, before = TaskContext.get().partitionId(), 0
     for batch in batches:
         lengths, ids = [], []
         for text in batch.column("text"):
-            found = encoder.encode_ordinary(text.as_py() or "")
+            found = encoder.encode(text.as_py() or "")
             found.append(end_id)
             lengths.append(len(found))
             ids.append(np.array(found, kind).tobytes())
@@ -89,12 +107,13 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     """Cut all documents into pieces that fill sequences of ``window`` tokens.
 
     Each text's ids are followed by ``end_id``; a null or empty text is that id
-    alone. Returns one row per piece: the id, ``start`` (ids of the document
-    before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (the
-    piece's place there) and ``ids`` (little-endian unsigned 32-bit). Every
-    sequence but the last is full. Repeated rows and null ids are packed like
-    any others, and an empty table gives no pieces. ``tokenizer_json`` is the
-    content of a byte-level tokenizer's definition.
+    alone. A special token's string in a text becomes that token's id. Returns
+    one row per piece: the id, ``start`` (ids of the document before it),
+    ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (the piece's place
+    there) and ``ids`` (little-endian unsigned 32-bit). Every sequence but the
+    last is full. Repeated rows and null ids are packed like any others, and an
+    empty table gives no pieces. ``tokenizer_json`` is the content of a
+    byte-level tokenizer's definition.
     """
     spark = docs.sparkSession
     shared_dir(spark)

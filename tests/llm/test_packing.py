@@ -25,7 +25,6 @@ def definition() -> str:
 
 def test_pieces_hold_every_id_once_and_fill_the_windows(spark, definition):
     own = Tokenizer.from_str(definition)
-    own.encode_special_tokens = True
     expected = {i: [*own.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(TEXTS)}
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(TEXTS)], "doc_id long, text string, n int").repartition(4)
     packed = pack_documents(docs, definition, window=256).cache()
@@ -45,5 +44,17 @@ def test_pieces_hold_every_id_once_and_fill_the_windows(spark, definition):
     assert joined[:total * 4] == b"".join(r.ids for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)))
 
 
+def test_special_tokens_and_long_whitespace_get_the_library_s_ids(spark, definition):
+    own = Tokenizer.from_str(definition)
+    # Made up for this test.
+    texts = ["one<|endoftext|>two <|endoftext|>", "a" + " " * 1_100_000 + "b", "\n" * 1_100_000, " \t" * 90_000 + "c"]
+    rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), definition,
+                          window=1 << 22).collect()
+    for i, text in enumerate(texts):
+        ids = b"".join(r.ids for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start))
+        assert ids == np.array([*own.encode(text, add_special_tokens=False).ids, 0], "<u4").tobytes()
+    assert np.array(50256, "<u4").tobytes() in next(r.ids for r in rows if r.doc_id == 0)
+
+
 def test_empty_table(spark, definition):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), definition).collect() == []
