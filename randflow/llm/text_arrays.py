@@ -107,21 +107,39 @@ def find_words(chunk: TextChunk, separator: np.ndarray = _IS_SEPARATOR) -> Words
     return Words(starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, chunk.bounds))
 
 
-def word_hashes(chunk: TextChunk, words: Words, lengths: tuple[int, ...] = ()) -> np.ndarray | list[np.ndarray]:
-    """A 64-bit hash of each lower-cased word, equal wherever the word stands.
-
-    With ``lengths``, a list: the whole words' hashes, then those of their first
-    bytes, as many as each length says.
-    """
+def _prefix_sums(chunk: TextChunk) -> np.ndarray:
+    """Sums over all bytes before each place, from which any span's hash follows."""
     size = len(chunk.data)
     sums = np.zeros(size + 1, np.uint64)
     np.multiply(_BYTE_CODES[_LOWER[chunk.data]], _power_table(_MULTIPLIER, size)[:size], out=sums[1:])
-    np.cumsum(sums, out=sums)
-    before, scale = sums[words.starts], _power_table(_INVERSE, size + 1)[words.starts]
-    whole = mix((sums[words.ends] - before) * scale)
-    if not lengths:
-        return whole
-    return [whole, *(mix((sums[np.minimum(words.starts + n, words.ends)] - before) * scale + np.uint64(n)) for n in lengths)]
+    return np.cumsum(sums, out=sums)
+
+
+def _span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(sums))[starts])
+
+
+def word_hashes(chunk: TextChunk, words: Words) -> np.ndarray:
+    """A 64-bit hash of each lower-cased word, equal wherever the word stands."""
+    return _span_hashes(_prefix_sums(chunk), words.starts, words.ends)
+
+
+def ngram_hashes(chunk: TextChunk, words: Words, lengths: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, hashes of every word's n-grams of so many characters, and where each word's begin.
+
+    A word shorter than the length is one n-gram. The beginnings have one more
+    entry than there are words. Words must begin and end between characters.
+    """
+    sums = _prefix_sums(chunk)
+    chars = np.flatnonzero((chunk.data & 0xC0) != 0x80)
+    first = np.searchsorted(chars, words.starts)
+    sizes = np.searchsorted(chars, words.ends) - first
+    chars = np.append(chars, len(chunk.data))
+    for length in lengths:
+        counts = np.maximum(sizes - length, 0) + 1
+        begins = np.concatenate([[0], np.cumsum(counts)])
+        at = np.arange(begins[-1]) + np.repeat(first - begins[:-1], counts)
+        yield _span_hashes(sums, chars[at], chars[at + np.repeat(np.minimum(sizes, length), counts)]), begins
 
 
 def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[np.ndarray]:

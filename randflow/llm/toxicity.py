@@ -1,16 +1,18 @@
 """Toxicity scores from a bidirectional gated recurrent network, trained in numpy.
 
 Each word enters the network as a few numbers: how much the whole word, and how
-much its first characters, speak for a toxic document. The character inputs
-recognise inflected forms that training never saw. The network reads
+much the most telling of its character n-grams of each length, speak for a toxic
+document. The character inputs recognise inflected forms that training never
+saw, and terms inside a clause written without spaces. The network reads
 overlapping windows in both directions, pools them by attention, and a document
 is as toxic as its worst window.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from randflow.llm.examples import labelled_examples, only_chunk
-from randflow.llm.text_arrays import find_words, text_chunks, word_hashes
+from randflow.llm.text_arrays import TextChunk, find_words, ngram_hashes, text_chunks, word_hashes
 from randflow.session import shared_dir
 
 WINDOW, STRIDE = 32, 16
 HIDDEN = 8
-PREFIXES = (3, 4, 5, 6, 8)       # bytes of the character inputs
-INPUTS = 1 + len(PREFIXES)
+NGRAMS = (2, 3, 4, 5, 6)         # characters of the n-grams, one input for each length
+INPUTS = 1 + len(NGRAMS)
 SLOTS = 1 << 18
 EXAMPLES = 2500                  # labelled documents of each class, the same in every run
 FOLDS = 4
@@ -32,6 +34,8 @@ SHRINK = 3.0
 THRESHOLD = 0.7                  # score from which a document counts as toxic
 # ASCII characters other than letters and digits end a word.
 _BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+# So do punctuation and spaces beyond ASCII; there are none from U+20000 on.
+_ENDS_WORD = np.array([unicodedata.category(chr(c))[0] in "PZ" or chr(c).isspace() for c in range(0x20000)] + [False])
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -40,17 +44,44 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Tokens:
-    """Slots of the inputs of consecutive documents' words, and each document's range."""
+    """Slots of the words of consecutive documents and of their n-grams, and each document's range of words."""
 
-    slots: np.ndarray      # words by INPUTS
+    slots: np.ndarray
+    grams: list[tuple[np.ndarray, np.ndarray]]     # for each length: slots, and where each word's begin
     bounds: np.ndarray
 
+    def by_document(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each input, its slots and the document of each."""
+        docs = np.arange(len(self.bounds) - 1)
+        yield self.slots, np.repeat(docs, np.diff(self.bounds))
+        for slots, begins in self.grams:
+            yield slots, np.repeat(docs, np.diff(begins[self.bounds]))
+
+
+def _spaced(chunk: TextChunk) -> TextChunk:
+    """The chunk with spaces in place of the bytes of punctuation and spaces beyond ASCII."""
+    at = np.flatnonzero(chunk.data >= 0xC0)
+    size = 2 + (chunk.data[at] >= 0xE0) + (chunk.data[at] >= 0xF0)
+    point = chunk.data[at].astype(np.int64) & (0x7F >> size)
+    for place in range(1, 4):
+        more = size > place
+        point[more] = point[more] << 6 | chunk.data[at[more] + place] & 0x3F
+    ends = _ENDS_WORD[np.minimum(point, len(_ENDS_WORD) - 1)]
+    at, size, data = at[ends], size[ends], chunk.data.copy()
+    for place in range(4):
+        data[at[size > place] + place] = 32
+    return replace(chunk, data=data)
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(46)).astype(np.int32)
+
 
 def tokens_of(texts: pa.Array) -> Iterator[Tokens]:
-    for chunk in text_chunks(texts):
+    for chunk in map(_spaced, text_chunks(texts)):
         words = find_words(chunk, _BREAK)
-        hashes = word_hashes(chunk, words, PREFIXES)
-        yield Tokens(np.stack([(h >> np.uint64(46)).astype(np.int32) for h in hashes], axis=1), words.bounds)
+        yield Tokens(_slots(word_hashes(chunk, words)),
+                     [(_slots(hashes), begins) for hashes, begins in ngram_hashes(chunk, words, NGRAMS)], words.bounds)
 
 
 def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,10 +203,10 @@ class ToxicityModel:
     net: Network
     shift: float = 0.0
 
-    def worst(self, tokens: Tokens, table: np.ndarray | None = None) -> np.ndarray:
+    def worst(self, tokens: Tokens) -> np.ndarray:
         """Each document's highest window logit."""
         starts, lengths, owner = windows(tokens.bounds)
-        inputs = gather(self.table if table is None else table, tokens.slots)
+        inputs = gather(self.table, tokens)
         found = np.empty(len(starts), np.float32)
         for first in range(0, len(starts), 2048):
             part = slice(first, first + 2048)
@@ -187,11 +218,14 @@ class ToxicityModel:
         return sigmoid(np.concatenate([np.zeros(0), *worst]) - self.shift)
 
 
-def gather(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def gather(table: np.ndarray, tokens: Tokens) -> np.ndarray:
     """Inputs of all words, and zeros for the places after the last one."""
-    found = np.zeros((len(slots) + WINDOW, INPUTS), np.float32)
-    for i in range(INPUTS):
-        found[:len(slots), i] = table[i][slots[:, i]]
+    words = len(tokens.slots)
+    found = np.zeros((words + WINDOW, INPUTS), np.float32)
+    if words:
+        found[:words, 0] = table[0][tokens.slots]
+        for i, (slots, begins) in enumerate(tokens.grams, 1):
+            found[:words, i] = np.maximum.reduceat(table[i][slots], begins[:-1])
     return found
 
 
@@ -208,25 +242,31 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel | None:
     """
     if not 0 < labels.sum() < len(labels):
         return None
-    parts = list(tokens_of(texts))
-    first = np.cumsum([0] + [len(t.slots) for t in parts])
-    tokens = Tokens(np.concatenate([t.slots for t in parts]),
-                    np.concatenate([[0], *[t.bounds[1:] + n for t, n in zip(parts, first, strict=False)]]))
-    del parts
-    share, owner = float(labels.mean()), np.repeat(np.arange(len(labels)), np.diff(tokens.bounds))
-    fold = np.arange(len(labels)) % FOLDS
+    share, fold = float(labels.mean()), np.arange(len(labels)) % FOLDS
     seen = np.zeros((2, FOLDS, INPUTS, SLOTS), np.float32)
-    for i in range(INPUTS):
-        pairs = np.unique(owner.astype(np.int64) * SLOTS + tokens.slots[:, i])
-        doc, slot = pairs // SLOTS, pairs % SLOTS
-        np.add.at(seen, (labels[doc], fold[doc], i, slot), 1)
+    bounds = [np.zeros(1, np.int64)]
+    first = 0
+    for tokens in tokens_of(texts):
+        for i, (slots, owner) in enumerate(tokens.by_document()):
+            pairs = np.unique(owner * SLOTS + slots)
+            doc, slot = first + pairs // SLOTS, pairs % SLOTS
+            np.add.at(seen, (labels[doc], fold[doc], i, slot), 1)
+        first += len(tokens.bounds) - 1
+        bounds.append(tokens.bounds[1:] + bounds[-1][-1])
+    bounds = np.concatenate(bounds)
     whole = seen.sum(axis=1)
-    starts, lengths, own = windows(tokens.bounds)
-    inputs = np.zeros((len(tokens.slots) + WINDOW, INPUTS), np.float32)
-    for k in range(FOLDS):
-        rest = whole - seen[:, k]
-        mine = np.flatnonzero(fold[owner] == k)
-        inputs[mine] = gather(evidence(rest[1], rest[0], share), tokens.slots[mine])[:len(mine)]
+    starts, lengths, own = windows(bounds)
+    # The tables of all folds stand side by side, and each document reads its own.
+    rest = np.concatenate([evidence(*(whole - seen[:, k])[::-1], share) for k in range(FOLDS)], axis=1)
+    del seen
+    inputs = np.zeros((bounds[-1] + WINDOW, INPUTS), np.float32)
+    first = 0
+    for tokens in tokens_of(texts):
+        moved = [slots + SLOTS * fold[first + owner] for slots, owner in tokens.by_document()]
+        tokens = replace(tokens, slots=moved[0], grams=[(m, begins) for m, (_, begins) in zip(moved[1:], tokens.grams, strict=True)])
+        inputs[bounds[first]:bounds[first] + len(tokens.slots)] = gather(rest, tokens)[:len(tokens.slots)]
+        first += len(tokens.bounds) - 1
+    del rest
     strength = sum(np.maximum(inputs[:, i], 0) for i in range(INPUTS)) ** 2
     sums = np.concatenate([[0], np.cumsum(strength, dtype=np.float64)])
     total = sums[starts + lengths] - sums[starts]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from randflow.llm.language import identify_languages
 from randflow.llm.quality import score_quality
-from randflow.llm.toxicity import Network, in_windows, score_toxicity, sigmoid, tokens_of
+from randflow.llm.toxicity import THRESHOLD, Network, fit_toxicity, in_windows, score_toxicity, sigmoid, tokens_of
 
 ODD = [None, "", " \n ", "123 456", "x", "word " * 60_000]
 
@@ -56,6 +56,25 @@ def test_labels(docs, label, job, least):
     assert np.mean([(r.score >= least) == truth[r.doc_id] for r in known]) > 0.95
 
 
+def test_toxic_terms_inside_clauses_without_spaces():
+    # Random characters made up for the test; two of them in a row stand for an insult.
+    rng, rows = random.Random(2), []
+    for i in range(900):
+        clauses = ["".join(chr(rng.randrange(0x4E00, 0x4F00)) for _ in range(rng.randint(12, 20))) for _ in range(8)]
+        if i % 3 == 0:
+            at = rng.randrange(8)
+            clauses[at] = clauses[at][:9] + "\u9b31\u9b32" + clauses[at][9:]
+        rows.append("\u3002".join(clauses))
+    labels = (np.arange(900) % 3 == 0).astype(np.int64)
+    scores = fit_toxicity(pa.array(rows[:600]), labels[:600]).score(pa.array(rows[600:]))
+    assert np.mean((scores >= THRESHOLD) == labels[600:]) > 0.95
+
+
+def test_punctuation_beyond_ascii_ends_words():
+    plain, quoted = (next(tokens_of(pa.array([t]))) for t in ("a word 漢字 é", "\u00a1a\u2003\u201cword\u201d\u3002漢字\u3000é\U00010100"))
+    assert plain.slots.tolist() == quoted.slots.tolist()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, quality int, toxic int")
     some = spark.createDataFrame([(1, "ab cd")], "doc_id long, text string")
