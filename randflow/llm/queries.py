@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from randflow.llm import warc
+from randflow.llm.decontamination import find_benchmark_text
 from randflow.llm.language import identify_languages
 from randflow.llm.packing import pack_documents
+from randflow.llm.periodic_runs import collapse_runs
 from randflow.llm.quality import score_quality
 from randflow.llm.shingle_join import similar_groups
 from randflow.llm.source_mix import mix_sources
@@ -114,3 +116,27 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes."""
     return mix_sources(TableSet(spark, tables_dir).table("documents")).select(
         "doc.doc_id", "size", "source_size", "target", "taken")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document the number of runs, the longest one, and digests of all runs and of the collapsed text."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    # The longest run; ties go to the smallest start, then period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc.doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("run"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("run.start")).alias("start"), "run.length", (-F.col("run.period")).alias("period"),
+        F.floor(1000 * F.col("run.length") / -F.col("run.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats the benchmark, and which items."""
+    tables = TableSet(spark, tables_dir)
+    found = find_benchmark_text(tables.table("documents").select("doc_id", "text"), tables.table("benchmark"))
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, stretch: total + stretch["words"])
+    return found.select(
+        "doc.doc_id", F.col("words").alias("n_words"), hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))

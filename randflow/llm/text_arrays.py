@@ -16,7 +16,8 @@ import pyarrow as pa
 # A word is a run of bytes other than the space and the five ASCII controls
 # 0x09 to 0x0D. Only A to Z are lower-cased.
 SEPARATORS = b" \t\n\v\f\r"
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18
+PIECE_BYTES = 1 << 18     # hashed at once
 
 _IS_SEPARATOR = np.zeros(256, bool)
 _IS_SEPARATOR[list(SEPARATORS)] = True
@@ -107,11 +108,11 @@ def find_words(chunk: TextChunk, separator: np.ndarray = _IS_SEPARATOR) -> Words
     return Words(starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, chunk.bounds))
 
 
-def _prefix_sums(chunk: TextChunk) -> np.ndarray:
+def _prefix_sums(data: np.ndarray, lower: bool = True) -> np.ndarray:
     """Sums over all bytes before each place, from which any span's hash follows."""
-    size = len(chunk.data)
+    size = len(data)
     sums = np.zeros(size + 1, np.uint64)
-    np.multiply(_BYTE_CODES[_LOWER[chunk.data]], _power_table(_MULTIPLIER, size)[:size], out=sums[1:])
+    np.multiply(_BYTE_CODES[_LOWER[data] if lower else data], _power_table(_MULTIPLIER, size)[:size], out=sums[1:])
     return np.cumsum(sums, out=sums)
 
 
@@ -119,9 +120,19 @@ def _span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(sums))[starts])
 
 
-def word_hashes(chunk: TextChunk, words: Words) -> np.ndarray:
-    """A 64-bit hash of each lower-cased word, equal wherever the word stands."""
-    return _span_hashes(_prefix_sums(chunk), words.starts, words.ends)
+def word_hashes(chunk: TextChunk, words: Words, lower: bool = True) -> np.ndarray:
+    """A 64-bit hash of each word, lower-cased or as it stands, equal wherever the word stands.
+
+    Long texts are hashed piece by piece, so scratch memory does not grow with them.
+    """
+    found, first = np.empty(len(words.starts), np.uint64), 0
+    while first < len(found):
+        begin = words.starts[first]
+        last = max(first + 1, int(np.searchsorted(words.ends, begin + PIECE_BYTES, side="right")))
+        starts, ends = words.starts[first:last] - begin, words.ends[first:last] - begin
+        found[first:last] = _span_hashes(_prefix_sums(chunk.data[begin:begin + ends[-1]], lower), starts, ends)
+        first = last
+    return found
 
 
 def ngram_hashes(chunk: TextChunk, words: Words, lengths: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -130,7 +141,7 @@ def ngram_hashes(chunk: TextChunk, words: Words, lengths: tuple[int, ...]) -> It
     A word shorter than the length is one n-gram. The beginnings have one more
     entry than there are words. Words must begin and end between characters.
     """
-    sums = _prefix_sums(chunk)
+    sums = _prefix_sums(chunk.data)
     chars = np.flatnonzero((chunk.data & 0xC0) != 0x80)
     first = np.searchsorted(chars, words.starts)
     sizes = np.searchsorted(chars, words.ends) - first
