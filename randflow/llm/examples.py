@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RANGE = 1_000_003
+LONGEST = 200_000     # characters; longer documents are scored but never serve as examples
 
 
 def below(share: Column | float) -> Column:
@@ -14,10 +15,18 @@ def below(share: Column | float) -> Column:
     return F.pmod("place", F.lit(_RANGE)) < F.lit(share) * _RANGE
 
 
-def collect_examples(rows: DataFrame, size: int) -> pa.Table:
-    """About ``size`` of the rows, in the order of their ``place``; no row is sorted or moved to choose them."""
-    share = min(1.0, size / max(rows.count(), 1))
-    return rows.where(below(share)).limit(2 * size).toArrow().sort_by("place").combine_chunks()
+def examples_of_each(rows: DataFrame, group_col: str, size: int, least: int) -> pa.Table:
+    """About ``size`` rows shared evenly by all groups, but ``least`` of each, in the order of their ``place``.
+
+    Groups are counted over all rows first; one with fewer rows gives all it
+    has. No row is sorted or moved to choose them.
+    """
+    counts = {r[group_col]: r["count"] for r in rows.groupBy(group_col).count().collect()}
+    each = max(size // max(len(counts), 1), least)
+    shares = rows.sparkSession.createDataFrame([(group, each / count) for group, count in counts.items()],
+                                               f"{group_col} string, share double")
+    chosen = rows.join(F.broadcast(shares), group_col).where(below(F.col("share"))).drop("share")
+    return chosen.limit(2 * each * max(len(counts), 1)).toArrow().sort_by([("place", "ascending"), (group_col, "ascending")]).combine_chunks()
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str, text_col: str, label_col: str,
@@ -26,7 +35,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, learn: Column, id_col:
 
     Which count is settled from ids alone before any text moves.
     """
-    own = docs.where(learn & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    own = docs.where(learn & (F.length(text_col) <= LONGEST)).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
              .where("id is not null and label in (0, 1)").join(own.select("id").distinct(), "id", "left_semi")
              .groupBy("id").agg(F.min("label").alias("label")).withColumn("place", F.xxhash64("id")).checkpoint())

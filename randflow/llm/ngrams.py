@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 from operator import eq
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Rows of a dense block: documents times slots stays below this.
 BLOCK_CELLS = 1 << 21
-BLOCK_CHARS = 1 << 20
+PIECE_CHARS = 1 << 18    # a longer text is counted piece by piece
 ECHO_WEIGHT = 16
 _CODES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
@@ -34,37 +36,34 @@ class NgramSpace:
     def slots(self) -> int:
         return 1 << self.bits
 
-    def _slots_of(self, text: str) -> np.ndarray:
-        chars = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        rolled, found = np.zeros(len(chars), np.uint32), []
-        for n in range(self.longest):
-            rolled = rolled[:len(chars) - n] * np.uint32(0x01000193) + chars[n:] * _CODES[n]
-            mixed = rolled ^ (rolled >> np.uint32(15))
-            found.append((mixed * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - self.bits))
+    def _counts_of(self, text: str) -> np.ndarray:
+        counts = np.zeros(self.slots, np.float32)
+        for start in range(0, len(text), PIECE_CHARS):
+            # The n-grams that begin in this piece end in the next one.
+            piece = text[start:start + PIECE_CHARS + self.longest - 1]
+            chars = np.frombuffer(piece.encode("utf-32-le", "replace"), np.uint32)
+            rolled, found = np.zeros(len(chars), np.uint32), []
+            for n in range(min(self.longest, len(chars))):
+                rolled = rolled[:len(chars) - n] * np.uint32(0x01000193) + chars[n:] * _CODES[n]
+                mixed = rolled[:PIECE_CHARS] ^ (rolled[:PIECE_CHARS] >> np.uint32(15))
+                found.append((mixed * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - self.bits))
+            counts += np.bincount(np.concatenate(found), minlength=self.slots)
         if self.echoes:
-            words = text.split()
-            found.append(np.zeros(ECHO_WEIGHT * sum(map(eq, words, words[1:])), np.uint32))
-        return np.concatenate(found)
+            words = text.split() if len(text) <= PIECE_CHARS else (m[0] for m in re.finditer(r"\S+", text))
+            counts[0] += ECHO_WEIGHT * sum(starmap(eq, pairwise(words)))
+        return counts
 
     def blocks(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Counts (documents by slots, float32) of consecutive documents; null counts as empty."""
-        most, parts, chars = max(1, BLOCK_CELLS // self.slots), [], 0
+        most, rows = max(1, BLOCK_CELLS // self.slots), []
         for text in texts:
             text = text.as_py() or ""
-            slots = self._slots_of(text.lower() if self.lower else text)
-            parts.append(slots)
-            chars += len(slots)
-            if len(parts) == most or chars > self.longest * BLOCK_CHARS:
-                yield self._counts(parts)
-                parts, chars = [], 0
-        if parts:
-            yield self._counts(parts)
-
-    def _counts(self, parts: list[np.ndarray]) -> np.ndarray:
-        counts = np.empty((len(parts), self.slots), np.float32)
-        for row, slots in zip(counts, parts, strict=True):
-            row[:] = np.bincount(slots, minlength=self.slots)
-        return counts
+            rows.append(self._counts_of(text.lower() if self.lower else text))
+            if len(rows) == most:
+                yield np.stack(rows)
+                rows = []
+        if rows:
+            yield np.stack(rows)
 
 
 def tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

@@ -23,6 +23,8 @@ from tokenizers import Tokenizer
 
 from randflow.session import shared_dir
 
+PART_CHARS = 1 << 20
+SINGLE_SPACE = re.compile(r"(?<=\w) (?=\w)")
 WINDOW = 1024
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -60,6 +62,19 @@ class ByteLevelEncoder:
             return self.own.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
+    def encode_packed(self, text: str, kind: type) -> bytes:
+        """The text's ids as numbers of ``kind``; a long text is encoded in parts, which bounds the memory.
+
+        Parts begin at a single space between other characters, where a token always begins.
+        """
+        parts, start = [], 0
+        while start < len(text):
+            cut = SINGLE_SPACE.search(text, start + PART_CHARS)
+            end = cut.start() if cut else len(text)
+            parts.append(np.array(self.encode(text[start:end]), kind).tobytes())
+            start = end
+        return b"".join(parts)
+
 
 def _encode(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = ByteLevelEncoder(definition.value)
@@ -68,10 +83,8 @@ def _encode(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Itera
     for batch in batches:
         lengths, ids = [], []
         for text in batch.column("text"):
-            found = encoder.encode(text.as_py() or "")
-            found.append(end_id)
-            lengths.append(len(found))
-            ids.append(np.array(found, kind).tobytes())
+            ids.append(encoder.encode_packed(text.as_py() or "", kind) + kind(end_id).tobytes())
+            lengths.append(len(ids[-1]) // kind().itemsize)
         starts = before + np.cumsum([0, *lengths])
         before = int(starts[-1])
         yield pa.record_batch({"row": batch.column("row"), "part": pa.array([part] * len(ids), pa.int32()),

@@ -8,7 +8,6 @@ with their similarity as weight.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from randflow.llm.doc_batches import with_text_results
 from randflow.llm.examples import labelled_examples, only_chunk
 from randflow.llm.ngrams import NgramSpace, inverse_frequencies, tf_idf
 from randflow.session import shared_dir
@@ -83,11 +83,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
     examples = labelled_examples(docs, labels, learn, id_col, text_col, label_col, EXAMPLES, each=False)
     model = spark.sparkContext.broadcast(fit_votes(only_chunk(examples.column("text")), examples.column("label").to_numpy(), idf))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("_text")
-            scores = model.value.score(texts) if model.value else np.full(len(texts), 0.5)
-            yield pa.record_batch({"doc": batch.column("doc"), "score": pa.array(scores.astype(np.float64))})
+    def score(texts: pa.Array) -> dict[str, pa.Array]:
+        scores = model.value.score(texts) if model.value else np.full(len(texts), 0.5)
+        return {"score": pa.array(scores.astype(np.float64))}
 
-    whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), docs[text_col].alias("_text"))
-    return whole.mapInArrow(score, f"doc {whole.schema['doc'].dataType.simpleString()}, score double")
+    return with_text_results(docs, text_col, score, "score double")

@@ -16,11 +16,13 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from randflow.llm.doc_batches import with_text_results
 from randflow.llm.examples import labelled_examples, only_chunk
-from randflow.llm.text_arrays import TextChunk, find_words, ngram_hashes, text_chunks, word_hashes
+from randflow.llm.text_arrays import CHUNK_BYTES, TextChunk, find_words, ngram_hashes, text_chunks, word_hashes
 from randflow.session import shared_dir
 
 WINDOW, STRIDE = 32, 16
@@ -84,6 +86,39 @@ def tokens_of(texts: pa.Array) -> Iterator[Tokens]:
                      [(_slots(hashes), begins) for hashes, begins in ngram_hashes(chunk, words, NGRAMS)], words.bounds)
 
 
+def passages(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Texts in order with their places; a long one in passages that have its windows between them.
+
+    So memory does not grow with the longest text.
+    """
+    long = np.flatnonzero(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) > CHUNK_BYTES)
+    first = 0
+    for place in long.tolist():
+        yield first, texts[first:place]
+        data, at = texts[place].as_buffer(), 0
+        while at < len(data):
+            size = CHUNK_BYTES
+            while True:
+                # Cut between characters, and read on while the passage has too few words for a window.
+                end = at + size
+                while end < len(data) and data[end] & 0xC0 == 0x80:
+                    end += 1
+                chunk = next(text_chunks(pa.array([data[at:end].to_pybytes()])))
+                words = find_words(_spaced(chunk), _BREAK)
+                whole = len(words.starts) - 1
+                if end >= len(data) or whole >= WINDOW:
+                    break
+                size *= 2
+            if end >= len(data):
+                yield place, pa.array([data[at:].to_pybytes()])
+                break
+            count = (whole - WINDOW) // STRIDE + 1
+            yield place, pa.array([data[at:at + int(words.ends[(count - 1) * STRIDE + WINDOW - 1])].to_pybytes()])
+            at += int(words.starts[count * STRIDE])
+        first = place + 1
+    yield first, texts[first:]
+
+
 def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and lengths of all windows, and their documents. A text without words has one empty window."""
     sizes = np.diff(bounds)
@@ -214,8 +249,13 @@ class ToxicityModel:
         return np.maximum.reduceat(found, np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]))
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        worst = [self.worst(tokens) for tokens in tokens_of(texts)]
-        return sigmoid(np.concatenate([np.zeros(0), *worst]) - self.shift)
+        found = np.full(len(texts), -np.inf)
+        for first, part in passages(texts):
+            for tokens in tokens_of(part):
+                worst = self.worst(tokens)
+                found[first:first + len(worst)] = np.maximum(found[first:first + len(worst)], worst)
+                first += len(worst)
+        return sigmoid(found - self.shift)
 
 
 def gather(table: np.ndarray, tokens: Tokens) -> np.ndarray:
@@ -307,11 +347,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_col: st
     model = spark.sparkContext.broadcast(fit_toxicity(only_chunk(examples.column("text")),
                                                       examples.column("label").to_numpy().astype(np.int64)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("_text")
-            scores = model.value.score(texts) if model.value else np.zeros(len(texts))
-            yield pa.record_batch({"doc": batch.column("doc"), "score": pa.array(scores.astype(np.float64))})
+    def score(texts: pa.Array) -> dict[str, pa.Array]:
+        scores = model.value.score(texts) if model.value else np.zeros(len(texts))
+        return {"score": pa.array(scores.astype(np.float64))}
 
-    whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), docs[text_col].alias("_text"))
-    return whole.mapInArrow(score, f"doc {whole.schema['doc'].dataType.simpleString()}, score double")
+    return with_text_results(docs, text_col, score, "score double")

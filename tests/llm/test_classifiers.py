@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from randflow.llm import ngrams, toxicity
 from randflow.llm.language import identify_languages
 from randflow.llm.quality import score_quality
-from randflow.llm.toxicity import THRESHOLD, Network, fit_toxicity, in_windows, score_toxicity, sigmoid, tokens_of
+from randflow.llm.toxicity import THRESHOLD, Network, ToxicityModel, fit_toxicity, in_windows, score_toxicity, sigmoid, tokens_of
 
 ODD = [None, "", " \n ", "123 456", "x", "word " * 60_000]
 
@@ -46,6 +47,49 @@ def test_languages(docs):
     assert {r.doc_id - 700 for r in got if r.lang_pred == "und"} == {0, 1, 2, 3}
 
 
+def test_languages_learn_from_learning_rows_only(spark):
+    # Every second document is held out; changing one changes no other prediction.
+    rows = [r[:3] for r in made_up_documents(200)]
+    schema, learn = "doc_id long, text string, lang string", F.col("doc_id") % 2 == 0
+    before, after = ({r.doc.doc_id: (r.lang_pred, r.score) for r in identify_languages(spark.createDataFrame(
+        [(i, text + extra if i == 1 else text, lang) for i, text, lang in rows], schema), learn).collect()}
+        for extra in ("", " zq" * 5000))
+    assert {i for i in before if before[i] != after[i]} <= {1}
+
+
+def test_rare_language_is_predicted(spark):
+    # Invented languages; the third has one example among some thousands.
+    rng = random.Random(4)
+    parts = [["ba", "do", "ri", "mu"], ["ki", "ze", "sho", "pe"], ["xu", "wof", "gy", "ja"]]
+    kinds = [0, 1] * 2500 + [2] * 2
+    rows = [(i, " ".join("".join(rng.choices(parts[kind], k=3)) for _ in range(30)), "abc"[kind]) for i, kind in enumerate(kinds)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify_languages(docs, F.col("doc_id") != 5001).where("doc.doc_id >= 4990").collect()
+    assert all(r.lang_pred == r.doc.lang for r in got)
+
+
+def test_numerals_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "ab ba", "a"), (2, "\u00b2 \u00bd \u2462", "a"), (None, "x", None)], "doc_id long, text string, lang string")
+    assert {r.doc.doc_id: r.lang_pred for r in identify_languages(docs, F.lit(True)).collect()} == {1: "a", 2: "und", None: "a"}
+
+
+def test_long_texts_count_piece_by_piece(monkeypatch):
+    text = "ab  ab ab cd cd x " * 40
+    space = ngrams.NgramSpace(echoes=True)
+    whole = next(space.blocks(pa.array([text])))
+    monkeypatch.setattr(ngrams, "PIECE_CHARS", 50)
+    assert (next(space.blocks(pa.array([text]))) == whole).all()
+
+
+def test_passages_of_long_texts_have_the_windows_of_the_whole(monkeypatch):
+    rng = np.random.default_rng(0)
+    model = ToxicityModel(rng.normal(size=(toxicity.INPUTS, toxicity.SLOTS)).astype(np.float32), Network.start())
+    texts = pa.array(["a bc d\u00e9 " * 900, None, "\u6f22\u5b57\u3001x" * 700, "w" * 5000 + " b" * 90, "", "k m " * 500 + "q" * 3000])
+    whole = model.score(texts)
+    monkeypatch.setattr(toxicity, "CHUNK_BYTES", 700)
+    assert np.allclose(model.score(texts), whole)
+
+
 @pytest.mark.parametrize(("label", "job", "least"), [("quality", score_quality, 0.3), ("toxic", score_toxicity, 0.7)])
 def test_labels(docs, label, job, least):
     labels = docs.select("doc_id", label)

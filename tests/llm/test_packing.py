@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from randflow.llm import packing
 from randflow.llm.packing import pack_documents, whole_sequences
 
 TEXTS = [None, "", " ", "It's a  test\n\n of  words,   ", "Größe élan 123 ½ ٣ 漢字かな 🙂🙂", "a" * 3000, "x, y; " * 700,
@@ -56,5 +57,13 @@ def test_special_tokens_and_long_whitespace_get_the_library_s_ids(spark, definit
     assert np.array(50256, "<u4").tobytes() in next(r.ids for r in rows if r.doc_id == 0)
 
 
+def test_long_texts_are_encoded_in_parts(definition, monkeypatch):
+    text = "Some words, 12 numbers  and\n  more <|endoftext|> it's  so " * 40
+    encoder = packing.ByteLevelEncoder(definition)
+    whole = encoder.encode_packed(text, np.uint32)
+    monkeypatch.setattr(packing, "PART_CHARS", 30)
+    assert encoder.encode_packed(text, np.uint32) == whole
+
+
 def test_empty_table(spark, definition):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), definition).collect() == []
