@@ -219,15 +219,17 @@ def new_cdrs(core: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def merge_cdrs(core: DataFrame, staged: DataFrame, run: dt.datetime,
-               core_window: DataFrame | None = None) -> Merge:
+               core_window: DataFrame | None = None, last_id: int | None = None) -> Merge:
     """Insert staged CDRs that core does not yet hold; stored usage never changes.
 
     ``candidate`` holds only the inserted rows (core is append-only); the merge
     fails if any inserted row has a negative cost. ``core_window`` may give the
     core rows to compare against (e.g. only the months the batch touches).
+    ``last_id`` is the highest stored id; without it, all of core is read for it.
     """
     fresh = new_cdrs(core_window if core_window is not None else core, staged)
-    inserted = assign_ids(fresh, "cdr_id", ["source_file_name", "line_no"], max_id(core, "cdr_id")).select(
+    inserted = assign_ids(fresh, "cdr_id", ["source_file_name", "line_no"],
+                          max_id(core, "cdr_id") if last_id is None else last_id).select(
         *[c for c in CDR_COLUMNS if c not in ("created_at",)], ts_lit(run).alias("created_at"),
         "line_no", F.lit("INSERT").alias("change"))
 

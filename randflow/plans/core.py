@@ -7,6 +7,7 @@ CDRs are append-only: new rows go to the month-partitioned store.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,29 +52,36 @@ class CoreRun:
 
 
 def merge_all(spark: SparkSession, core: TableSet, staging: dict[str, DataFrame], out_dir: str,
-              settings: RunSettings = RunSettings()) -> CoreRun:
+              settings: RunSettings = RunSettings(), usage_dir: str | None = None,
+              stage_children: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None) -> CoreRun:
     """Merge staged rows into the core tables of ``core``; write under the run folder ``out_dir``.
 
     ``staging`` maps subscriber, tariff_plan, subscriber_plan and cdr to the
     accepted staged rows. Writes ``core/<table>`` snapshots, new CDRs by month,
     ``<table>_hist``, ``log_errors`` and ``import_log``.
+
+    New CDRs go to ``usage_dir`` if given. ``stage_children`` may give the
+    enrolments and CDRs once subscribers and tariffs, its arguments, are merged.
     """
     run, user = settings.load_time, settings.load_user
     subs = mg.settle(spark, mg.merge_subscribers(core.subscriber, staging["subscriber"], run, user),
                      core.subscriber, f"{out_dir}/core/subscriber")
     tariffs = mg.settle(spark, mg.merge_tariffs(core.tariff_plan, staging["tariff_plan"], run, user),
                         core.tariff_plan, f"{out_dir}/core/tariff_plan")
+    if stage_children:
+        staging = staging | stage_children(subs.snapshot, tariffs.snapshot)
     plans = mg.settle(spark, mg.merge_subscriber_plans(core.subscriber_plan, staging["subscriber_plan"],
                                                        subs.snapshot, tariffs.snapshot, run, user),
                       core.subscriber_plan, f"{out_dir}/core/subscriber_plan")
-    cdr_merge = mg.merge_cdrs(core.call_detail_record, staging["cdr"], run)
+    cdr_merge = mg.merge_cdrs(core.call_detail_record, staging["cdr"], run,
+                              last_id=core.last_id("call_detail_record", "cdr_id"))
     cdr_merge.candidate.write.mode("overwrite").parquet(f"{out_dir}/cdr_candidate")
     inserts = spark.read.parquet(f"{out_dir}/cdr_candidate")
     cdr_failed = not cdr_merge.check(inserts).isEmpty()
     if cdr_failed:
         inserts = inserts.limit(0)
     else:
-        append_cdrs_by_month(inserts, f"{out_dir}/core/call_detail_record")
+        append_cdrs_by_month(inserts, usage_dir or f"{out_dir}/core/call_detail_record")
 
     history = {
         "subscriber": history_rows(subs.changes, "subscriber", "change", run, user),

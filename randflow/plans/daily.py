@@ -6,7 +6,8 @@ them; files with rejects stay eligible. Rerunning from the state a run wrote
 (its core snapshots and ledger) reaches the same core: upserts rewrite the
 same values and stored CDRs are not inserted again, except rows with a NULL
 type or end, which never match stored usage. The staged rows of a table whose
-merge failed are carried into the next load, even if their file is archived.
+merge failed are carried into the next load, even if their file is archived;
+if the file is loaded again, its new lines take their place.
 """
 
 from __future__ import annotations
@@ -41,6 +42,14 @@ def archived_cleanly(ledger: DataFrame) -> DataFrame:
         F.col("file_name").alias("source_file_name")).distinct()
 
 
+def with_waiting_rows(tables: TableSet, feed: str, rows: DataFrame, loaded: list[str]) -> DataFrame:
+    """Staged rows with those that wait since a merge failed; a file loaded again replaces its waiting lines."""
+    if not tables.holds(STAGING_TABLES[feed]):
+        return rows
+    waiting = tables.table(STAGING_TABLES[feed]).where(~F.col("source_file_name").isin(loaded))
+    return rows.unionByName(waiting.select(*rows.columns))
+
+
 def run_daily_load(spark: SparkSession, tables: TableSet, out_dir: str,
                    settings: RunSettings = RunSettings()) -> DailyRun:
     """Run the day's load, writing every output under the new folder ``out_dir``."""
@@ -50,10 +59,8 @@ def run_daily_load(spark: SparkSession, tables: TableSet, out_dir: str,
             .where(F.col("source_file_name").isin(*names.values())).collect()}
     skip = frozenset(feed for feed, name in names.items() if name in done)
     staged = load_staging(spark, tables, out_dir, settings, truncate=True, skip=skip)
-    staging = {}
-    for feed in LOAD_ORDER:
-        rows, waiting = staged.staging[feed], STAGING_TABLES[feed]
-        staging[feed] = rows.unionByName(tables.table(waiting).select(*rows.columns)) if tables.holds(waiting) else rows
+    loaded = [names[feed] for feed in LOAD_ORDER if feed not in skip]
+    staging = {feed: with_waiting_rows(tables, feed, staged.staging[feed], loaded) for feed in LOAD_ORDER}
     core = merge_all(spark, tables, staging, out_dir, settings)
     for feed in LOAD_ORDER:
         left = staging[feed] if feed in core.failed else staging[feed].where(F.lit(False))

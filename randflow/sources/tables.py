@@ -18,10 +18,12 @@ from randflow.functions.columns import ts_lit
 class TableSet:
     """The tables of one store, read from ``root`` or overridden in memory."""
 
-    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None,
+                 last_ids: dict[str, int] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._overrides = dict(overrides or {})
+        self._last_ids = dict(last_ids or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -44,12 +46,19 @@ class TableSet:
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def last_id(self, name: str, id_col: str) -> int:
-        """The highest id of a table, 0 where the store has none."""
+        """The highest id of a table, 0 where the store has none; the table is read only if nobody noted it."""
+        if name in self._last_ids:
+            return self._last_ids[name]
         return int(self.table(name).agg(F.max(id_col)).first()[0] or 0) if self.holds(name) else 0
 
     def with_tables(self, **tables: DataFrame) -> "TableSet":
         """A copy in which the given names read from DataFrames instead."""
-        return TableSet(self.spark, self.root, {**self._overrides, **tables})
+        return TableSet(self.spark, self.root, {**self._overrides, **tables},
+                        {name: last for name, last in self._last_ids.items() if name not in tables})
+
+    def with_last_ids(self, **last_ids: int) -> "TableSet":
+        """A copy that knows the highest ids of these tables."""
+        return TableSet(self.spark, self.root, self._overrides, {**self._last_ids, **last_ids})
 
     # Shorthands for the core tables and feeds.
     subscriber = property(lambda self: self.table("subscriber"))
