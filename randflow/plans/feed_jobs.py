@@ -188,7 +188,9 @@ def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
                               F.col("staged_plan_id").cast("string")).select(
         F.lit("tariff_plan").alias("table_name"), F.lit("plan_id").alias("key_column"), "key_value",
         "source_file_name", "line_no", F.lit("BATCH").alias("conflict"), "first_line_no")
-    names = plan_name_clashes(tariffs, tables.tariff_plan)
+    # Ids that are no whole numbers tell plans apart by their text.
+    named = tariffs.withColumn("staged_plan_id", F.coalesce(F.col("staged_plan_id").cast("string"), "plan_id"))
+    names = plan_name_clashes(named, tables.tariff_plan.withColumn("plan_id", F.col("plan_id").cast("string")))
     return sub_dups.unionByName(plan_dups).unionByName(names)
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from randflow.operators import merge as mg
 from randflow.operators.defaults import apply_defaults as fill
 from randflow.operators.history import history_rows, store_history
+from randflow.plans.catch_up import outstanding_files
 from randflow.plans.core import merge_all
-from randflow.plans.daily import archived_cleanly, run_daily_load
+from randflow.plans.daily import run_daily_load
 from randflow.plans.staging import (LOAD_ORDER, STAGING_TABLES, empty_staging, load_staging as stage_run,
                                     stage_feeds)
-from randflow.schemas import CDR_FEED, SUBSCRIBER_FEED, SUBSCRIBER_PLAN_FEED, TARIFF_FEED
+from randflow.schemas import CDR_FEED
 from randflow.session import new_work_dir
 from randflow.settings import RunSettings
 from randflow.sources.storage import append_cdrs_by_month
@@ -110,9 +111,11 @@ def subscriber_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One history row per subscriber the merge inserts or updates, with the new values."""
     tables = TableSet(spark, tables_dir)
     staged = stage_feeds(tables)
+    out_dir = new_work_dir(spark, "subscriber-history")
     out = mg.settle(spark, mg.merge_subscribers(tables.subscriber, _accepted(staged, "subscriber"), RUN, USER),
-                    tables.subscriber, f"{new_work_dir(spark, 'subscriber-history')}/subscriber")
-    return history_rows(out.changes, "subscriber", "change", RUN, USER)
+                    tables.subscriber, f"{out_dir}/subscriber")
+    store_history(history_rows(out.changes, "subscriber", "change", RUN, USER), f"{out_dir}/subscriber_hist")
+    return spark.read.parquet(f"{out_dir}/subscriber_hist").drop("audit_id")
 
 
 def subscriber_plan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,14 +191,7 @@ def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed file not yet archived cleanly, with its line count."""
-    tables = TableSet(spark, tables_dir)
-    out = None
-    for spec in (CDR_FEED, SUBSCRIBER_FEED, TARIFF_FEED, SUBSCRIBER_PLAN_FEED):
-        counts = tables.table(spec.table).groupBy("source_file_name").agg(F.count(F.lit(1)).alias("line_count"))
-        out = counts if out is None else out.unionByName(counts)
-    pending = out.join(archived_cleanly(tables.file_archive_log), "source_file_name", "left_anti")
-    return pending.select(F.substring_index("source_file_name", "_data_", 1).alias("feed"),
-                          "source_file_name", "line_count")
+    return outstanding_files(TableSet(spark, tables_dir))
 
 
 def subscriber_and_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

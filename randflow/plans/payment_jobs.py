@@ -123,7 +123,8 @@ def append_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = validate_notifications(bills.unionByName(pays), tables.subscriber)
     tagged.write.mode("overwrite").parquet(f"{out_dir}/tagged")
     tagged = spark.read.parquet(f"{out_dir}/tagged")
-    stored = assign_ids(tagged.where(F.col("stored")), "notification_id", ["source", "source_key"])
+    stored = assign_ids(tagged.where(F.col("stored")), "notification_id", ["source", "source_key"],
+                        tables.last_id("notification", "notification_id"))
     stored.select(*NOTIFICATION_COLUMNS).write.mode("append").parquet(f"{out_dir}/notification")
     notification_errors(tagged, SETTINGS.bill_time).write.mode("append").parquet(f"{out_dir}/log_errors")
     return tagged.select("source", "source_key", "stored")

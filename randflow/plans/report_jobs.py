@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from randflow.operators import accounts
 from randflow.operators import lifecycle as lc
 from randflow.operators import reports as rp
-from randflow.operators.history import history_rows
+from randflow.operators.history import history_rows, store_history
 from randflow.operators.keys import assign_ids
 from randflow.operators.quality import missing_parents
 from randflow.schemas import CDR_COLUMNS, INVOICE_COLUMNS, NOTIFICATION_COLUMNS
@@ -74,8 +74,8 @@ def mark_overdue_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     overdue = rp.overdue_invoices(tables.invoice, SETTINGS.as_of)
     marked = lc.mark_overdue(tables.invoice, overdue, SETTINGS.load_time, SETTINGS.load_user)
     marked.select(*INVOICE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/invoice")
-    history_rows(marked.where(F.col("changed")), "invoice", "UPDATE", SETTINGS.load_time,
-                 SETTINGS.load_user).write.mode("append").parquet(f"{out_dir}/invoice_hist")
+    store_history(history_rows(marked.where(F.col("changed")), "invoice", "UPDATE", SETTINGS.load_time, SETTINGS.load_user),
+                  f"{out_dir}/invoice_hist")
     return overdue.select("invoice_id", "subscriber_id", "due_date", "total_amount_due", "days_overdue",
                           F.col("status").alias("previous_status"))
 
@@ -93,7 +93,7 @@ def payment_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = new_work_dir(spark, "reminders")
     reminders.write.mode("overwrite").parquet(f"{out_dir}/reminders")
     written = spark.read.parquet(f"{out_dir}/reminders")
-    notes = assign_ids(written, "notification_id", ["subscriber_id"]).withColumn(
+    notes = assign_ids(written, "notification_id", ["subscriber_id"], tables.last_id("notification", "notification_id")).withColumn(
         "sent_date", F.lit(SETTINGS.as_of.isoformat()).cast("timestamp_ntz")).withColumn(
         "message", F.concat(F.lit("Reminder: you have "), F.col("overdue_invoices").cast("string"),
                             F.lit(" overdue invoice(s) totalling R"), F.col("overdue_amount").cast("string"),
@@ -135,8 +135,7 @@ def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     for table, rows in result.deleted.items():
         rows.write.mode("overwrite").parquet(f"{out_dir}/deleted/{table}")
         written = spark.read.parquet(f"{out_dir}/deleted/{table}")
-        history_rows(written, table, "DELETE", SETTINGS.load_time, SETTINGS.load_user).write.mode(
-            "append").parquet(f"{out_dir}/{table}_hist")
+        store_history(history_rows(written, table, "DELETE", SETTINGS.load_time, SETTINGS.load_user), f"{out_dir}/{table}_hist")
         result.survivors[table].write.mode("overwrite").parquet(f"{out_dir}/core/{table}")
         ids = written.select(F.lit(table).alias("table_name"), F.col(keys[table]).alias("row_id"))
         out = ids if out is None else out.unionByName(ids)
@@ -159,7 +158,7 @@ def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     flags.write.mode("overwrite").parquet(f"{out_dir}/flags")
     flags = spark.read.parquet(f"{out_dir}/flags")
     notes = assign_ids(lc.fraud_notifications(flags, SETTINGS.load_time), "notification_id",
-                       ["subscriber_id", "message"])
+                       ["subscriber_id", "message"], t.last_id("notification", "notification_id"))
     notes.select(*NOTIFICATION_COLUMNS).write.mode("append").parquet(f"{out_dir}/notification")
     return flags.select("subscriber_id", "subscriber_msisdn", "call_date", "reason", "contacts", "destinations",
                         "contact_limit", "spread_limit")

@@ -147,7 +147,8 @@ def load_staging(spark: SparkSession, tables: TableSet, out_dir: str,
 
     Loaders run in dependency order. Each loader's tagged rows are written once
     and read back, so staging, error log and summary agree and the feed is
-    scanned once. An empty tariff file stops the load with -20002 after its
+    scanned once. Lines that the scans cannot type are set aside in
+    ``malformed_line`` by feed, file and line. An empty tariff file stops the load with -20002 after its
     error row is written, and no FULL_LOAD row is added.
 
     Feeds in ``skip`` were loaded before: their lines are not staged, counted
@@ -198,6 +199,7 @@ def load_staging(spark: SparkSession, tables: TableSet, out_dir: str,
         malformed = scan.malformed if malformed is None else malformed.unionByName(scan.malformed)
     if malformed is None:
         malformed = staged.scans["cdr"].malformed.where(F.lit(False))
+    malformed = _write(malformed, f"{out_dir}/malformed_line")
     return StagingRun(
         summaries=spark.read.parquet(f"{out_dir}/tmp_summary").unionByName(
             full_load_row(spark.read.parquet(f"{out_dir}/tmp_summary"), stamp)),

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from randflow.functions.columns import ts_lit
 from randflow.schemas import CDR_FEED
 from randflow.sources.feeds import scan_feed
 
@@ -53,7 +54,8 @@ def file_lag(parts: DataFrame) -> DataFrame:
     files = parts.groupBy("file_name").agg(
         first("ARRIVED").alias("arrived_at"), first("COMMITTED").alias("committed_at"),
         F.countDistinct(F.when(F.col("event") == "FAILED", F.col("batch_id"))).alias("failed_batches"))
-    until = F.coalesce("committed_at", F.lit(latest).cast("timestamp_ntz"))
+    # A Python time passed as it is would shift by the zone of the machine that plans the job.
+    until = F.coalesce("committed_at", ts_lit(latest)) if latest else F.col("committed_at")
     return files.where("arrived_at is not null").withColumn("_until", until).select(
         "file_name", "arrived_at", "committed_at", "failed_batches",
         F.greatest(F.expr("timestampdiff(SECOND, arrived_at, _until)"), F.lit(0)).cast("bigint").alias("lag_seconds"))

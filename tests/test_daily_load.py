@@ -73,3 +73,7 @@ def test_usage_of_a_failed_merge_waits_for_the_next_load(spark, sf001, tmp_path)
     following = run_daily_load(spark, mended, str(tmp_path / "following"))
     assert not following.core.failed and following.core.cdr_inserts.count() > 0
     assert following.next_tables.table("staging_cdr").count() == 0
+    # The corrected file itself replaces the lines that wait, so each is stored once.
+    corrected = run_daily_load(spark, failed.next_tables.with_tables(cdr_feed=good), str(tmp_path / "corrected"))
+    lines = corrected.core.cdr_inserts.groupBy("source_file_name", "line_no").count()
+    assert not corrected.core.failed and lines.count() > 0 and lines.where("count > 1").isEmpty()
