@@ -3,7 +3,8 @@
 Each day is one step of the store: its changes appear only when the day is
 complete, and a run that resumes goes on with the first day that is not. A
 number or plan counts as known when core holds it after that day's subscriber
-and tariff merges, since a day may bring no such file.
+and tariff merges, since a day may bring no such file. Files without rejects
+are archived under the store; one whose archiving fails stays outstanding.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from randflow.functions.columns import ts_lit
 from randflow.operators import staging as st
 from randflow.plans.core import CoreRun, merge_all
-from randflow.plans.daily import archived_cleanly, with_waiting_rows
+from randflow.plans.daily import archived_cleanly, lines_of_files, with_waiting_rows
 from randflow.plans.staging import LOAD_ORDER, STAGING_TABLES, stage_feeds
 from randflow.schemas import FEEDS
 from randflow.settings import RunSettings
+from randflow.sources.archive import archive_files
 from randflow.sources.store import USAGE, Store, union_all
 from randflow.sources.tables import TableSet
 
@@ -91,9 +93,8 @@ def load_day(store: Store, day: dt.date, files: list[str], settings: RunSettings
     union_all(kinds).groupBy("source_file_name").agg(*[
         F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in ("file", "accepted", "rejected", "unknown", "merged")]
     ).write.parquet(f"{run}/load_count")
-    spark.read.parquet(f"{run}/load_count").where("file_rows > 0 and rejected_rows = 0").select(
-        F.col("source_file_name").alias("file_name"), F.lit("DATA_IN").alias("source_dir"), F.lit("DATA_ARCHIVE").alias("target_dir"),
-        ts_lit(stamp).alias("archive_timestamp"), F.lit(None).cast("string").alias("error_message")).write.parquet(
+    clean = [r.source_file_name for r in spark.read.parquet(f"{run}/load_count").where("file_rows > 0 and rejected_rows = 0").collect()]
+    archive_files(spark, lines_of_files(tables, clean), f"{store.root}/archive", f"{store.root}/archive_attempts", stamp).write.parquet(
         f"{run}/file_archive_log")
     publish_load(store, step, run, core, {table: [f"{run}/waiting/{table}"] for table in STAGING_TABLES.values()},
                  {name: f"{run}/{name}" for name in ("load_count", "file_archive_log", "malformed_line")})

@@ -1,8 +1,8 @@
 """The daily load: pick the run date's files, stage, merge, archive clean files.
 
 A file is loaded unless the archive ledger holds a row with exactly its name
-and no error. Files loaded with no rejects get a ledger row, so a rerun skips
-them; files with rejects stay eligible. Rerunning from the state a run wrote
+and no error. Files loaded with no rejects are archived, so a rerun skips them;
+files with rejects, or whose archiving failed, stay eligible. Rerunning from the state a run wrote
 (its core snapshots and ledger) reaches the same core: upserts rewrite the
 same values and stored CDRs are not inserted again, except rows with a NULL
 type or end, which never match stored usage. The staged rows of a table whose
@@ -17,12 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from randflow.functions.columns import ts_lit
 from randflow.plans.core import CoreRun, merge_all
 from randflow.plans.staging import LOAD_ORDER, STAGING_TABLES, empty_staging, load_staging
 from randflow.session import require_new_folder
-from randflow.schemas import CDR_COLUMNS, SUBSCRIBER_COLUMNS, SUBSCRIBER_PLAN_COLUMNS, TARIFF_COLUMNS
+from randflow.schemas import CDR_COLUMNS, FEEDS, SUBSCRIBER_COLUMNS, SUBSCRIBER_PLAN_COLUMNS, TARIFF_COLUMNS
 from randflow.settings import RunSettings
+from randflow.sources.archive import archive_files
 from randflow.sources.tables import TableSet
 
 LOADER_LABELS = {"subscriber": "SUBSCRIBER_FILE", "tariff_plan": "TARIFF_PLAN_FILE",
@@ -50,9 +50,17 @@ def with_waiting_rows(tables: TableSet, feed: str, rows: DataFrame, loaded: list
     return rows.unionByName(waiting.select(*rows.columns))
 
 
+def lines_of_files(tables: TableSet, names: list[str]) -> dict[str, DataFrame]:
+    """The raw lines of each named feed file."""
+    return {name: tables.table(FEEDS[name.split("_data_")[0]].table).where(F.col("source_file_name") == name) for name in names}
+
+
 def run_daily_load(spark: SparkSession, tables: TableSet, out_dir: str,
-                   settings: RunSettings = RunSettings()) -> DailyRun:
-    """Run the day's load, writing every output under the new folder ``out_dir``."""
+                   settings: RunSettings = RunSettings(), archive_dir: str | None = None) -> DailyRun:
+    """Run the day's load, writing every output under the new folder ``out_dir``.
+
+    Copies of clean files go to ``archive_dir``, or to the folder ``archive`` of the run.
+    """
     require_new_folder(spark, out_dir)
     names = {feed: settings.feed_file(feed) for feed in LOAD_ORDER}
     done = {r[0] for r in archived_cleanly(tables.file_archive_log)
@@ -74,14 +82,16 @@ def run_daily_load(spark: SparkSession, tables: TableSet, out_dir: str,
         "source_file_name", "loaded",
         F.when(F.col("loaded"), F.col("record_count")).otherwise(F.lit(0)).cast("bigint").alias("accepted_rows"),
         F.when(F.col("loaded"), F.col("error_count")).otherwise(F.lit(0)).cast("bigint").alias("rejected_rows"),
-    ).withColumn("archived", F.col("loaded") & (F.col("rejected_rows") == 0))
-    result.write.mode("overwrite").parquet(f"{out_dir}/daily_result")
+    )
+    result.write.mode("overwrite").parquet(f"{out_dir}/daily_counts")
+    result = spark.read.parquet(f"{out_dir}/daily_counts")
+    clean = [r.source_file_name for r in result.where("loaded and rejected_rows = 0").collect()]
+    attempts = archive_files(spark, lines_of_files(tables, clean), archive_dir or f"{out_dir}/archive",
+                             f"{out_dir}/archive_attempts", settings.load_time)
+    tables.file_archive_log.unionByName(attempts).write.mode("overwrite").parquet(f"{out_dir}/file_archive_log")
+    archived = [r.source_file_name for r in archived_cleanly(attempts).collect()]
+    result.withColumn("archived", F.col("source_file_name").isin(archived)).write.mode("overwrite").parquet(f"{out_dir}/daily_result")
     result = spark.read.parquet(f"{out_dir}/daily_result")
-    ledger = result.where(F.col("archived")).select(
-        F.col("source_file_name").alias("file_name"), F.lit("DATA_IN").alias("source_dir"),
-        F.lit("DATA_ARCHIVE").alias("target_dir"), ts_lit(settings.load_time).alias("archive_timestamp"),
-        F.lit(None).cast("string").alias("error_message"))
-    tables.file_archive_log.unionByName(ledger).write.mode("overwrite").parquet(f"{out_dir}/file_archive_log")
     added = core.cdr_inserts.select(*CDR_COLUMNS)
     next_tables = tables.with_tables(
         subscriber=core.subscriber.snapshot.select(*SUBSCRIBER_COLUMNS),

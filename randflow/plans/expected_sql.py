@@ -1210,3 +1210,40 @@ SELECT l.source_file_name, COUNT(*) AS usage_lines,
                     AND e.call_end_time IS NOT DISTINCT FROM l.call_end_time)) AS repeated_lines
 FROM lines l GROUP BY 1
 """
+
+USAGE_BY_PLAN_IN_FORCE = """
+WITH numbered AS (SELECT *, row_number() OVER () AS r FROM call_detail_record),
+ranked AS (
+  SELECT c.r, p.plan_id,
+         RANK() OVER (PARTITION BY c.r ORDER BY p.plan_start_date DESC, p.plan_end_date ASC NULLS LAST) AS rk
+  FROM numbered c JOIN subscriber_plan p ON p.subscriber_msisdn = c.subscriber_msisdn
+   AND CAST(c.call_start_time AS DATE) >= p.plan_start_date
+   AND (p.plan_end_date IS NULL OR CAST(c.call_start_time AS DATE) <= p.plan_end_date)),
+in_force AS (
+  SELECT r, CASE WHEN MIN(plan_id) = MAX(plan_id) THEN MIN(plan_id) END AS plan_id FROM ranked WHERE rk = 1 GROUP BY r)
+SELECT strftime(c.call_start_time, '%Y-%m') AS call_month, f.plan_id,
+       COUNT(DISTINCT c.subscriber_msisdn) AS numbers, COUNT(*) AS cdrs,
+       CAST(COALESCE(SUM(c.call_duration_sec) FILTER (c.call_type = 'VOICE'), 0) AS BIGINT) AS voice_secs,
+       CAST(COALESCE(SUM(c.call_duration_sec) FILTER (c.call_type = 'DATA'), 0) AS BIGINT) AS data_mb,
+       COUNT(*) FILTER (c.call_type = 'SMS') AS sms_count
+FROM numbered c LEFT JOIN in_force f ON f.r = c.r GROUP BY 1, 2
+"""
+
+ALLOWANCES_USED_UP = f"""
+WITH first_plan AS ({FIRST_RANKED_ENROLMENTS.strip()}),
+limits AS (
+  SELECT plan_id, 'VOICE' AS allowance, voice_limit_minutes * 60 AS allowed FROM tariff_plan
+  UNION ALL SELECT plan_id, 'DATA', data_limit_mb FROM tariff_plan
+  UNION ALL SELECT plan_id, 'SMS', sms_limit FROM tariff_plan),
+running AS (
+  SELECT c.subscriber_msisdn, strftime(c.call_start_time, '%Y-%m') AS call_month, l.allowance, l.plan_id, l.allowed,
+         c.call_start_time,
+         SUM(CASE WHEN c.call_type = 'SMS' THEN 1 ELSE c.call_duration_sec END) OVER (
+           PARTITION BY c.subscriber_msisdn, strftime(c.call_start_time, '%Y-%m'), l.allowance
+           ORDER BY c.call_start_time RANGE UNBOUNDED PRECEDING) AS used
+  FROM call_detail_record c
+  JOIN first_plan p ON p.subscriber_msisdn = c.subscriber_msisdn AND NOT p.tied
+  JOIN limits l ON l.plan_id = p.plan_id AND l.allowance = c.call_type)
+SELECT subscriber_msisdn, call_month, allowance, plan_id, MIN(call_start_time) AS crossed_at
+FROM running WHERE used > allowed GROUP BY 1, 2, 3, 4
+"""

@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from randflow.operators import merge as mg
 from randflow.operators.defaults import apply_defaults as fill
+from randflow.operators.differences import changed_values, history_gaps
 from randflow.operators.history import history_rows, store_history
 from randflow.plans.catch_up import outstanding_files
 from randflow.plans.core import merge_all
 from randflow.plans.daily import run_daily_load
 from randflow.plans.staging import (LOAD_ORDER, STAGING_TABLES, empty_staging, load_staging as stage_run,
                                     stage_feeds)
-from randflow.schemas import CDR_FEED
+from randflow.schemas import CDR_FEED, HISTORY_COLUMNS
 from randflow.session import new_work_dir
 from randflow.settings import RunSettings
 from randflow.sources.storage import append_cdrs_by_month
+from randflow.sources.store import SNAPSHOT_COLUMNS
 from randflow.sources.tables import TableSet
 
+CHANGE_STAMPS = ("created_at", "created_by", "updated_at", "updated_by")
 SETTINGS = RunSettings()
 RUN, USER = SETTINGS.load_time, SETTINGS.load_user
 
@@ -183,6 +186,29 @@ def load_core(spark: SparkSession, tables_dir: str) -> DataFrame:
     return core.summaries.select("source_file", "record_count", "error_count", "status")
 
 
+def load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored subscriber, tariff and enrolment value that the run date's load changed.
+
+    Also writes ``history_gap``: changed rows without a history row, and
+    history rows that differ from the new snapshot.
+    """
+    tables = TableSet(spark, tables_dir)
+    out_dir = new_work_dir(spark, "load-changes")
+    staged = stage_run(spark, tables, out_dir, SETTINGS, truncate=True)
+    core = merge_all(spark, tables, _staged_tables(staged), out_dir, SETTINGS)
+    for table, key in (("subscriber", "msisdn"), ("tariff_plan", "plan_id"), ("subscriber_plan", "subscriber_plan_id")):
+        after = getattr(core, table).snapshot
+        compared = [c for c in SNAPSHOT_COLUMNS[table] if c != key and c not in CHANGE_STAMPS]
+        changed_values(tables.table(table), after, key, compared).select(F.lit(table).alias("table_name"), "*").write.mode(
+            "append").parquet(f"{out_dir}/load_change")
+        if table in core.history:
+            changed = spark.read.parquet(f"{out_dir}/load_change").where(F.col("table_name") == table)
+            captured = [c for c in HISTORY_COLUMNS[table] if c in after.columns]
+            history_gaps(changed, spark.read.parquet(f"{out_dir}/{table}_hist"), after, key, captured).select(
+                F.lit(table).alias("table_name"), "*").write.mode("append").parquet(f"{out_dir}/history_gap")
+    return spark.read.parquet(f"{out_dir}/load_change")
+
+
 def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the run date's files that are not yet archived, then archive the clean ones."""
     run = run_daily_load(spark, TableSet(spark, tables_dir), new_work_dir(spark, "daily-load"), SETTINGS)

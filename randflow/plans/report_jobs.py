@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from randflow.operators import accounts
 from randflow.operators import lifecycle as lc
+from randflow.operators import plan_usage as pu
 from randflow.operators import reports as rp
 from randflow.operators.history import history_rows, store_history
 from randflow.operators.keys import assign_ids
@@ -180,3 +181,9 @@ def archive_billed_cdrs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archived.join(kept, "call_month", "full_outer").select(
         "call_month", F.coalesce("archived_rows", F.lit(0)).alias("archived_rows"),
         F.coalesce("kept_rows", F.lit(0)).alias("kept_rows"))
+
+
+def usage_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored usage per month and the plan in force on its day."""
+    tables = TableSet(spark, tables_dir)
+    return pu.usage_by_plan(tables.call_detail_record, tables.subscriber_plan)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from randflow.schemas import CDR_FEED
 from randflow.session import new_work_dir, require_new_folder
 from randflow.sources.tables import TableSet
+from randflow.streaming import allowances as al
 from randflow.streaming import reports as rp
 
 
@@ -27,3 +28,14 @@ def streaming_duplicate_usage(spark: SparkSession, tables_dir: str) -> DataFrame
     feed = tables.stream("cdr_feed", f"{columns}, line_no long")
     rp.start_reduced(feed, rp.reduce_usage, f"{work}/parts", f"{work}/checkpoint").awaitTermination()
     return rp.repeated_usage(spark.read.schema(rp.USAGE_PARTS).parquet(f"{work}/parts"), tables.call_detail_record)
+
+
+def allowance_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each number used up a monthly allowance of its plan, kept up to date as usage streams in."""
+    tables, work = TableSet(spark, tables_dir), new_work_dir(spark, "allowances")
+    al.number_limits(tables.subscriber_plan, tables.tariff_plan).write.parquet(f"{work}/limits")
+    for part in (al.USAGE, al.ALERTS):
+        require_new_folder(spark, f"{work}/{part}")
+    usage = tables.stream("call_detail_record", al.CDR_SCHEMA)
+    al.start_alerts(usage, spark.read.parquet(f"{work}/limits"), work, f"{work}/checkpoint").awaitTermination()
+    return al.current_alerts(spark, work)

@@ -9,6 +9,8 @@ from randflow.plans import expected_sql as sql
 from tests.helpers import assert_same_rows
 
 CASES = {
+    "usage by plan in force": (report_jobs.usage_by_plan, sql.USAGE_BY_PLAN_IN_FORCE),
+    "allowances used up": (stream_jobs.allowance_alerts, sql.ALLOWANCES_USED_UP),
     "usage per subscriber": (billing_jobs.aggregate_usage, sql.JUNE_USAGE_PER_SUBSCRIBER),
     "first-ranked enrolments": (billing_jobs.latest_plan, sql.FIRST_RANKED_ENROLMENTS),
     "billing inputs": (billing_jobs.attach_billing_inputs, sql.ACTIVE_BILLING_INPUTS),
