@@ -19,7 +19,8 @@ from randflow.llm.vectors import as_matrix, is_finite
 from randflow.session import shared_dir
 
 CANDIDATE_BLOCK = 8192
-QUERY_BLOCK = 2048
+# Every candidate is sent once per block of queries; queries take little memory.
+QUERY_BLOCK = 16_384
 SCALE = 1024
 # Depth of one round of sequential reads, as a share of a list.
 READ_SHARE = 1 / 16

@@ -46,6 +46,10 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     and the others revisit it. The text writer's line separator is the pair of
     line ends that closes a record, so files are plain WARC; with gzip a file is
     one compressed stream. A null URL has no target field.
+
+    Readers take a file as a whole, so pages are first spread evenly by bytes:
+    a file holds about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of
+    pages, however large each is, and at most ``records_per_file`` records.
     """
     spark = pages.sparkSession
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
@@ -79,7 +83,7 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                      "Content-Type": "application/warc-fields"},
         F.concat(F.lit("page-id: "), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(CRLF),
                  F.lit("payload-bytes: "), F.octet_length("html").cast("string"), F.lit(CRLF)))
-    records = rows.withColumn("capture", F.uuid()).select(F.explode(F.array(request, response, metadata)).alias("value"))
+    records = rows.hint("rebalance").withColumn("capture", F.uuid()).select(F.explode(F.array(request, response, metadata)).alias("value"))
     (records.write.option("lineSep", CRLF * 2).option("compression", compression)
      .option("maxRecordsPerFile", records_per_file).text(path))
 
@@ -105,10 +109,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for content in batch.column("content"):
-            raw = io.BytesIO(content.as_py())
-            packed = raw.getbuffer()[:2] == b"\x1f\x8b"
+            held = content.as_buffer()  # read in place, not copied
+            raw = pa.BufferReader(held)
+            packed = held[:2].to_pybytes() == b"\x1f\x8b"
             rows, size = [], 0
-            for record in parse_records(io.BufferedReader(gzip.GzipFile(fileobj=raw)) if packed else raw):
+            for record in parse_records(io.BufferedReader(gzip.GzipFile(fileobj=raw) if packed else raw)):
                 fields, block = record["fields"], record["block"]
                 payload = block.partition(b"\r\n\r\n")[2] if "application/http" in fields.get("content-type", "") else block
                 kind = fields.get("warc-type")
