@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -145,6 +146,19 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     return pieces.withColumnRenamed("row", id_col)
 
 
+def with_token_counts(docs: DataFrame, tokenizer_json: str, text_col: str = "text", name: str = "n_tokens") -> DataFrame:
+    """Add the number of tokens of each text, without an end token; null and empty texts have none."""
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    @F.pandas_udf("long")
+    def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = ByteLevelEncoder(definition.value)
+        for part in texts:
+            yield part.map(lambda text: len(encoder.encode_packed(text or "", np.uint32)) // 4).astype("int64")
+
+    return docs.withColumn(name, count(text_col))
+
+
 def whole_sequences(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Join the pieces of each sequence: ``sequence_id``, ``ids``, zero-padded to ``window``.
 

@@ -53,6 +53,27 @@ def test_pipeline_stages_keep_the_columns_and_pack_all_they_keep(spark, tables_d
     assert packed.where("start = 0").count() == docs.count()
 
 
+def test_report_accounts_for_every_document_and_token(spark, tables_dir):
+    rows = corpus_pipeline.report(spark, tables_dir).collect()
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    assert {(r.source, r.documents_in) for r in rows if r.step == 1} == {
+        (r.source, r["count"]) for r in documents.groupBy("source").count().collect()}
+    passed = {(r.step, r.source): r for r in rows}
+    mix, packing = len(corpus_pipeline.STAGES) - 1, len(corpus_pipeline.STAGES)
+    for (step, source), row in passed.items():
+        assert row.stage == corpus_pipeline.STAGES[step - 1][0]
+        if step > 1:
+            before = passed[step - 1, source]
+            assert (row.documents_in, row.tokens_in) == (before.documents_out, before.tokens_out)
+        if step == packing:
+            assert (row.documents_rejected, row.tokens_rejected) == (0, 0)
+            assert (row.documents_out, row.tokens_out) == (row.documents_in, row.tokens_in + row.documents_in)
+        elif step != mix:
+            assert row.documents_in - row.documents_rejected == row.documents_out
+            assert row.tokens_in - row.tokens_rejected == row.tokens_out
+    assert sum(r.documents_rejected for r in rows if r.stage == "near copies") > 0
+
+
 def test_pipeline_takes_documents_with_nulls_and_an_empty_table(spark, tables_dir):
     schema = spark.read.parquet(f"{tables_dir}/documents.parquet").schema
     odd = [(None, None, None, None, None), (1, "", "en", "a", 0), (2, None, None, None, None), (3, "some words of text " * 9, "en", "a", 1),
