@@ -2,16 +2,19 @@
 
 ``STAGES`` lists (name, function); each function takes the session, the
 documents that the stage before kept, and the tables folder. ``run`` writes
-each stage's result as Parquet and reads it again for the next.
+each stage's result as Parquet and reads it again for the next; ``report``
+tells what each stage did to every source.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from randflow.llm.language import UNDETERMINED, identify_languages
-from randflow.llm.packing import pack_documents
+from randflow.llm.packing import pack_documents, with_token_counts
 from randflow.llm.queries import tokenizer_definition
 from randflow.llm.shingle_join import similar_groups
 from randflow.llm.source_mix import mix_sources
@@ -69,11 +72,62 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; returns the packed pieces."""
+def results(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """Each stage's name and stored result; a stage works on what the one before kept."""
     folder = new_work_dir(spark, "corpus")
-    docs = TableSet(spark, sf_dir).table("documents")
-    for number, (_, stage) in enumerate(STAGES):
+    for number, (name, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table; returns the packed pieces."""
+    *_, (_, packed) = results(spark, TableSet(spark, sf_dir).table("documents"), sf_dir)
+    return packed
+
+
+def report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every stage received, rejected and passed on, per source, in documents and tokens.
+
+    Shows which stage costs a source its text, and what the training mix is
+    made of in the end. One row per ``step`` (from 1), ``stage`` and ``source``
+    that the stage received. The source mix may take a document several times:
+    each time counts as passed on, and only documents that it never takes are
+    rejected. Packing rejects nothing and adds an end token to each document;
+    there, documents that share an id count for one source.
+    """
+    folder = new_work_dir(spark, "corpus-report")
+    with_token_counts(TableSet(spark, sf_dir).table("documents"), tokenizer_definition()).withColumn(
+        "input_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+    docs = spark.read.parquet(f"{folder}/documents")
+
+    def store_totals(step: int, rows: DataFrame) -> None:
+        """``rows``: source, times that a document is passed on, its tokens, and an end token or none."""
+        rows.groupBy("source").agg(
+            F.count("*").alias("documents_kept"), F.sum("n_tokens").alias("tokens_kept"), F.sum("times").alias("documents_out"),
+            F.sum(F.col("times") * (F.col("n_tokens") + F.col("end"))).alias("tokens_out")).write.parquet(f"{folder}/totals/step={step}")
+
+    def passed_on(kept: DataFrame) -> DataFrame:
+        return kept.groupBy("source", "input_row", "n_tokens").agg(F.count("*").alias("times")).withColumn("end", F.lit(0))
+
+    store_totals(0, passed_on(docs))
+    stages = list(results(spark, docs, sf_dir))
+    for step, (_, kept) in enumerate(stages[:-1], 1):
+        store_totals(step, passed_on(kept))
+    sources = docs.groupBy(F.col("doc_id").alias("id")).agg(F.min("source").alias("source"))
+    firsts = stages[-1][1].where("start = 0").select("doc_id", (F.col("doc_tokens") - 1).alias("n_tokens"))
+    store_totals(len(stages), firsts.join(sources, F.col("doc_id").eqNullSafe(F.col("id"))).select(
+        "source", "n_tokens", F.lit(1).alias("times"), F.lit(1).alias("end")))
+
+    totals = spark.read.parquet(f"{folder}/totals")
+    received = totals.where(F.col("step") < len(stages)).select(
+        (F.col("step") + 1).alias("at"), F.col("source").alias("from"), F.col("documents_out").alias("documents_in"),
+        F.col("tokens_out").alias("tokens_in"))
+    counts = received.join(totals, (F.col("at") == F.col("step")) & F.col("from").eqNullSafe(F.col("source")), "left").na.fill(
+        0, ["documents_kept", "tokens_kept", "documents_out", "tokens_out"])
+    names = F.array(*[F.lit(name) for name, _ in stages])
+    return counts.select(
+        F.col("at").alias("step"), F.element_at(names, F.col("at")).alias("stage"), F.col("from").alias("source"),
+        "documents_in", (F.col("documents_in") - F.col("documents_kept")).alias("documents_rejected"), "documents_out",
+        "tokens_in", (F.col("tokens_in") - F.col("tokens_kept")).alias("tokens_rejected"), "tokens_out")
