@@ -75,9 +75,13 @@ def mark_overdue(invoices: DataFrame, overdue: DataFrame, when: dt.datetime, use
         hit.alias("changed"))
 
 
-def split_billed_cdrs(cdrs: DataFrame, invoices: DataFrame, subscribers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(CDRs covered by an invoice of their number, the rest)."""
-    covered = covering_invoices(cdrs, invoices, subscribers).select("cdr_id").distinct()
+def billed_cdr_ids(cdrs: DataFrame, invoices: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """The ids of CDRs covered by an invoice of their number."""
+    return covering_invoices(cdrs, invoices, subscribers).select("cdr_id").distinct()
+
+
+def split_by_id(cdrs: DataFrame, covered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(CDRs whose id is in ``covered``, the rest); store ``covered`` first, as both sides read it."""
     return cdrs.join(covered, "cdr_id", "left_semi"), cdrs.join(covered, "cdr_id", "left_anti")
 
 

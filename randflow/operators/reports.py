@@ -72,7 +72,8 @@ def usage_trends(cdrs: DataFrame) -> DataFrame:
     0 when that month has no rows, NULL for the first month of the data.
     """
     monthly = monthly_usage(cdrs)
-    first_month = monthly.agg(F.min("call_month")).first()[0]
+    # From one column of the scan, not from all usage added up once more.
+    first_month = cdrs.agg(F.date_format(F.min("call_start_time"), "yyyy-MM")).first()[0]
     prev = monthly.select(
         "subscriber_msisdn",
         F.date_format(F.add_months(F.to_date(F.concat(F.col("call_month"), F.lit("-01"))), 1), "yyyy-MM").alias("call_month"),

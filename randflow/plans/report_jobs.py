@@ -15,7 +15,7 @@ from randflow.operators.quality import missing_parents
 from randflow.schemas import CDR_COLUMNS, INVOICE_COLUMNS, NOTIFICATION_COLUMNS
 from randflow.session import new_work_dir
 from randflow.settings import RunSettings
-from randflow.sources.storage import append_cdrs_by_month, month_partition_stats
+from randflow.sources.storage import append_cdrs_by_month, month_partition_stats, rewrite_months
 from randflow.sources.tables import TableSet
 
 SETTINGS = RunSettings()
@@ -125,7 +125,12 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delete TERMINATED subscribers and their children; write survivors and DELETE history."""
+    """Delete TERMINATED subscribers and their children; write survivors and DELETE history.
+
+    Usage is written only for the months that lose rows, partitioned like the
+    store, and ``rewritten_months`` lists them: their folders replace the
+    store's, and all other months stay as they are.
+    """
     t = TableSet(spark, tables_dir)
     doomed = t.subscriber.where(F.col("status") == "TERMINATED").select("subscriber_id", "msisdn")
     result = lc.cascade_delete(t.subscriber, t.subscriber_plan, t.call_detail_record, t.invoice, doomed)
@@ -137,7 +142,10 @@ def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows.write.mode("overwrite").parquet(f"{out_dir}/deleted/{table}")
         written = spark.read.parquet(f"{out_dir}/deleted/{table}")
         store_history(history_rows(written, table, "DELETE", SETTINGS.load_time, SETTINGS.load_user), f"{out_dir}/{table}_hist")
-        result.survivors[table].write.mode("overwrite").parquet(f"{out_dir}/core/{table}")
+        if table == "call_detail_record":
+            rewrite_months(result.survivors[table], written, f"{out_dir}/core/{table}", f"{out_dir}/rewritten_months")
+        else:
+            result.survivors[table].write.mode("overwrite").parquet(f"{out_dir}/core/{table}")
         ids = written.select(F.lit(table).alias("table_name"), F.col(keys[table]).alias("row_id"))
         out = ids if out is None else out.unionByName(ids)
     return out
@@ -168,8 +176,9 @@ def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_billed_cdrs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Move CDRs of invoiced periods to a month-partitioned archive; counts per month."""
     t = TableSet(spark, tables_dir)
-    billed, unbilled = lc.split_billed_cdrs(t.call_detail_record, t.invoice, t.subscriber)
     out_dir = new_work_dir(spark, "cdr-archive")
+    lc.billed_cdr_ids(t.call_detail_record, t.invoice, t.subscriber).write.parquet(f"{out_dir}/billed_ids")
+    billed, unbilled = lc.split_by_id(t.call_detail_record, spark.read.parquet(f"{out_dir}/billed_ids"))
     append_cdrs_by_month(billed.select(*CDR_COLUMNS), f"{out_dir}/cdr_archive")
     append_cdrs_by_month(unbilled.select(*CDR_COLUMNS), f"{out_dir}/call_detail_record")
     # With a schema, a folder without usage reads as an empty table.

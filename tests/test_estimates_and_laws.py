@@ -40,7 +40,7 @@ def test_duration_quantiles_are_data_values_of_the_right_rank(spark, sf001):
 
 def test_archive_split_is_a_partition_of_the_usage(spark, sf001):
     t = TableSet(spark, sf001)
-    billed, kept = lc.split_billed_cdrs(t.call_detail_record, t.invoice, t.subscriber)
+    billed, kept = lc.split_by_id(t.call_detail_record, lc.billed_cdr_ids(t.call_detail_record, t.invoice, t.subscriber))
     total = t.call_detail_record.count()
     assert billed.count() + kept.count() == total
     assert billed.join(kept, "cdr_id", "left_semi").count() == 0
