@@ -56,6 +56,7 @@ def one_edit_apart(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
     wanted = filed(unknown, "missing:", "extra:")
     held = filed(known, "extra:", "missing:").withColumnRenamed("number", "candidate")
-    pairs = wanted.join(held, "key").select("number", "candidate").where("number <> candidate").distinct()
+    # Every number has some 25 keys, which Spark's size estimates leave out: unasked, it would send them all to every task.
+    pairs = wanted.join(held.hint("merge"), "key").select("number", "candidate").where("number <> candidate").distinct()
     found = pairs.groupBy("number").agg(F.count("*").alias("candidates"), F.min("candidate").alias("first"))
     return found.select("number", "candidates", F.when(F.col("candidates") == 1, F.col("first")).alias("repaired"))

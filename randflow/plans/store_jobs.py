@@ -21,7 +21,7 @@ from randflow.plans.catch_up import catch_up
 from randflow.plans.cycle import load_files, run_cycle
 from randflow.plans.feed_jobs import orphan_feed_rows
 from randflow.plans.staging import stage_feeds
-from randflow.session import new_work_dir
+from randflow.session import new_work_dir, shared_dir
 from randflow.settings import RunSettings
 from randflow.sources.store import Store
 from randflow.sources.tables import TableSet
@@ -89,7 +89,9 @@ def enrolment_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_unknown_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage and enrolment lines of unknown numbers, with the subscriber number they most likely mistype."""
     tables = TableSet(spark, tables_dir)
-    lines = orphan_feed_rows(spark, tables_dir).where("not in_core").drop("in_core")
+    shared_dir(spark)
+    # Both joins below read the lines, so they are found once.
+    lines = orphan_feed_rows(spark, tables_dir).where("not in_core").drop("in_core").checkpoint()
     known = tables.subscriber.select(F.col("msisdn").alias("number")).unionByName(
         stage_feeds(tables).known_msisdns.select(F.col("msisdn").alias("number"))).distinct()
     found = one_edit_apart(lines.select(F.col("subscriber_msisdn").alias("number")).distinct(), known)

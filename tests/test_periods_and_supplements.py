@@ -64,6 +64,14 @@ def test_numbers_one_edit_apart_equal_brute_force(spark):
     assert {r.number: (r.candidates, r.repaired) for r in one_edit_apart(*frames).collect()} == expected
 
 
+def test_keys_of_known_numbers_are_not_sent_to_every_task(spark):
+    # One number is far below any broadcast limit, so only the join's own demand keeps its keys apart.
+    unknown, known = (spark.createDataFrame([(n,)], "number string") for n in ("+1234", "+1235"))
+    found = one_edit_apart(unknown, known)
+    assert [tuple(r) for r in found.collect()] == [("+1234", 1, "+1235")]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_supplement_and_invoice_equal_one_rating(spark):
     # Two invoices of one number overlap; usage late for both goes to the lower id, and is charged once.
     t = dt.datetime
