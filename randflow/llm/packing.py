@@ -12,19 +12,23 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from randflow.llm.text_arrays import TextChunk, text_chunks
 from randflow.session import shared_dir
 
 PART_CHARS = 1 << 20
+CHUNK_BYTES = 1 << 22     # texts encoded together; a longer one is encoded alone, in parts
 SINGLE_SPACE = re.compile(r"(?<=\w) (?=\w)")
 WINDOW = 1024
 # How the byte-level vocabulary splits a text before merging.
@@ -55,6 +59,8 @@ class ByteLevelEncoder:
         ranks = {bytes(byte_of[c] for c in token): rank for token, rank in model["model"]["vocab"].items()
                  if token not in self.special}
         self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.bytes_of = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.bytes_of[list(ranks.values())] = [len(token) for token in ranks]
         self.own = Tokenizer.from_str(definition)
         self.highest_id = max([*ranks.values(), *(t["id"] for t in model["added_tokens"])])
 
@@ -76,6 +82,65 @@ class ByteLevelEncoder:
             start = end
         return b"".join(parts)
 
+    def encode_column(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of consecutive texts in one array, with the number of ids of each; null is empty.
+
+        Texts are cut before spaces, where a token always begins, and each
+        different piece is encoded once: most words of a language are repeated.
+        """
+        alone = pc.greater(pc.binary_length(texts), CHUNK_BYTES)
+        for token in self.special:
+            alone = pc.or_(alone, pc.match_substring(texts, token))
+        first = 0
+        for place in [*np.flatnonzero(alone.fill_null(False).to_numpy(zero_copy_only=False)).tolist(), len(texts)]:
+            for chunk in text_chunks(texts[first:place], CHUNK_BYTES):
+                yield self._encode_chunk(chunk)
+            if place < len(texts):
+                ids = np.frombuffer(self.encode_packed(texts[place].as_py(), np.uint32), np.uint32)
+                yield ids, np.array([len(ids)])
+            first = place + 1
+
+    def _encode_pieces(self, pieces: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all pieces in one array, where each piece's begin, and how many it has.
+
+        Pieces that begin with a space and end with a visible ASCII character
+        are encoded as one text, since tokens begin where each of them does.
+        """
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)[:len(pieces) + 1]
+        data = np.frombuffer(pieces.buffers()[2], np.uint8)
+        sizes = np.diff(ends)
+        last = data[np.maximum(ends[1:], 1) - 1]
+        joint = (sizes > 1) & (data[np.minimum(ends[:-1], len(data) - 1)] == 32) & (last > 32) & (last < 127)
+        order = np.argsort(~joint, kind="stable")
+        parts = pieces.take(pa.array(order[:joint.sum()]))
+        text = parts.buffers()[2].to_pybytes().decode() if len(parts) else ""
+        if any(token in text for token in self.special) or sizes.max() > PART_CHARS // 8:
+            order, parts, text = np.arange(len(pieces)), parts[:0], ""
+        found = np.array(self.fast.encode_ordinary(text), np.uint32)
+        places = np.searchsorted(np.cumsum(self.bytes_of[found]), np.cumsum(sizes[order[:len(parts)]]))
+        rest = [self.encode(piece) for piece in pieces.take(pa.array(order[len(parts):])).to_pylist()]
+        counts = np.concatenate([np.diff(places + 1, prepend=0), np.fromiter(map(len, rest), np.int64, len(rest))])
+        found = np.concatenate([found, np.fromiter(chain.from_iterable(rest), np.uint32)])
+        starts, back = np.cumsum(counts) - counts, np.argsort(order)
+        return found, starts[back], counts[back]
+
+    def _encode_chunk(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
+        data = chunk.data
+        # A space after a visible ASCII character begins a token, whatever follows.
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)
+        cuts[chunk.bounds] = True
+        edges = np.flatnonzero(cuts)
+        if len(edges) < 2:
+            return np.zeros(0, np.uint32), np.zeros(len(chunk.bounds) - 1, np.int64)
+        pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
+        ids, starts, sizes = self._encode_pieces(pieces.dictionary)
+        which = pieces.indices.to_numpy()
+        counts = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        at = np.arange(ends[-1]) + np.repeat(starts[which] - ends[:-1], counts)
+        return ids[at], np.diff(ends[np.searchsorted(edges, chunk.bounds)])
+
 
 def _encode(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = ByteLevelEncoder(definition.value)
@@ -83,9 +148,11 @@ def _encode(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Itera
     part, before = TaskContext.get().partitionId(), 0
     for batch in batches:
         lengths, ids = [], []
-        for text in batch.column("text"):
-            ids.append(encoder.encode_packed(text.as_py() or "", kind) + kind(end_id).tobytes())
-            lengths.append(len(ids[-1]) // kind().itemsize)
+        for found, counts in encoder.encode_column(batch.column("text")):
+            ends = np.cumsum(counts)
+            packed = found.astype(kind)
+            ids += [packed[start:end].tobytes() + kind(end_id).tobytes() for start, end in zip((ends - counts).tolist(), ends.tolist(), strict=True)]
+            lengths += (counts + 1).tolist()
         starts = before + np.cumsum([0, *lengths])
         before = int(starts[-1])
         yield pa.record_batch({"row": batch.column("row"), "part": pa.array([part] * len(ids), pa.int32()),

@@ -65,7 +65,7 @@ def _profile(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         slots = (values[repeated] >> _SLOT_SHIFT).astype(np.int32)
         none = len(sizes)
         yield pa.record_batch({
-            "row": batch.column("row"), "n_shingles": pa.array(sizes, pa.int64()),
+            "row": batch.column("row"), "text_key": batch.column("text_key"), "n_shingles": pa.array(sizes, pa.int64()),
             "class_key": pa.array(keys, pa.int64()),
             "slots": pa.array([slots.tobytes()] + [None] * (none - 1) if none else [], pa.binary()),
             "repeats": pa.array([counts[repeated].astype(np.int32).tobytes()] + [None] * (none - 1) if none else [],
@@ -131,8 +131,8 @@ def _may_reach(percent: int, size_a: str, at_a: str, size_b: str, at_b: str) ->
 
 
 def _filter_bits(keys: DataFrame) -> np.ndarray:
-    """A fixed-size bitmap of class keys; a false hit only costs an unused row."""
-    parts = (keys.selectExpr(f"(class_key & {FILTER_BITS - 1}) + 1 as slot")
+    """A fixed-size bitmap of text keys; a false hit only costs an unused row."""
+    parts = (keys.selectExpr(f"(text_key & {FILTER_BITS - 1}) + 1 as slot")
              .groupBy(F.bitmap_bucket_number("slot").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
     bits = np.zeros(FILTER_BITS, bool)
@@ -154,12 +154,13 @@ def _unpacked(raw: pa.Buffer) -> np.ndarray:
 
 
 def _rows_of(batches: Iterator[pa.RecordBatch], width: int, wanted) -> Iterator[pa.RecordBatch]:
-    """Whole matrix rows of the wanted classes, once a task."""
+    """Whole matrix rows of the wanted texts, each class once a task; other texts are not cut into shingles."""
     seen: set[int] = set()
     bits = wanted.value
     for batch in batches:
-        for grams in shingle_sets(batch.column("text"), width):
-            if len(grams) and bits[(key := _class_key(grams)) & (FILTER_BITS - 1)] and key not in seen:
+        hit = bits[batch.column("text_key").to_numpy() & (FILTER_BITS - 1)]
+        for grams in shingle_sets(batch.column("text").filter(pa.array(hit)), width):
+            if len(grams) and (key := _class_key(grams)) not in seen:
                 seen.add(key)
                 yield pa.record_batch({"class_key": pa.array([key], pa.int64()),
                                        "grams": pa.array([_packed(grams)], pa.binary())})
@@ -177,12 +178,15 @@ def _overlaps(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         yield pa.record_batch({k: batch.column(k) for k in ("a", "b")}).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, profile: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b: class keys) that are similar enough, by their exact overlap."""
     spark = texts.sparkSession
     keys = pairs.select(F.explode(F.array("a", "b")).alias("class_key")).distinct()
-    wanted = spark.sparkContext.broadcast(_filter_bits(keys))
-    rows = texts.select("text").mapInArrow(lambda x: _rows_of(x, width, wanted), "class_key long, grams binary")
+    # One text stands for each class.
+    chosen = profile.select("class_key", "text_key").join(keys, "class_key", "left_semi").groupBy("class_key").agg(
+        F.min("text_key").alias("text_key"))
+    wanted = spark.sparkContext.broadcast(_filter_bits(chosen))
+    rows = texts.select("text", "text_key").mapInArrow(lambda x: _rows_of(x, width, wanted), "class_key long, grams binary")
     # Both sides of the join below read this one shuffle, already parted by class.
     rows = rows.join(keys, "class_key", "left_semi").dropDuplicates(["class_key"])
     both = pairs.join(rows.toDF("a", "grams_a"), "a").join(rows.toDF("b", "grams_b"), "b")
@@ -204,9 +208,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    texts = docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("text_key"))
     id_type = texts.schema["row"].dataType.simpleString()
-    profile = texts.mapInArrow(lambda x: _profile(x, width), f"row {id_type}, n_shingles long, class_key long, "
+    profile = texts.mapInArrow(lambda x: _profile(x, width), f"row {id_type}, text_key long, n_shingles long, class_key long, "
                                "slots binary, repeats binary").checkpoint()
     table = spark.sparkContext.broadcast(_frequency_table(profile))
 
@@ -223,7 +228,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     tested = postings.where("class_key <> hub and " + _may_reach(percent, "size", "0", "hub_size", "0")).select(
         F.least("class_key", "hub").alias("a"), F.greatest("class_key", "hub").alias("b")).distinct().checkpoint()
-    first = _links(texts, tested, width, percent)
+    first = _links(texts, profile, tested, width, percent)
     joined = connected_components(first)
 
     open_columns = (
@@ -237,7 +242,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 .where(_may_reach(percent, "size", "at", "size_b", "at_b"))
                 .select(F.col("class_key").alias("a"), F.col("class_key_b").alias("b")).distinct()
                 .join(tested, ["a", "b"], "left_anti").checkpoint())
-    links = first.union(_links(texts, crossing, width, percent))
+    links = first.union(_links(texts, profile, crossing, width, percent))
     labels = connected_components(links).toDF("class_key", "label")
 
     grouped = profile.select("row", "n_shingles", "class_key").join(labels, "class_key", "left").withColumn(

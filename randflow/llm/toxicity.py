@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from randflow.llm.doc_batches import with_text_results
 from randflow.llm.examples import labelled_examples, only_chunk
-from randflow.llm.text_arrays import CHUNK_BYTES, TextChunk, find_words, ngram_hashes, text_chunks, word_hashes
+from randflow.llm.text_arrays import CHUNK_BYTES, TextChunk, Words, find_words, ngram_hashes, text_chunks, word_hashes
 from randflow.session import shared_dir
 
 WINDOW, STRIDE = 32, 16
@@ -30,6 +30,8 @@ HIDDEN = 8
 NGRAMS = (2, 3, 4, 5, 6)         # characters of the n-grams, one input for each length
 INPUTS = 1 + len(NGRAMS)
 SLOTS = 1 << 18
+MET_BITS = 18
+BLOCK = 512                      # windows scored together
 EXAMPLES = 2500                  # labelled documents of each class, the same in every run
 FOLDS = 4
 SHRINK = 3.0
@@ -176,6 +178,37 @@ class Network:
             trace |= {"rows": rows, "weight": weight, "pooled": pooled, "mask": mask, "x": x, **ways}
         return pooled @ self.p["out"] + self.p["bias"][0]
 
+    def scores(self, x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The same as ``logits``, for ``x`` as words by inputs by windows.
+
+        The windows stand side by side in memory, so that each step works on
+        long rows, and of each state only its weight and its part in the output stay.
+        """
+        mask, size = np.arange(len(x))[:, None] < lengths, 2 * HIDDEN
+        ends = np.stack([self.p["attend"], self.p["out"]])
+        found = ends[:, size:] @ x
+        for way, first in (("f", 0), ("b", HIDDEN)):
+            # A sigmoid is half a tanh of half its argument, and half more.
+            half = np.r_[np.full(size, 0.5), np.ones(HIDDEN)].astype(np.float32)[:, None]
+            given = (self.p[f"W{way}"].T * half) @ x + self.p[f"c{way}"][:, None] * half
+            inner, end = self.p[f"U{way}"].T * half, ends[:, first:first + HIDDEN]
+            h = np.zeros((HIDDEN, x.shape[2]), np.float32)
+            for t in range(len(x)) if way == "f" else range(len(x) - 1, -1, -1):
+                own = inner @ h
+                gates = np.tanh(given[t, :size] + own[:size])
+                gates *= 0.5
+                gates += 0.5
+                new = np.tanh(given[t, size:] + gates[:HIDDEN] * own[size:])
+                h -= new
+                h *= gates[HIDDEN:]
+                h += new
+                if way == "b":
+                    h *= mask[t]    # before the end of its window nothing was read yet
+                found[t] += end @ h
+        weight = np.where(mask, found[:, 0], -1e9)
+        weight = np.exp(weight - weight.max(axis=0)) * mask
+        return (weight * found[:, 1]).sum(axis=0) / np.maximum(weight.sum(axis=0), 1e-9) + self.p["bias"][0]
+
     def gradients(self, trace: dict, error: np.ndarray) -> dict[str, np.ndarray]:
         """Derivatives of the loss, given its derivative by each window's logit."""
         rows, weight, x = trace["rows"], trace["weight"], trace["x"]
@@ -237,22 +270,49 @@ class ToxicityModel:
     table: np.ndarray      # inputs by slots
     net: Network
     shift: float = 0.0
+    met: np.ndarray | None = None      # hashes of words met lately, and their inputs
+    kept: np.ndarray | None = None
+
+    def inputs_of(self, chunk: TextChunk, words: Words) -> np.ndarray:
+        """Inputs by words, and zeros for the places after the last one.
+
+        Most words of a text were met before, so the inputs of recent ones are
+        kept, in a table that does not grow.
+        """
+        if self.met is None:
+            self.met, self.kept = np.zeros(1 << MET_BITS, np.uint64), np.zeros((INPUTS, 1 << MET_BITS), np.float32)
+            self.met[0] = 1 << 63     # belongs elsewhere, so that each place starts with a word it cannot hold
+        hashes = word_hashes(chunk, words)
+        place = (hashes >> np.uint64(64 - MET_BITS)).astype(np.int64)
+        new = np.flatnonzero(self.met[place] != hashes)
+        unmet = Words(words.starts[new], words.ends[new], np.array([0, len(new)]))
+        grams = [(_slots(found), begins) for found, begins in ngram_hashes(chunk, unmet, NGRAMS)] if len(new) else []
+        own = gather(self.table, Tokens(_slots(hashes[new]), grams, unmet.bounds))[:len(new)].T
+        found = np.zeros((INPUTS, len(hashes) + WINDOW), np.float32)
+        for row, kept, fresh in zip(found, self.kept, own, strict=True):
+            row[:len(hashes)] = kept[place]
+            row[new] = fresh
+        last = len(new) - 1 - np.unique(place[new][::-1], return_index=True)[1]
+        self.met[place[new[last]]], self.kept[:, place[new[last]]] = hashes[new[last]], own[:, last]
+        return found
 
-    def worst(self, tokens: Tokens) -> np.ndarray:
+    def worst(self, chunk: TextChunk) -> np.ndarray:
         """Each document's highest window logit."""
-        starts, lengths, owner = windows(tokens.bounds)
-        inputs = gather(self.table, tokens)
+        words = find_words(chunk, _BREAK)
+        starts, lengths, owner = windows(words.bounds)
+        inputs = self.inputs_of(chunk, words)
         found = np.empty(len(starts), np.float32)
-        for first in range(0, len(starts), 2048):
-            part = slice(first, first + 2048)
-            found[part] = self.net.logits(in_windows(inputs, starts[part]), lengths[part])
+        for first in range(0, len(starts), BLOCK):
+            part = slice(first, first + BLOCK)
+            places = starts[part] + np.arange(WINDOW)[:, None]
+            found[part] = self.net.scores(np.stack([row[places] for row in inputs], axis=1), lengths[part])
         return np.maximum.reduceat(found, np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]))
 
     def score(self, texts: pa.Array) -> np.ndarray:
         found = np.full(len(texts), -np.inf)
         for first, part in passages(texts):
-            for tokens in tokens_of(part):
-                worst = self.worst(tokens)
+            for chunk in map(_spaced, text_chunks(part)):
+                worst = self.worst(chunk)
                 found[first:first + len(worst)] = np.maximum(found[first:first + len(worst)], worst)
                 first += len(worst)
         return sigmoid(found - self.shift)

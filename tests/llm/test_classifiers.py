@@ -119,6 +119,20 @@ def test_punctuation_beyond_ascii_ends_words():
     assert plain.slots.tolist() == quoted.slots.tolist()
 
 
+def test_words_met_before_are_not_cut_into_ngrams_again(monkeypatch):
+    rng, cut, ngrams = np.random.default_rng(2), [], toxicity.ngram_hashes
+    texts = pa.array([None, "", *(" ".join(f"w{n}\u00e9" for n in rng.integers(0, 300, size)) for size in rng.integers(1, 120, 60))])
+    model = ToxicityModel(rng.normal(size=(toxicity.INPUTS, toxicity.SLOTS)).astype(np.float32), Network.start())
+    expected = []
+    for tokens in (next(tokens_of(texts[i:i + 1])) for i in range(len(texts))):
+        starts, lengths, _ = toxicity.windows(tokens.bounds)
+        expected.append(model.net.logits(in_windows(toxicity.gather(model.table, tokens), starts), lengths).max())
+    monkeypatch.setattr(toxicity, "ngram_hashes", lambda chunk, words, sizes: cut.append(len(words.starts)) or ngrams(chunk, words, sizes))
+    for _ in range(2):
+        assert np.allclose(model.score(texts), sigmoid(np.array(expected)), atol=1e-5)
+    assert len(cut) == 1
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, quality int, toxic int")
     some = spark.createDataFrame([(1, "ab cd")], "doc_id long, text string")

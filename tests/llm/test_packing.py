@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -65,5 +66,24 @@ def test_long_texts_are_encoded_in_parts(definition, monkeypatch):
     assert encoder.encode_packed(text, np.uint32) == whole
 
 
+def test_repeated_words_are_encoded_once(definition, monkeypatch):
+    rng = np.random.default_rng(1)
+    marks = np.array(["a", "Bc", " ", " ", "  ", "\n", "\t", "'s", "'", "12", "\u00e9", "\u00a0", "\u3000", "\u4e2d", "\x1c", "\x85", "!", "\U0001f600"])
+    texts = [None, "", *("".join(rng.choice(marks, size)) for size in rng.integers(0, 40, 800)), "<|endoftext|> x", "some words again " * 2000]
+    encoder, own, sent = packing.ByteLevelEncoder(definition), Tokenizer.from_str(definition), []
+
+    class Counting:
+        def encode_ordinary(self, text: str, fast=encoder.fast) -> list[int]:
+            sent.append(len(text))
+            return fast.encode_ordinary(text)
+
+    monkeypatch.setattr(encoder, "fast", Counting())
+    found = list(encoder.encode_column(pa.array(texts)))
+    expected = [own.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert np.concatenate([counts for _, counts in found]).tolist() == [len(ids) for ids in expected]
+    assert np.concatenate([ids for ids, _ in found]).tolist() == [i for ids in expected for i in ids]
+    assert sum(sent) < sum(len(t or "") for t in texts) / 2
+
+
 def test_empty_table(spark, definition):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), definition).collect() == []

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from randflow.llm import shingle_join
 from randflow.llm.shingle_join import similar_groups
 
 
@@ -66,3 +69,14 @@ def test_groups_of_an_empty_table_and_repeated_rows(spark):
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (7, "x y"), (None, "x y"), (9, None)]
     got = sorted(tuple(r) for r in similar_groups(spark.createDataFrame(rows, schema)).fillna(-1).collect())
     assert got == [(-1, 1, 7), (7, 1, 7), (7, 2, 7), (7, 2, 7), (9, 0, 9)]
+
+
+def test_only_wanted_texts_are_cut_into_shingles(monkeypatch):
+    cut, whole = [], shingle_join.shingle_sets
+    monkeypatch.setattr(shingle_join, "shingle_sets", lambda texts, width: cut.append(len(texts)) or whole(texts, width))
+
+    class Wanted:
+        value = np.arange(shingle_join.FILTER_BITS) == 3
+
+    batch = pa.record_batch({"text": ["a b c", "d e f", None, "a b c"], "text_key": [3, 4, 5, 3]})
+    assert len(list(shingle_join._rows_of(iter([batch]), 5, Wanted))) == 1 and cut == [2]
