@@ -221,7 +221,8 @@ def with_token_counts(docs: DataFrame, tokenizer_json: str, text_col: str = "tex
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = ByteLevelEncoder(definition.value)
         for part in texts:
-            yield part.map(lambda text: len(encoder.encode_packed(text or "", np.uint32)) // 4).astype("int64")
+            found = [counts for _, counts in encoder.encode_column(pa.array(part, pa.string()))]
+            yield pd.Series(np.concatenate([np.zeros(0, np.int64), *found]))
 
     return docs.withColumn(name, count(text_col))
 

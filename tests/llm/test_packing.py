@@ -85,5 +85,12 @@ def test_repeated_words_are_encoded_once(definition, monkeypatch):
     assert sum(sent) < sum(len(t or "") for t in texts) / 2
 
 
+def test_token_counts_equal_the_library_s(spark, definition):
+    own = Tokenizer.from_str(definition)
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").repartition(3)
+    counts = {r.doc_id: r.n_tokens for r in packing.with_token_counts(docs, definition).collect()}
+    assert counts == {i: len(own.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(TEXTS)}
+
+
 def test_empty_table(spark, definition):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), definition).collect() == []
