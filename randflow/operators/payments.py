@@ -33,6 +33,8 @@ MAX_METHOD_LENGTH = 20
 
 # Largest number of requests of one invoice folded inside a single group.
 FOLD_GROUP_LIMIT = 256
+# Requests of large invoices that one range takes at least, so that few requests make few tasks.
+RANGE_ROWS = 50_000
 # Upper bound on halving phases: each phase at least halves a balance in cents.
 MAX_PHASES = 64
 
@@ -203,11 +205,13 @@ def record_payments(requests: DataFrame, invoices: DataFrame, fold_limit: int =
     ``requests``: invoice_id, payment_date, payment_amount, payment_method,
     payment_seq. ``invoices``: invoice_id, total_amount_due, status.
     """
+    shared_dir(requests.sparkSession)
     prepared = prepare_requests(requests)
     known = invoices.select("invoice_id", "total_amount_due", "status")
     ids = known.select("invoice_id", F.lit(True).alias("_exists"))
     sized = prepared.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_requests"))
-    tagged = prepared.join(ids, "invoice_id", "left").join(sized, "invoice_id")
+    # Unknown, small and large invoices are told apart once; all that follows reads the tagged requests.
+    tagged = prepared.join(ids, "invoice_id", "left").join(sized, "invoice_id").checkpoint()
     missing = tagged.where(F.col("_exists").isNull()).select(
         "invoice_id", "payment_date", "payment_seq", "payment_amount", "payment_method",
         F.lit(NO_INVOICE).alias("outcome"), F.lit(None).cast(MONEY).alias("balance_after"),
@@ -215,13 +219,13 @@ def record_payments(requests: DataFrame, invoices: DataFrame, fold_limit: int =
     present = tagged.where(F.col("_exists")).drop("_exists")
     small = _fold_small(present.where(F.col("_requests") <= fold_limit).drop("_requests"), known)
     large_requests = present.where(F.col("_requests") > fold_limit).drop("_requests")
-    parts = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if large_requests.isEmpty():
+    in_large = large_requests.count()
+    if not in_large:
         outcomes = small.unionByName(missing)
     else:
-        shared_dir(requests.sparkSession)
+        parts = partitions or min(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + in_large // RANGE_ROWS)
         large = _fold_large(large_requests, known.join(
-            large_requests.select("invoice_id").distinct(), "invoice_id"), parts)
+            large_requests.select("invoice_id").distinct(), "invoice_id").checkpoint(), parts)
         outcomes = small.unionByName(large).unionByName(missing)
     return outcomes.withColumn(
         "reference_number",

@@ -48,8 +48,10 @@ def take_payments(store: Store, settings: RunSettings) -> None:
     A request whose id a new invoice happens to have got names no invoice.
     """
     run, tables = store.new_run("pay"), store.tables()
-    new = tables.table("issued_invoice")
-    old = tables.invoice.join(new.select("invoice_id"), "invoice_id", "left_anti")
+    # New invoices are numbered above all that were stored before them.
+    first_new = tables.table("issued_invoice").agg(F.min("invoice_id")).first()[0]
+    old = tables.invoice if first_new is None else tables.invoice.where(
+        F.col("invoice_id").isNull() | (F.col("invoice_id") < first_new))
     paid = apply_payments(store.spark, tables.payment_request, old, f"{run}/out", settings.load_time, settings.load_user,
                           tables.last_id("payment", "payment_id"), tables.last_id("notification", "notification_id"))
     paid.outcomes.where(F.col("outcome") == pm.ACCEPTED).groupBy(F.date_format("payment_date", "yyyy-MM").alias("month")).agg(

@@ -208,6 +208,20 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert sorted(one.values()) == list(range(101, 5101))
 
 
+def test_ids_run_the_plan_of_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 1000, 1, 4).mapInPandas(counted, "id long")
+    numbered = assign_ids(rows, "row_id", ["id"])
+    assert [r.row_id for r in numbered.orderBy("id").collect()] == list(range(1, 1001))
+    assert read.value == 1000
+
+
 def test_csv_feed_files_get_line_numbers(spark, tmp_path):
     folder = tmp_path / "drop"
     folder.mkdir()
